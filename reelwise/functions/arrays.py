@@ -1,6 +1,7 @@
 """Conversions between Arrow columns and NumPy, for code that runs inside tasks."""
 
 import io
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +42,24 @@ def to_binaries(rows: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(rows)])
 
 
+def from_binaries(values: pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
+    """The bytes of all values, end to end, as one flat array."""
+    return np.frombuffer(b"".join(values.to_pylist()), dtype)
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches gathered into tables of about the given number of rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def pack(record: NamedTuple) -> bytes:
     """A record of arrays as one binary value, which Spark stores and shuffles in a single copy."""
     content = io.BytesIO()

@@ -25,9 +25,13 @@ def is_supported(min_ratings: int = defaults.MIN_RATINGS) -> Column:
     return F.col("n_ratings") >= min_ratings
 
 
-def half_star(prediction: Column) -> Column:
-    """The nearest half star, ties going to the whole star. It is not clamped, and zero has no sign."""
-    return F.rint(prediction * 2) / 2 + 0.0
+def half_star(prediction: Column, ties_to_whole: bool = True) -> Column:
+    """The nearest half star. Ties go to the whole star, or else away from zero.
+
+    It is not clamped to the scale, and zero has no sign.
+    """
+    nearest = F.rint if ties_to_whole else F.round
+    return nearest(prediction * 2) / 2 + 0.0
 
 
 def squared_error(actual: Column, predicted: Column) -> Column:

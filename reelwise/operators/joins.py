@@ -1,7 +1,6 @@
-"""Joining a large table to a lookup table when one key may hold a large share of the rows."""
+"""Joining a large table to lookup tables when one key may hold a large share of the rows."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,34 +33,46 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     A lookup within the broadcast threshold is broadcast. Otherwise both sides are shuffled, the rows of each
     hot key are spread over as many tasks as their share calls for, and only that key's lookup rows are copied.
     """
+    return lookup_joins(facts, {on if isinstance(on, str) else tuple(on): lookup}, how)
+
+
+def lookup_joins(facts: DataFrame, lookups: Mapping[str | tuple[str, ...], DataFrame], how: str = "inner") -> DataFrame:
+    """One ``lookup_join`` after another, each on columns of ``facts``. A single pass finds all hot keys."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be a {how} join")
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
-    spreads = _hot_key_spreads(facts, keys)
+    steps = [([on] if isinstance(on, str) else list(on), lookup) for on, lookup in lookups.items()]
+    joined, probe = facts, None
+    for keys, lookup in steps:
+        if fits_broadcast(lookup):
+            joined = joined.join(F.broadcast(lookup), keys, how)
+            continue
+        if probe is None:
+            all_keys = sorted({key for names, _ in steps for key in names})
+            probe = materialize(facts.select(*all_keys).sample(_PROBE_FRACTION, seed=0), "probe")
+        joined = _salted_join(joined, lookup, keys, how, _hot_key_spreads(probe, keys), facts.columns)
+    return joined
+
+
+def _hot_key_spreads(probe: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that would fill over a quarter of a shuffle partition, and into how many pieces to cut each.
+
+    There are at most four such keys per shuffle partition, however large the table is.
+    """
+    spark = probe.sparkSession
+    piece_rows = max(1.0, probe.count() / (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    spreads = probe.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).cast("int").alias("_spread"))
+    hot = spreads.where(F.col("_spread") > 1).collect()
+    return F.broadcast(tables.literal(spark, hot, spreads.schema)) if hot else None
+
+
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, spreads: DataFrame | None, salt_from: list[str]
+) -> DataFrame:
     if spreads is None:
         return facts.join(lookup, keys, how)
-
-    # The input partition tells even identical rows apart, and is the same when a lost task is run again.
     spread = F.coalesce("_spread", F.lit(1))
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), spread)
+    # The input partition tells even identical rows apart, and is the same when a lost task is run again.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *salt_from), spread)
     salted = facts.join(spreads, keys, "left").withColumn("_salt", salt)
     copied = lookup.join(spreads, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.drop("_spread").join(copied.drop("_spread"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_key_spreads(facts: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys that would fill over a quarter of a shuffle partition, and into how many pieces to cut each.
-
-    There are at most four such keys per shuffle partition, however large the table is.
-    """
-    pieces = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probe = facts.select(F.struct(*keys).alias("key")).sample(_PROBE_FRACTION, seed=0)
-    counts = probe.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key")).take(pieces + 1)
-    spreads = [(*key, math.ceil(pieces * count / counts[0]["count"])) for key, count in counts[1:] if count > 1]
-    hot = [row for row in spreads if row[-1] > 1]
-    if not hot:
-        return None
-    schema = facts.select(*keys, F.lit(1).alias("_spread")).schema
-    return F.broadcast(tables.literal(facts.sparkSession, hot, schema))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise import defaults
 from reelwise.functions import vectors
-from reelwise.operators.joins import lookup_join
+from reelwise.operators.joins import lookup_joins
 
 
 def rank_of(factors: DataFrame) -> int:
@@ -37,7 +37,7 @@ class FactorModel:
         users = self.users.select("user_id", F.col("features").alias("_user_vector"))
         movies = self.movies.select("movie_id", F.col("features").alias("_movie_vector"))
         # Users come first: theirs is the table too large to broadcast, and the rows are still narrow.
-        joined = lookup_join(lookup_join(pairs, users, "user_id", how), movies, "movie_id", how)
+        joined = lookup_joins(pairs, {"user_id": users, "movie_id": movies}, how)
         prediction = vectors.dot("_user_vector", "_movie_vector", self.rank)
         return joined.select(*pairs.columns, prediction.alias("prediction"))
 

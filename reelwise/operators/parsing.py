@@ -5,7 +5,6 @@ parsing is done by column expressions and line by line, so a file of any size is
 broken quote spoils only its own line.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +30,7 @@ class LineFormat:
     name: str
     schema: StructType
     valid_pattern: str
-    split: Callable[[Column], Column]
+    quoted: bool
     min_fields: int
     required: tuple[str, ...]
 
@@ -39,38 +38,43 @@ class LineFormat:
         """Whether the line is loaded."""
         return (F.col("line_no") != 1) & F.col("line_text").rlike(self.valid_pattern)
 
+    def pieces(self) -> Column:
+        """The line cut into its fields."""
+        return (fields.split_quoted if self.quoted else fields.split_plain)(F.col("line_text"))
+
     def columns(self, pieces: Column) -> list[Column]:
         """The typed columns from a valid line's pieces. The pattern has already vouched for the required ones."""
         columns = []
-        for position, column in enumerate(self.schema):
-            piece, data_type = F.get(pieces, position), column.dataType.simpleString()
-            if column.name in self.required:
-                value = piece.try_cast(data_type)
-            else:
-                value = fields.unquote(piece) if data_type == "string" else fields.typed(piece, data_type)
+        for column in self.schema:
+            text, data_type = self._text(pieces, column.name), column.dataType.simpleString()
+            value = text.try_cast(data_type) if column.name in self.required else fields.typed(text, data_type)
             columns.append(value.alias(column.name))
         return columns
 
     def fault(self) -> Column:
         """Why a line that is neither a header nor valid is rejected."""
-        pieces = self.split(F.col("line_text"))
+        pieces = self.pieces()
         reason = (
             F.when(F.col("line_text") == "", "blank line")
             .when(pieces.isNull(), "broken quotes")
             .when(F.size(pieces) < self.min_fields, "too few fields")
         )
         for name in self.required:
-            piece = F.get(pieces, self.schema.names.index(name))
-            reason = reason.when(~fields.has_type(piece, self.schema[name].dataType.simpleString()), f"bad {name}")
+            value = fields.typed(self._text(pieces, name), self.schema[name].dataType.simpleString())
+            reason = reason.when(value.isNull(), f"bad {name}")
         return reason.otherwise("too many fields")
 
+    def _text(self, pieces: Column, name: str) -> Column:
+        piece = F.get(pieces, self.schema.names.index(name))
+        return fields.unquote(piece) if self.quoted else piece
+
 
 # user,movie,stars[,time[,...]]. A time that is no integer reads as null, and further fields are ignored.
 RATING_LINES = LineFormat(
     name="ratings",
     schema=schemas.RATINGS,
     valid_pattern=rf"\A{_INTEGER},{_INTEGER},{_DECIMAL}(?:,|\z)",
-    split=fields.split_plain,
+    quoted=False,
     min_fields=3,
     required=("user_id", "movie_id", "rating"),
 )
@@ -80,7 +84,7 @@ MOVIE_LINES = LineFormat(
     name="movies",
     schema=schemas.MOVIES,
     valid_pattern=fields.anchored(f'(?:{_INTEGER}|"{_INTEGER}"),{fields.QUOTED_FIELD},{fields.QUOTED_FIELD}'),
-    split=fields.split_quoted,
+    quoted=True,
     min_fields=3,
     required=("movie_id",),
 )
@@ -88,7 +92,7 @@ MOVIE_LINES = LineFormat(
 
 def valid_rows(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """The origin and the typed columns of every valid line."""
-    split = lines.where(line_format.is_valid()).withColumn("pieces", line_format.split(F.col("line_text")))
+    split = lines.where(line_format.is_valid()).withColumn("pieces", line_format.pieces())
     return split.select(*ORIGIN, *line_format.columns(F.col("pieces")))
 
 
@@ -101,7 +105,7 @@ def classify(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     loaded = F.col("outcome") == LOADED
     return (
         lines.withColumn("outcome", outcome)
-        .withColumn("pieces", F.when(loaded, line_format.split(F.col("line_text"))))
+        .withColumn("pieces", F.when(loaded, line_format.pieces()))
         .select(
             *ORIGIN,
             *line_format.columns(F.col("pieces")),

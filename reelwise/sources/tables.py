@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelwise import defaults
-from reelwise.sources import schemas
+from reelwise.sources import files, schemas
 
 
 def path(data_dir: str, name: str) -> str:
@@ -31,6 +31,8 @@ def stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int =
 
     ``bytes_per_batch`` cuts a backlog into batches, so that a restart repeats little work.
     """
+    if not files.exists(spark, path(data_dir, name)):
+        raise FileNotFoundError(f"There is no table at {path(data_dir, name)}")
     # The file source takes a plain path for a folder; a pattern also matches a table that is a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(schemas.BY_TABLE[name]).option("maxBytesPerTrigger", bytes_per_batch)

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,7 +39,36 @@ def materialize(table: DataFrame, name: str) -> DataFrame:
     The copy has no lineage, outlives the executors that computed it, and has a size that Spark knows when
     it picks a join strategy.
     """
-    spark = table.sparkSession
-    folder = new_folder(spark, name)
+    return _write_and_read(table, new_folder(table.sparkSession, name))
+
+
+class Scratch:
+    """Materialized tables that are removed again: all when a ``with`` block ends, or all but the last ``keep``."""
+
+    def __init__(self, spark: SparkSession, keep: int | None = None):
+        self._spark, self._keep = spark, keep
+        self._folders: list[str] = []
+
+    def materialize(self, table: DataFrame, name: str) -> DataFrame:
+        """As the function of this name."""
+        self._folders.append(new_folder(self._spark, name))
+        stored = _write_and_read(table, self._folders[-1])
+        if self._keep is not None:
+            self.clear(self._keep)
+        return stored
+
+    def clear(self, keep: int = 0) -> None:
+        """Remove the tables that this object wrote, oldest first, until ``keep`` are left."""
+        while len(self._folders) > keep:
+            files.remove_own(self._spark, self._folders.pop(0))
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.clear()
+
+
+def _write_and_read(table: DataFrame, folder: str) -> DataFrame:
     table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
