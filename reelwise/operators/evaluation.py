@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelwise import defaults
 from reelwise.functions.ratings import half_star, squared_error
 from reelwise.operators import recommend, statistics
-from reelwise.operators.joins import lookup_join, sized
+from reelwise.operators.joins import lookup_join, lookup_joins
 from reelwise.operators.model import FactorModel
 from reelwise.operators.split import PAIR
 from reelwise.sources import tables
@@ -74,7 +74,7 @@ def prediction_table(model: FactorModel, pairs: DataFrame) -> DataFrame:
 
 def match_predictions(test: DataFrame, predictions: DataFrame) -> DataFrame:
     """Pair actual ratings with any table of predictions. A pair that stands k times in both gives k * k rows."""
-    return lookup_join(test.select(*PAIR, "rating"), predictions.select(*PAIR, "predicted_rating"), PAIR)
+    return lookup_join(test.select(*PAIR, "rating"), predictions.select(*PAIR, "predicted_rating"), PAIR, costly=True)
 
 
 def errors_by_genre(model: FactorModel, test: DataFrame, movies: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def error_quantiles(model: FactorModel, test: DataFrame, percents: Sequence[int]
 def with_movie_mean(rows: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:
     """Add the baseline's prediction, ``movie_mean``, given the training set's ``star_totals``."""
     means = totals.select("movie_id", (F.col("stars") / F.col("n_ratings")).alias("movie_mean"))
-    return lookup_join(rows, means, "movie_id", how)
+    return lookup_join(rows, means, "movie_id", how, costly=True)
 
 
 def half_star_mse(prediction: Column) -> Column:
@@ -128,7 +128,7 @@ def against_baselines(model: FactorModel, train: DataFrame, test: DataFrame) ->
     """The errors of the model, each movie's training mean and the overall one, on rows that all three can score."""
     totals = materialize(statistics.star_totals(train), "training-totals")
     overall_mean = totals.agg(F.sum("stars") / F.sum("n_ratings")).scalar()
-    rows = with_movie_mean(model.predict(test), totals).withColumns({"model": F.col("prediction"), "overall_mean": overall_mean})
+    rows = model.predict(with_movie_mean(test, totals)).withColumns({"model": F.col("prediction"), "overall_mean": overall_mean})
     predictors = ["model", "movie_mean", "overall_mean"]
     summary = rows.agg(F.count("*").alias("n"), *(half_star_mse(F.col(name)).alias(name) for name in predictors))
     return summary.unpivot("n", predictors, "predictor", "mse").select("predictor", "n", "mse", F.sqrt("mse").alias("rmse"))
@@ -138,10 +138,8 @@ def cold_start(train: DataFrame, test: DataFrame) -> DataFrame:
     """The test set's rows, users and movies by whether their user and their movie occur in the training set."""
     ids = train.groupingSets([["user_id"], ["movie_id"]], *PAIR).agg(F.lit(True).alias("trained"))
     ids = materialize(ids, "trained-ids")
-    flagged = test.select(*PAIR)
-    for key in PAIR:
-        trained = ids.where(F.col(key).isNotNull()).select(key, F.col("trained").alias(f"{key}_trained"))
-        flagged = lookup_join(flagged, trained, key, "left")
+    trained = {key: ids.select(key, F.col("trained").alias(f"{key}_trained")).dropna() for key in PAIR}
+    flagged = lookup_joins(test.select(*PAIR), trained, "left", costly=True)
     cold_user, cold_movie = (F.col(f"{key}_trained").isNull().cast("int") for key in PAIR)
     counts = flagged.groupBy((cold_user + 2 * cold_movie).alias("code")).agg(
         F.count("*").alias("n_rows"),

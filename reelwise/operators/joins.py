@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.sources import tables
-from reelwise.sources.workspace import materialize
+from reelwise.sources.workspace import Scratch, materialize
 
 # The share of rows looked at to find hot keys. It steers how rows are spread, never which rows are joined.
 _PROBE_FRACTION = 0.01
 
+Keys = tuple[str, ...]
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
@@ -27,33 +29,47 @@ def sized(lookup: DataFrame, name: str) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup, name)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Join as ``facts.join(lookup, on, how)`` does, without sending a hot key's rows to one task.
 
     A lookup within the broadcast threshold is broadcast. Otherwise both sides are shuffled, the rows of each
     hot key are spread over as many tasks as their share calls for, and only that key's lookup rows are copied.
+    Finding those keys takes a pass over the facts, so facts that are ``costly`` to compute are written out first.
     """
-    return lookup_joins(facts, {on if isinstance(on, str) else tuple(on): lookup}, how)
+    return lookup_joins(facts, {on if isinstance(on, str) else tuple(on): lookup}, how, costly)
 
 
-def lookup_joins(facts: DataFrame, lookups: Mapping[str | tuple[str, ...], DataFrame], how: str = "inner") -> DataFrame:
+def lookup_joins(
+    facts: DataFrame, lookups: Mapping[str | Keys, DataFrame], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """One ``lookup_join`` after another, each on columns of ``facts``. A single pass finds all hot keys."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be a {how} join")
-    steps = [([on] if isinstance(on, str) else list(on), lookup) for on, lookup in lookups.items()]
-    joined, probe = facts, None
+    steps = [((on,) if isinstance(on, str) else on, lookup) for on, lookup in lookups.items()]
+    shuffled = [keys for keys, lookup in steps if not fits_broadcast(lookup)]
+    if shuffled and costly:
+        facts = materialize(facts, "facts")
+    spreads = _probe(facts, shuffled) if shuffled else {}
+    joined = facts
     for keys, lookup in steps:
-        if fits_broadcast(lookup):
-            joined = joined.join(F.broadcast(lookup), keys, how)
-            continue
-        if probe is None:
-            all_keys = sorted({key for names, _ in steps for key in names})
-            probe = materialize(facts.select(*all_keys).sample(_PROBE_FRACTION, seed=0), "probe")
-        joined = _salted_join(joined, lookup, keys, how, _hot_key_spreads(probe, keys), facts.columns)
+        if keys in spreads:
+            joined = _salted_join(joined, lookup, list(keys), how, spreads[keys], facts.columns)
+        else:
+            joined = joined.join(F.broadcast(lookup), list(keys), how)
     return joined
 
 
-def _hot_key_spreads(probe: DataFrame, keys: list[str]) -> DataFrame | None:
+def _probe(facts: DataFrame, join_keys: list[Keys]) -> dict[Keys, DataFrame | None]:
+    """The ``_hot_key_spreads`` for each of several joins."""
+    sample = facts.select(*sorted(set().union(*join_keys))).sample(_PROBE_FRACTION, seed=0)
+    with Scratch(facts.sparkSession) as scratch:
+        probe = scratch.materialize(sample, "probe")
+        return {keys: _hot_key_spreads(probe, keys) for keys in join_keys}
+
+
+def _hot_key_spreads(probe: DataFrame, keys: Keys) -> DataFrame | None:
     """The keys that would fill over a quarter of a shuffle partition, and into how many pieces to cut each.
 
     There are at most four such keys per shuffle partition, however large the table is.

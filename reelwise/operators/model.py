@@ -37,7 +37,7 @@ class FactorModel:
         users = self.users.select("user_id", F.col("features").alias("_user_vector"))
         movies = self.movies.select("movie_id", F.col("features").alias("_movie_vector"))
         # Users come first: theirs is the table too large to broadcast, and the rows are still narrow.
-        joined = lookup_joins(pairs, {"user_id": users, "movie_id": movies}, how)
+        joined = lookup_joins(pairs, {"user_id": users, "movie_id": movies}, how, costly=True)
         prediction = vectors.dot("_user_vector", "_movie_vector", self.rank)
         return joined.select(*pairs.columns, prediction.alias("prediction"))
 

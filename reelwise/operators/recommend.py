@@ -141,7 +141,7 @@ def in_genre(
 ) -> DataFrame:
     """As ``for_profiles``, among the movies of one genre and with their titles."""
     best = for_profiles(model, movies.where(has_genre(genre)), ratings, profiles, k, min_ratings)
-    titled = lookup_join(sized(best, "lists"), sized(titles.one_per_movie(movies), "titles"), "movie_id")
+    titled = lookup_join(best, sized(titles.one_per_movie(movies), "titles"), "movie_id", costly=True)
     return titled.select("user_id", "place", "movie_id", "title", "prediction")
 
 
