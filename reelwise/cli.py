@@ -16,6 +16,7 @@ from reelwise.operators.parsing import MOVIE_LINES, RATING_LINES
 from reelwise.plans import all_plans
 from reelwise.session import build_session
 from reelwise.sources import catalog, lines, schemas, store
+from reelwise.sources.workspace import cleaning_up
 
 _LINE_FORMATS = {line_format.name: line_format for line_format in (RATING_LINES, MOVIE_LINES)}
 _SHOWN_ROWS = 50
@@ -34,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if not arguments.verbose:
         spark.sparkContext.setLogLevel("ERROR")
     try:
-        return arguments.run(spark, arguments)
+        with cleaning_up():
+            return arguments.run(spark, arguments)
     except (loading.MalformedLineError, recommender.UntrainedProfileError) as refusal:
         log.error("%s", refusal)
         return 1
@@ -56,7 +58,8 @@ def _baseline(spark: SparkSession, arguments: Arguments) -> int:
 
 def _saved_queries(spark: SparkSession, arguments: Arguments) -> int:
     """Declare tables over both inputs and store the results of the seven saved queries."""
-    return _report(saved_queries.run(spark, *_paths(arguments), arguments.partitions, arguments.database, arguments.format))
+    log = saved_queries.run(spark, *_paths(arguments), arguments.partitions, arguments.database, arguments.format)
+    return _report(log)
 
 
 def _run_all(spark: SparkSession, arguments: Arguments) -> int:
@@ -78,7 +81,8 @@ def _sql(spark: SparkSession, arguments: Arguments) -> int:
         inputs = saved_queries.declare_inputs(spark, *_paths(arguments), arguments.partitions, arguments.database)
         movies, ratings = inputs.movies, inputs.ratings
     output = f"{arguments.output}/{arguments.name}"
-    return _report(saved_queries.run_sql(movies, ratings, arguments.text, output, dict(arguments.set), arguments.format))
+    stored = saved_queries.run_sql(movies, ratings, arguments.text, output, dict(arguments.set), arguments.format)
+    return _report(stored)
 
 
 def _size(spark: SparkSession, arguments: Arguments) -> int:
@@ -181,7 +185,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--top", type=int, default=defaults.LIST_LENGTH, help="the length of the list")
     charts.add_argument("--genre", default=defaults.GENRE)
     recommend.add_argument("--user-id", type=int, default=defaults.NEW_USER_ID)
-    recommend.add_argument("--profile", type=_rating, nargs="+", default=defaults.NEW_USER_PROFILE, metavar="MOVIE:STARS")
+    recommend.add_argument(
+        "--profile", type=_rating, nargs="+", default=defaults.NEW_USER_PROFILE, metavar="MOVIE:STARS"
+    )
     recommend.add_argument("--min-ratings", type=int, default=defaults.MIN_RATINGS)
     recommend.add_argument("--split-seed", type=int, default=defaults.SPLIT_SEED)
     recommend.add_argument("--rank", type=int, default=defaults.RANK)

@@ -15,13 +15,14 @@ from pyspark.sql.types import StructType
 from reelwise.operators import landing
 from reelwise.operators.joins import lookup_join
 from reelwise.sources import catalog, store
-from reelwise.sources.workspace import materialize
+from reelwise.sources.workspace import cleaning_up, materialize
 
 DATABASE = "landing"
 
 _BATCH = "_batch"
 
 
+@cleaning_up()
 def refresh(
     lines: DataFrame, catalog_folder: str, day: datetime.date | None = None, database: str = DATABASE
 ) -> store.Version:
@@ -68,6 +69,7 @@ def read_table(crawled: store.Version, lines: DataFrame, folder: str) -> DataFra
     return landing.align(lines.where(landing.folder() == folder), layouts, landing.with_new_columns({}, types))
 
 
+@cleaning_up()
 def merge_folder(
     lines: DataFrame,
     table_folder: str,

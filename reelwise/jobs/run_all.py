@@ -10,7 +10,9 @@ from reelwise.jobs.loading import Inputs
 from reelwise.sources import files, store
 
 
-def run(spark: SparkSession, rating_path: str, movie_path: str, output: str, partitions: int | None = None) -> store.Version:
+def run(
+    spark: SparkSession, rating_path: str, movie_path: str, output: str, partitions: int | None = None
+) -> store.Version:
     """Run the nine steps in order, each into a folder of its own below ``output``, and return the run log.
 
     A failed step is recorded and the rest go on. The inputs are parsed once for all steps. A step whose stored

@@ -11,6 +11,7 @@ from reelwise.jobs import loading, steps
 from reelwise.jobs.loading import Inputs
 from reelwise.operators import parsing, titles
 from reelwise.sources import catalog, files, store, tables
+from reelwise.sources.workspace import cleaning_up
 
 QUERIES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "query_1": lambda movies, ratings: titles.by_genre(movies),
@@ -34,7 +35,8 @@ def run(
 ) -> store.Version:
     """Store each result in ``<output>/query_<n>``, apart from the tables, and return the run log."""
     inputs = declare_inputs(spark, rating_path, movie_path, output, partitions, database)
-    return steps.run(spark, {name: partial(run_query, name, inputs, file_format=file_format) for name in QUERIES}, output)
+    queries = {name: partial(run_query, name, inputs, file_format=file_format) for name in QUERIES}
+    return steps.run(spark, queries, output)
 
 
 def declare_inputs(
@@ -62,6 +64,7 @@ def declare_inputs(
     return Inputs(*declared, invalid_lines, partitions)
 
 
+@cleaning_up()
 def run_query(name: str, inputs: Inputs, output: str, file_format: str = "parquet", **notes) -> store.Version:
     """Store the result of one of the ``QUERIES``. A sorted result keeps its order across its files."""
     return store.publish(QUERIES[name](inputs.movies, inputs.ratings), output, file_format, **notes)

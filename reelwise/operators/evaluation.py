@@ -64,7 +64,8 @@ def errors_beside_ratings(model: FactorModel, test: DataFrame) -> DataFrame:
     """Every scored row with its ``predicted_rating`` and with its user's n, mse and rmse."""
     scored = materialize(score(model, test), "scored")
     per_user = mean_errors(error_totals(scored, "user_id")).drop("n_cold")
-    return lookup_join(scored.select(*PAIR, "rating", F.col("half_star").alias("predicted_rating")), per_user, "user_id")
+    rows = scored.select(*PAIR, "rating", F.col("half_star").alias("predicted_rating"))
+    return lookup_join(rows, per_user, "user_id")
 
 
 def prediction_table(model: FactorModel, pairs: DataFrame) -> DataFrame:
@@ -97,15 +98,16 @@ def errors_by_support(model: FactorModel, test: DataFrame, ratings: DataFrame, b
 
 def confusion(model: FactorModel, test: DataFrame) -> DataFrame:
     """How often each rating met each predicted half star, also as a ``share`` of that rating's rows."""
-    cells = score(model, test).groupBy("rating", F.col("half_star").alias("predicted_rating")).agg(F.count("*").alias("n"))
+    scored = score(model, test).withColumnRenamed("half_star", "predicted_rating")
+    cells = scored.groupBy("rating", "predicted_rating").agg(F.count("*").alias("n"))
     return cells.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("rating")))
 
 
 def error_quantiles(model: FactorModel, test: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Estimated quantiles of the absolute, unrounded error, from a mergeable sketch instead of a sort."""
     error = F.abs(F.col("rating") - F.col("prediction"))
-    quantiles = F.percentile_approx("error", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    summary = model.predict(test).select(error.alias("error")).agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+    quantiles = F.percentile_approx(error, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    summary = model.predict(test).agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
     rows = [
         F.struct(F.lit(percent).alias("percent"), "n", F.get("quantiles", i).alias("abs_error"))
         for i, percent in enumerate(percents)
@@ -128,10 +130,12 @@ def against_baselines(model: FactorModel, train: DataFrame, test: DataFrame) ->
     """The errors of the model, each movie's training mean and the overall one, on rows that all three can score."""
     totals = materialize(statistics.star_totals(train), "training-totals")
     overall_mean = totals.agg(F.sum("stars") / F.sum("n_ratings")).scalar()
-    rows = model.predict(with_movie_mean(test, totals)).withColumns({"model": F.col("prediction"), "overall_mean": overall_mean})
+    rows = model.predict(with_movie_mean(test, totals))
+    rows = rows.withColumns({"model": F.col("prediction"), "overall_mean": overall_mean})
     predictors = ["model", "movie_mean", "overall_mean"]
     summary = rows.agg(F.count("*").alias("n"), *(half_star_mse(F.col(name)).alias(name) for name in predictors))
-    return summary.unpivot("n", predictors, "predictor", "mse").select("predictor", "n", "mse", F.sqrt("mse").alias("rmse"))
+    per_predictor = summary.unpivot("n", predictors, "predictor", "mse")
+    return per_predictor.select("predictor", "n", "mse", F.sqrt("mse").alias("rmse"))
 
 
 def cold_start(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ Keys = tuple[str, ...]
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return tables.estimated_bytes(table) <= threshold
 
 
 def sized(lookup: DataFrame, name: str) -> DataFrame:

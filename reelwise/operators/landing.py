@@ -163,7 +163,9 @@ def align(lines: DataFrame, file_layouts: DataFrame, columns: Mapping[str, tuple
     positions = F.array(*((F.array_position("names", F.lit(name)) - 1).cast("int") for name in columns))
     located = file_layouts.withColumns({"positions": positions, "landed_on": landed_on()})
     texts = [fields.unquote(F.get("pieces", F.col("positions")[i])).alias(f"text_{i}") for i in range(len(columns))]
-    values = [fields.typed(F.col(f"text_{i}"), data_type).alias(name) for i, (name, data_type) in enumerate(columns.values())]
+    values = [
+        fields.typed(F.col(f"text_{i}"), data_type).alias(name) for i, (name, data_type) in enumerate(columns.values())
+    ]
     return data_lines(lines, located).select(*ORIGIN, *texts, "landed_on").select(*ORIGIN, *values, "landed_on")
 
 

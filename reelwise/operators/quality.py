@@ -31,7 +31,8 @@ def validate_files(lines: DataFrame, line_format: LineFormat) -> DataFrame:
         *(_total("n", kind == name).alias(f"n_{name}") for name in ("valid", "header", "blank", "bad")),
         F.min(F.when(kind.isin("blank", "bad"), F.col("first_line"))).alias("first_error_line"),
     )
-    return files.select(F.lit(line_format.name).alias("source"), "*", F.col("first_error_line").isNull().alias("passed"))
+    passed = F.col("first_error_line").isNull()
+    return files.select(F.lit(line_format.name).alias("source"), "*", passed.alias("passed"))
 
 
 def integrity_report(
@@ -50,20 +51,21 @@ def integrity_report(
         F.count_if(~rated(STAR_SCALE)).alias("n_off_scale"),
         (F.count("user_id") - F.count_distinct("user_id")).alias("n_repeats"),
     )
-    listed = movies.groupBy("movie_id").agg(F.count("*").alias("n_listings"))
+    listed = movies.groupBy("movie_id").agg(F.count("*").alias("n_listings"), (F.count("*") - 1).alias("n_relistings"))
     by_movie = per_movie.join(listed, "movie_id", "full").agg(
         _total("n_incomplete").alias("incomplete"),
         _total("n_off_scale").alias("off_scale"),
         _total("n_ratings", has_movie & F.col("n_listings").isNull()).alias("unlisted_movie"),
         _total("n_repeats", has_movie).alias("repeated_pair"),
         _total("n_listings", ~has_movie).alias("movie_without_id"),
-        (_total("n_listings", has_movie) - F.count_if(has_movie & F.col("n_listings").isNotNull())).alias("repeated_movie"),
+        _total("n_relistings", has_movie).alias("repeated_movie"),
         _total("n_listings", has_movie & F.col("n_ratings").isNull()).alias("never_rated"),
     )
 
     new_users = profiles.groupBy("user_id").agg(F.lit(True).alias("is_new"))
     per_user = ratings.groupBy("user_id").count().join(new_users, "user_id", "left")
-    by_user = per_user.agg(_total("count", F.col("is_new") | (F.col("user_id") == new_user_id)).alias("new_user_id_taken"))
+    is_taken = F.col("is_new") | (F.col("user_id") == new_user_id)
+    by_user = per_user.agg(_total("count", is_taken).alias("new_user_id_taken"))
 
     by_movie, by_user = (checks.unpivot([], None, "check_name", "n_rows") for checks in (by_movie, by_user))
     return by_movie.unionByName(by_user)

@@ -42,13 +42,14 @@ def score_unrated(
     """One user's prediction for every unrated, eligible movie: (movie_id, title, prediction, n_ratings)."""
     # As a scalar subquery, the user's one vector reaches every task without a join on a constant key.
     user_vector = model.users.where(F.col("user_id") == user_id).select("features").scalar()
+    prediction = vectors.dot("user_vector", "features", model.rank)
     return (
         unrated_movies(movies, profiles, user_id)
         .join(statistics.rating_counts(ratings).where(is_supported(min_ratings)), "movie_id")
         .join(model.movies.select("movie_id", "features"), "movie_id")
         .withColumn("user_vector", user_vector)
         .where(F.col("user_vector").isNotNull())
-        .select("movie_id", "title", vectors.dot("user_vector", "features", model.rank).alias("prediction"), "n_ratings")
+        .select("movie_id", "title", prediction.alias("prediction"), "n_ratings")
     )
 
 
@@ -167,7 +168,8 @@ def with_fallback(
     means = index_movies(supported.where(F.col("mean").isNotNull()).withColumn("features", F.array("mean")), rank=1)
     unknown = profiles.select("user_id").distinct().join(model.users, "user_id", "left_anti")
     general = lists(unknown.withColumn("features", F.array(F.lit(1.0))), means, profiles, k)
-    return personal.unionByName(general.withColumn("source", F.lit("baseline"))).withColumnRenamed("prediction", "score")
+    both = personal.unionByName(general.withColumn("source", F.lit("baseline")))
+    return both.withColumnRenamed("prediction", "score")
 
 
 def exposure(
@@ -191,7 +193,7 @@ def similar_movies(eligible: DataFrame, rank: int, k: int = defaults.LIST_LENGTH
     Movies with a zero vector have no direction and are left out. ``recall`` is as in ``lists``.
     """
     measured = eligible.withColumn("length", vectors.norm("features", rank)).where(F.col("length") > 0)
-    directions = measured.select(F.col("movie_id").alias("query_id"), vectors.divided("features", "length", rank).alias("features"))
+    directions = measured.select("movie_id", vectors.divided("features", "length", rank)).toDF("query_id", "features")
     queries = materialize(directions, "directions")
     # Of movies with one direction, only the k + 1 smallest ids can be anyone's neighbour.
     items = top_k_per_group(queries.withColumnRenamed("query_id", "item_id"), "features", [F.asc("item_id")], k + 1)

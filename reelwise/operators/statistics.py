@@ -55,12 +55,17 @@ def title_means(movies: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def highest_mean_first() -> Column:
+    """Order by falling ``avg_rating``, without its last bits: they depend on the order in which ratings were added."""
+    return F.rint(F.col("avg_rating") * 1e12).desc()
+
+
 def top_titles_in_genre(
     movies: DataFrame, totals: DataFrame, genre: str = defaults.GENRE, k: int = defaults.LIST_LENGTH
 ) -> DataFrame:
     """The genre's titles with the highest mean, given ``star_totals``. One rating is enough to compete."""
     means = title_means(movies.where(has_genre(genre)), totals).drop("n_movies")
-    return top_k(means, [F.desc("avg_rating"), F.asc_nulls_last("title")], k)
+    return top_k(means, [highest_mean_first(), F.asc_nulls_last("title")], k)
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def _charts(
         .join(labels, "movie_id")
         .select(label, "movie_id", "title", "n_ratings", "avg_rating")
     )
-    return top_k_per_group(entrants, label, [F.desc("avg_rating"), F.asc("movie_id")], k)
+    return top_k_per_group(entrants, label, [highest_mean_first(), F.asc("movie_id")], k)
 
 
 def raters_per_genre(movies: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -166,7 +166,7 @@ def top_k(spark: SparkSession, data_dir: str, k: int = defaults.LIST_LENGTH) ->
     """The titles of the whole catalog with the highest mean rating."""
     movies, ratings = tables.read_all(spark, data_dir, "movies", "ratings")
     means = statistics.title_means(movies, statistics.star_totals(ratings)).select("title", "avg_rating")
-    return ranking.top_k(means, [F.desc("avg_rating"), F.asc_nulls_last("title")], k)
+    return ranking.top_k(means, [statistics.highest_mean_first(), F.asc_nulls_last("title")], k)
 
 
 TOP_K_SQL = """
@@ -216,7 +216,7 @@ FROM (SELECT *, string_split(line_text, ',') AS f FROM rating_lines WHERE line_n
 
 def cast_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first four pieces of every rating line after the header as numbers, each null where it is none."""
-    typed = {column.name: fields.typed(F.col(column.name), column.dataType.simpleString()) for column in schemas.RATINGS}
+    typed = {field.name: fields.typed(F.col(field.name), field.dataType.simpleString()) for field in schemas.RATINGS}
     return split_fields(spark, data_dir).withColumns(typed)
 
 

@@ -1,4 +1,4 @@
-"""Splitting the ratings, and judging the data folder's stored model on the held-out ones."""
+"""Splitting the ratings, and testing the data folder's stored model on the held-out ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -130,7 +130,7 @@ SELECT genre, count(*) AS n, {ERRORS} FROM scored JOIN genres USING (movie_id) G
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hold-out error by how often a movie is rated, to judge the floor on the number of ratings."""
+    """The hold-out error by how often a movie is rated, which shows whether the minimum number of ratings is apt."""
     return evaluation.errors_by_support(*_model_and_test_set(spark, data_dir), tables.read(spark, data_dir, "ratings"))
 
 

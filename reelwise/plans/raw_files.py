@@ -1,20 +1,19 @@
 """Checking, loading, declaring and merging the raw rating and movie files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from reelwise import defaults
 from reelwise.jobs import loading, merges
 from reelwise.operators import parsing, quality
 from reelwise.operators.parsing import MOVIE_LINES, RATING_LINES
 from reelwise.plans.sql_terms import IS_COMPLETE, RATING_FIELDS, VALID_MOVIES, VALID_RATINGS, integer
-from reelwise.sources import catalog, lines, schemas, store, tables
+from reelwise.sources import lines, schemas, tables
 from reelwise.sources.workspace import output_folder
 
 
 def load_ratings_csv(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Load the rating lines into a typed table, and set aside those that do not parse."""
-    raw = tables.read(spark, data_dir, "rating_lines")
+    raw = lines.read(spark, tables.path(data_dir, "rating_lines"))
     return loading.rows(loading.load(raw, RATING_LINES, output_folder(spark, output, "ratings"), strict))
 
 
@@ -23,25 +22,17 @@ LOAD_RATINGS_CSV_SQL = f"WITH {VALID_RATINGS} FROM valid_ratings"
 
 def load_movies_csv(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Load the movie lines into a typed table, honouring quoted titles, and set aside those that do not parse."""
-    raw = tables.read(spark, data_dir, "movie_lines")
+    raw = lines.read(spark, tables.path(data_dir, "movie_lines"))
     return loading.rows(loading.load(raw, MOVIE_LINES, output_folder(spark, output, "movies"), strict))
 
 
 LOAD_MOVIES_CSV_SQL = f"WITH {VALID_MOVIES} FROM valid_movies"
 
 
-def _declare_over_files(raw: DataFrame, schema: StructType, table: str, output: str | None) -> DataFrame:
-    spark = raw.sparkSession
-    with store.new_version(spark, output_folder(spark, output, table)) as version:
-        folder = f"{version.path}/files"
-        lines.write_text_files(raw, folder)
-    return catalog.declare_delimited_table(spark, folder, schema, defaults.DATABASE, table)
-
-
 def external_ratings_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage the rating files and declare a table over them in which a bad field reads as null."""
     raw = tables.read(spark, data_dir, "rating_lines")
-    return _declare_over_files(raw, schemas.RATINGS, defaults.RATINGS_TABLE, output)
+    return loading.stage_as_text(raw, output_folder(spark, output, "ratings"), schemas.RATINGS, defaults.RATINGS_TABLE)
 
 
 EXTERNAL_RATINGS_TABLE_SQL = f"""
@@ -52,7 +43,7 @@ SELECT user_id, movie_id, rating, rated_at FROM rating_fields WHERE trim(line_te
 def external_movies_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage the movie files and declare a table over them that splits at every comma, even inside quotes."""
     raw = tables.read(spark, data_dir, "movie_lines")
-    return _declare_over_files(raw, schemas.MOVIES, defaults.MOVIES_TABLE, output)
+    return loading.stage_as_text(raw, output_folder(spark, output, "movies"), schemas.MOVIES, defaults.MOVIES_TABLE)
 
 
 EXTERNAL_MOVIES_TABLE_SQL = f"""
@@ -81,7 +72,8 @@ lines AS (
     SELECT 'ratings' AS source, l.*, v.movie_id IS NOT NULL AS valid
     FROM rating_lines l LEFT JOIN valid_ratings v USING (file_path, line_no)
     UNION ALL
-    SELECT 'movies', l.*, v.movie_id IS NOT NULL FROM movie_lines l LEFT JOIN valid_movies v USING (file_path, line_no)),
+    SELECT 'movies', l.*, v.movie_id IS NOT NULL
+    FROM movie_lines l LEFT JOIN valid_movies v USING (file_path, line_no)),
 classed AS (
     SELECT *, CASE WHEN valid THEN 'valid'
                    WHEN line_text = max(line_text) FILTER (line_no = 1) OVER (PARTITION BY source, file_path)

@@ -100,7 +100,8 @@ def ratings_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RATINGS_INTEGRITY_REPORT_SQL = f"""
 SELECT 'incomplete' AS check_name, count(*) AS n_rows FROM ratings WHERE NOT ({IS_COMPLETE})
-UNION ALL SELECT 'off_scale', count(*) FROM ratings WHERE rating NOT BETWEEN 0.5 AND 5 OR rating * 2 <> floor(rating * 2)
+UNION ALL SELECT 'off_scale', count(*) FROM ratings
+    WHERE rating NOT BETWEEN 0.5 AND 5 OR rating * 2 <> floor(rating * 2)
 UNION ALL SELECT 'unlisted_movie', count(movie_id) FROM ratings ANTI JOIN movies USING (movie_id)
 UNION ALL SELECT 'repeated_pair', count(*) - count(DISTINCT (user_id, movie_id)) FROM ratings
     WHERE user_id IS NOT NULL AND movie_id IS NOT NULL

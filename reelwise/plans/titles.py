@@ -15,7 +15,9 @@ def _stored(result: DataFrame, output: str | None) -> DataFrame:
     return store.publish(result, output_folder(result.sparkSession, output, "titles")).read()
 
 
-def titles_by_genre(spark: SparkSession, data_dir: str, output: str | None = None, genre: str = defaults.GENRE) -> DataFrame:
+def titles_by_genre(
+    spark: SparkSession, data_dir: str, output: str | None = None, genre: str = defaults.GENRE
+) -> DataFrame:
     """The titles of one genre."""
     return _stored(titles.by_genre(tables.read(spark, data_dir, "movies"), genre), output)
 
@@ -23,7 +25,9 @@ def titles_by_genre(spark: SparkSession, data_dir: str, output: str | None = Non
 TITLES_BY_GENRE_SQL = "SELECT title FROM movies WHERE contains(genres, 'Mystery')"
 
 
-def titles_by_year(spark: SparkSession, data_dir: str, output: str | None = None, year: int = defaults.YEAR) -> DataFrame:
+def titles_by_year(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = defaults.YEAR
+) -> DataFrame:
     """The titles of one year."""
     return titles_by_years(spark, data_dir, output, [year])
 
@@ -100,7 +104,8 @@ def low_rated_titles_of_year(
     year: int = defaults.LOW_RATED_YEAR,
 ) -> DataFrame:
     """The titles of one year that got low ratings, and how many."""
-    return _stored(titles.low_rated_of_year(*tables.read_all(spark, data_dir, "movies", "ratings"), stars, year), output)
+    movies, ratings = tables.read_all(spark, data_dir, "movies", "ratings")
+    return _stored(titles.low_rated_of_year(movies, ratings, stars, year), output)
 
 
 LOW_RATED_TITLES_OF_YEAR_SQL = """

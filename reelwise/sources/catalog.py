@@ -59,7 +59,13 @@ def declare_stored_table(version: store.Version, stored_name: str, database: str
 
 
 def declare_table(
-    spark: SparkSession, folder: str, schema: StructType, database: str, table: str, file_format: str = "parquet", **options: str
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    database: str,
+    table: str,
+    file_format: str = "parquet",
+    **options: str,
 ) -> DataFrame:
     """Declare a table over the files at a path, in place of any earlier declaration."""
     name = f"{database}.{table}"
@@ -68,7 +74,9 @@ def declare_table(
     return spark.catalog.createTable(_checked(name), files.qualified(spark, folder), file_format, schema, **options)
 
 
-def declare_delimited_table(spark: SparkSession, folder: str, schema: StructType, database: str, table: str) -> DataFrame:
+def declare_delimited_table(
+    spark: SparkSession, folder: str, schema: StructType, database: str, table: str
+) -> DataFrame:
     """Declare a typed table over comma-delimited files as they lie. No line is rejected.
 
     Each file's first line and blank lines are skipped. Fields are taken by position, and one that is missing,

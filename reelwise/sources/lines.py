@@ -1,16 +1,21 @@
 """Text files as tables of (file_path, line_no, line_text), and back."""
 
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelwise.sources import files, schemas
+from reelwise.sources import files, schemas, tables
 from reelwise.sources.workspace import materialize
 
 # A file with more lines than this is written in pieces, so that no single task has to write it.
 PIECE_LINES = 5_000_000
 
+# Spark cuts no split below the first size, but parsing the second is already worth a task.
+_LEAST_SPLIT_BYTES = 4 << 20
+_LEAST_TASK_BYTES = 512 << 10
+
 # Stands in for a first line that is missing or blank, since a CSV reader would skip a data line in its place.
 _BLANK_HEADER = "(no header)"
 
@@ -18,11 +23,16 @@ _BLANK_HEADER = "(no header)"
 def read(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """The lines at a path: a table of lines if it ends in ``.parquet``, or else text files.
 
-    ``partitions`` spreads the lines over that many tasks. Without it, Spark goes by the size of the files.
+    ``partitions`` spreads the lines over that many tasks. Without it they stay in the splits that Spark reads,
+    unless there are too few of those to keep the cores busy with parsing.
     """
     is_table = path.rstrip("/").endswith(".parquet")
     lines = spark.read.schema(schemas.LINES).parquet(path) if is_table else read_text_files(spark, path)
-    return lines.repartition(partitions) if partitions else lines
+    if partitions is None:
+        size, cores = tables.estimated_bytes(lines), spark.sparkContext.defaultParallelism
+        if _LEAST_TASK_BYTES < size < cores * _LEAST_SPLIT_BYTES / 2:
+            partitions = min(cores, math.ceil(size / _LEAST_TASK_BYTES))
+    return lines.repartition(partitions, "file_path", "line_no") if partitions else lines
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:

@@ -39,6 +39,11 @@ def stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int =
     return reader.parquet(pattern)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size by which Spark plans for a table. Nothing is computed."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def literal(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a local relation, which has a known size and needs no Python worker to be read."""
     if isinstance(schema, str):

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from reelwise.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("written_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -69,6 +74,23 @@ class Scratch:
         self.clear()
 
 
+@contextmanager
+def cleaning_up() -> Iterator[None]:
+    """Remove, at the end of a block or a decorated function, the working tables that were written within it.
+
+    It is for work whose result is stored elsewhere, such as a job or one batch of a stream.
+    """
+    written = []
+    token = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for spark, folder in written:
+            files.remove_own(spark, folder)
+
+
 def _write_and_read(table: DataFrame, folder: str) -> DataFrame:
+    _written_in_scope.get([]).append((table.sparkSession, folder))
     table.write.parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)

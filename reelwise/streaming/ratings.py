@@ -8,7 +8,7 @@ from reelwise.functions.ratings import is_supported
 from reelwise.operators import merge, parsing, statistics
 from reelwise.operators.parsing import RATING_LINES
 from reelwise.sources import schemas, tables
-from reelwise.sources.workspace import materialize
+from reelwise.sources.workspace import cleaning_up, materialize
 from reelwise.streaming import sinks
 from reelwise.streaming.sinks import LiveTable, UpsertTable
 
@@ -51,7 +51,11 @@ def movie_stats(
     figures = (
         ratings.where(F.col("movie_id").isNotNull())
         .groupBy("movie_id")
-        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating"), F.max("rated_at").alias("last_rated_at"))
+        .agg(
+            F.count("*").alias("n_ratings"),
+            F.avg("rating").alias("avg_rating"),
+            F.max("rated_at").alias("last_rated_at"),
+        )
         .withColumn("supported", is_supported(min_ratings))
     )
     table = movie_stats_table(ratings.sparkSession, folder)
@@ -79,6 +83,7 @@ def top_rated_in_genre(
     """
     table = top_rated_table(ratings.sparkSession, folder)
 
+    @cleaning_up()
     def publish(totals: DataFrame, number: int) -> None:
         table.replace(statistics.top_titles_in_genre(movies, materialize(totals, "star-totals"), genre, k), number)
 

@@ -10,7 +10,7 @@ from reelwise.operators import als, evaluation, merge, recommend
 from reelwise.operators.joins import lookup_join
 from reelwise.operators.model import FactorModel, rank_of
 from reelwise.sources import schemas
-from reelwise.sources.workspace import materialize
+from reelwise.sources.workspace import cleaning_up, materialize
 from reelwise.streaming import sinks
 from reelwise.streaming.sinks import LiveTable, UpsertTable
 
@@ -28,6 +28,7 @@ def model_error(ratings: DataFrame, model: FactorModel, folder: str, interval: s
     # Counting days from the epoch gives the UTC date whatever the session's time zone is.
     rated_on = F.date_add(F.lit(_EPOCH), F.floor(F.col("rated_at") / _SECONDS_PER_DAY).cast("int")).alias("rated_on")
 
+    @cleaning_up()
     def add(batch: DataFrame, number: int) -> None:
         table.upsert(evaluation.error_totals(evaluation.score(model, batch, keep_cold=True), rated_on), number)
 
@@ -65,13 +66,16 @@ def new_user_lists(
     history = UpsertTable(spark, f"{folder}/profiles", schemas.PROFILES, lambda rows: rows)
     table = _lists_table(spark, folder)
 
+    @cleaning_up()
     def refresh(batch: DataFrame, number: int) -> None:
         history.upsert(batch, number)
         changed = materialize(batch.select("user_id").distinct(), "changed-users")
         rows = lookup_join(history.read(), changed, "user_id", "left_semi")
-        best = recommend.lists(als.fold_in(rows, movie_factors, rank, penalty), index, rows, k, tie_decimals=TIE_DECIMALS)
+        user_factors = als.fold_in(rows, movie_factors, rank, penalty)
+        best = recommend.lists(user_factors, index, rows, k, tie_decimals=TIE_DECIMALS)
+        entry = F.struct("place", "movie_id", "prediction")
         # One row per user, even with nothing left to recommend, is what replaces all of the old list.
-        entries = best.groupBy("user_id").agg(F.collect_list(F.struct("place", "movie_id", "prediction")).alias("entries"))
+        entries = best.groupBy("user_id").agg(F.collect_list(entry).alias("entries"))
         table.upsert(changed.join(entries, "user_id", "left").withColumn("batch", F.lit(number).cast("bigint")), number)
 
     writer = profiles.select(*schemas.PROFILES.names).writeStream.foreachBatch(refresh)

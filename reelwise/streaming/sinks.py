@@ -44,7 +44,9 @@ class UpsertTable:
     with the changes, which makes a batch that is replayed after a restart harmless.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]
+    ):
         self._spark, self._folder, self._schema, self._merge = spark, f"{folder}/table", schema, merge
         self._written: set[str] = set()
         self._retired: list[str] = []

@@ -14,7 +14,7 @@ from reelwise import defaults
 from reelwise.sources import schemas, tables
 from tests.support import line_rows
 
-MOVIE_IDS = [*(movie_id for movie_id, _ in defaults.NEW_USER_PROFILE), 0, -3, 2**63 - 1, -(2**63), *range(2**40, 2**40 + 46)]
+MOVIE_IDS = [*dict(defaults.NEW_USER_PROFILE), 0, -3, 2**63 - 1, -(2**63), *range(2**40, 2**40 + 46)]
 USER_IDS = [*range(-2, 60), 2**63 - 1, -(2**63), 2**32 + 1, 2**53 + 1]
 NEW_USER_IDS = [0, 7, *range(10**15, 10**15 + 8)]
 
@@ -104,8 +104,16 @@ ODD_MOVIE_LINES = [
 LANDED = {
     "ratings/day=2020-01-01/a.csv": [RATING_HEADER, "1,2,3,4", "1,2,3,4", "", "1,2", RATING_HEADER, '"5", 6 ,NaN,'],
     "ratings/day=2020-01-01/only-header.csv": ["user_id,Unused"],
-    "ratings/day=2020-01-03/b.csv": [" Movie_ID,user_id,device, rating,RATING,verified", "2,1,tv,3.5,x,TRUE", '2,1,"",x,1, true'],
-    "ratings/day=2020-02-29/c.csv": ["review,user_id,,file_path,a.b`c,rated_at,_batch", '"Fine, ""truly""",1,e,f,g,h,i', '"Broken,1,,,,,'],
+    "ratings/day=2020-01-03/b.csv": [
+        " Movie_ID,user_id,device, rating,RATING,verified",
+        "2,1,tv,3.5,x,TRUE",
+        '2,1,"",x,1, true',
+    ],
+    "ratings/day=2020-02-29/c.csv": [
+        "review,user_id,,file_path,a.b`c,rated_at,_batch",
+        '"Fine, ""truly""",1,e,f,g,h,i',
+        '"Broken,1,,,,,',
+    ],
     "ratings/day=2020-03-01/no-header.csv": [None, "1,2,3,4"],
     "ratings/day=2021-02-29/impossible.csv": ["user_id,leap", "1,true"],
     "ratings/day=0000-01-01/year-zero.csv": ["user_id", "1"],
@@ -113,7 +121,11 @@ LANDED = {
     "ratings/day=2020-01-01/nested/d.csv": ["user_id", "3"],
     "ratings/undated.csv": ["user_id", "4"],
     "ratings-old/day=2020-01-01/e.csv": ["user_id", "x"],
-    "movies/day=2020-01-02/f.csv": ["id,budget,seen,mixed,notes,\u00c9t\u00e9", "1,10,true,1,,a", "2,10.5,False,true,,b"],
+    "movies/day=2020-01-02/f.csv": [
+        "id,budget,seen,mixed,notes,\u00c9t\u00e9",
+        "1,10,true,1,,a",
+        "2,10.5,False,true,,b",
+    ],
     "movies/day=2020-01-04/blank-header.csv": ["", "text", " ", "a,b"],
     "headless/day=2020-01-02/g.csv": [None, "1"],
     "loose.csv": ["n", "1234567890123456789"],
@@ -144,9 +156,10 @@ def build() -> dict[str, list[tuple]]:
     def quoted(text: str | None) -> str:
         return '"' + text.replace('"', '""') + '"' if text and ("," in text or '"' in text) else text or ""
 
-    rated_ids = [*MOVIE_IDS, None, 404]
-    ratings = [(skewed([*USER_IDS, None]), skewed(rated_ids), draw.choice(STARS), draw.choice(TIMES)) for _ in range(3000)]
-    ratings += [(1000 + n, movie_id, 4.0, 0) for movie_id, count in ((24, 24), (125, 125), (26, 25)) for n in range(count)]
+    raters, rated_ids = [*USER_IDS, None], [*MOVIE_IDS, None, 404]
+    ratings = [(skewed(raters), skewed(rated_ids), draw.choice(STARS), draw.choice(TIMES)) for _ in range(3000)]
+    borderline_counts = {24: 24, 125: 125, 26: 25}
+    ratings += [(1000 + n, movie_id, 4.0, 0) for movie_id, count in borderline_counts.items() for n in range(count)]
     ratings += [(5000 + n, 5000 + n // 2, 3.0, 0) for n in range(60)] + [(1, 6000 + n, 3.0, 0) for n in range(20)]
     ratings += [(1, 27, None, 0)] * 30 + ratings[:50] + [(None, None, None, None)]
 
@@ -161,11 +174,12 @@ def build() -> dict[str, list[tuple]]:
     delivered = [",".join("" if value is None else str(value) for value in row) for row in ratings[::2]]
     delivered += [f"{user_id},{MOVIE_IDS[1]},4.5,{2**31 - 1}" for user_id in range(80)]
     released = [f"{movie_id},{quoted(title)},{quoted(genres)}" for movie_id, title, genres in movies[5:]]
+    modelled_users = {*USER_IDS[1:50], *USER_IDS[-4:], *NEW_USER_IDS[:7], *range(1000, 1100), -51, 31337}
     return {
         "ratings": ratings,
         "movies": movies,
         "new_user_ratings": profiles,
-        "user_factors": factors(sorted({*USER_IDS[1:50], *USER_IDS[-4:], *NEW_USER_IDS[:7], *range(1000, 1100), -51, 31337})),
+        "user_factors": factors(sorted(modelled_users)),
         "movie_factors": factors([*MOVIE_IDS[:8], *MOVIE_IDS[10:], 24, 26, 27, 125, 5000, 31337]),
         "rating_lines": line_rows(
             {

@@ -97,7 +97,8 @@ def top_lists(queries: Vectors, items: Vectors, seen, k: int = 25, decimals: int
     matrix, found = np.array(list(items.values())), []
     for query, vector in queries.items():
         scores = (matrix * vector).sum(axis=1).tolist() if items else []
-        ranked = sorted((-round(score, decimals), item, score) for item, score in zip(items, scores) if (query, item) not in seen)
+        unseen = [(item, score) for item, score in zip(items, scores) if (query, item) not in seen]
+        ranked = sorted((-round(score, decimals), item, score) for item, score in unseen)
         found += [(query, place, item, score) for place, (_, item, score) in enumerate(ranked[:k], start=1)]
     return found
 

@@ -48,7 +48,9 @@ def test_no_block_grows_with_a_hot_movie_or_a_repeated_pair(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_PAIRS", 2000)
     n = F.col("id")
     ratings = spark.range(60_000).select(
-        F.when(n % 3 == 1, 1).otherwise(n).alias("user_id"), F.when(n % 3 < 2, 7).otherwise(n).alias("movie_id"), F.lit(3.0).alias("rating")
+        F.when(n % 3 == 1, 1).otherwise(n).alias("user_id"),
+        F.when(n % 3 < 2, 7).otherwise(n).alias("movie_id"),
+        F.lit(3.0).alias("rating"),
     )
     with blocks.RatingBlocks(ratings) as prepared:
         largest = prepared.movies.wanted.groupBy("needed_by").count().agg(F.max("count")).first()[0]
@@ -64,9 +66,13 @@ def test_the_model_depends_on_the_seed_but_not_on_partitioning(spark, awkward_di
 
 def test_the_fit_is_as_good_as_spark_mls_and_scores_its_models_alike(spark, data_root):
     train, test = split.train_test(tables.read(spark, f"{data_root}/sf0.001", "ratings"))
-    estimator = ALS(rank=20, maxIter=10, regParam=0.1, seed=5, userCol="user_id", itemCol="movie_id", coldStartStrategy="drop")
+    estimator = ALS(
+        rank=20, maxIter=10, regParam=0.1, seed=5, userCol="user_id", itemCol="movie_id", coldStartStrategy="drop"
+    )
     fitted = estimator.fit(train)
-    theirs = FactorModel(fitted.userFactors.toDF("user_id", "features"), fitted.itemFactors.toDF("movie_id", "features"), 20)
+    theirs = FactorModel(
+        fitted.userFactors.toDF("user_id", "features"), fitted.itemFactors.toDF("movie_id", "features"), 20
+    )
     assert_same_rows(rows(theirs.predict(test)), rows(fitted.transform(test)), tolerance=1e-5)
     assert evaluation.errors(als.train(train), test).first().rmse < 1.03 * evaluation.errors(theirs, test).first().rmse
 

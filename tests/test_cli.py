@@ -22,8 +22,10 @@ def inputs(spark, tmp_path, out) -> list[str]:
 
 
 def test_recommend(spark, inputs, out, capsys):
-    assert main(["recommend", *inputs, "--partitions", "2", "--profile", "1:4.5", "--rank", "2", "--iterations", "2"]) == 0
-    assert [row[:3] for row in rows(store.read(spark, out))] == [(1, 2, "Long Night, The (2018)"), (2, 3, "Third (2016)")]
+    options = ["--partitions", "2", "--profile", "1:4.5", "--rank", "2", "--iterations", "2"]
+    assert main(["recommend", *inputs, *options]) == 0
+    listed = [row[:3] for row in rows(store.read(spark, out))]
+    assert listed == [(1, 2, "Long Night, The (2018)"), (2, 3, "Third (2016)")]
     printed = capsys.readouterr().out
     assert 'invalid_lines: {"ratings": 1, "movies": 0}' in printed and '"rmse"' in printed and "seconds:" in printed
 

@@ -42,7 +42,8 @@ def test_raters_per_genre_are_within_five_percent(spark, data_dir):
 def test_approximate_lists_are_whole_and_nearly_exact(spark, data_dir):
     seen = read(data_dir, "ratings") + read(data_dir, "new_user_ratings")
     found = rows(recommendations.approx_recommend_for_all_users(spark, data_dir))
-    assert brute_force.recall(found, vectors(read(data_dir, "user_factors")), brute_force.eligible(data_dir), seen) >= 0.95
+    users = vectors(read(data_dir, "user_factors"))
+    assert brute_force.recall(found, users, brute_force.eligible(data_dir), seen) >= 0.95
 
 
 def test_similar_movies_are_whole_and_nearly_exact(spark, data_dir):

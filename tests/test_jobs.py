@@ -25,7 +25,10 @@ def paths(awkward_dir) -> tuple[str, str]:
 
 def invalid_lines(data_dir: str) -> dict[str, int]:
     connection = connect(data_dir)
-    inputs = {"ratings": ("rating_lines", raw_files.LOAD_RATINGS_CSV_SQL), "movies": ("movie_lines", raw_files.LOAD_MOVIES_CSV_SQL)}
+    inputs = {
+        "ratings": ("rating_lines", raw_files.LOAD_RATINGS_CSV_SQL),
+        "movies": ("movie_lines", raw_files.LOAD_MOVIES_CSV_SQL),
+    }
     return {
         name: len(connection.sql(f"FROM {raw} WHERE line_no > 1")) - len(connection.sql(valid))
         for name, (raw, valid) in inputs.items()
@@ -38,7 +41,8 @@ def test_the_recommender_lists_unseen_supported_movies_and_reports_its_errors(sp
     report = store.current(spark, out).notes
 
     ratings = [row[2:5] for row in connect(data_dir).sql(raw_files.LOAD_RATINGS_CSV_SQL).fetchall()]
-    titles = dict(connect(data_dir).sql(f"SELECT movie_id, min(title) FROM ({raw_files.LOAD_MOVIES_CSV_SQL}) GROUP BY ALL").fetchall())
+    least_titles = f"SELECT movie_id, min(title) FROM ({raw_files.LOAD_MOVIES_CSV_SQL}) GROUP BY ALL"
+    titles = dict(connect(data_dir).sql(least_titles).fetchall())
     assert [row.place for row in found] == list(range(1, 26))
     assert found == sorted(found, key=lambda row: (-row.prediction, row.movie_id))
     for row in found:
@@ -48,8 +52,8 @@ def test_the_recommender_lists_unseen_supported_movies_and_reports_its_errors(sp
     profile_train, profile_test = brute_force.train_test([(0, *pair) for pair in defaults.NEW_USER_PROFILE], 0.5)
     train, test = brute_force.train_test(ratings)
     train, test = train + profile_train, test + profile_test
-    holdout = report["holdout"]
-    assert {(row.holdout_n, row.holdout_rmse) for row in found} == {(len(brute_force.scorable(train, test)), holdout["rmse"])}
+    holdout, n_scorable = report["holdout"], len(brute_force.scorable(train, test))
+    assert {(row.holdout_n, row.holdout_rmse) for row in found} == {(n_scorable, holdout["rmse"])}
     assert holdout["mse"] ** 0.5 == pytest.approx(holdout["rmse"])
     assert holdout["rmse"] < brute_force.baseline_rmse(train, test)
 
@@ -101,7 +105,12 @@ def test_the_sorted_result_keeps_its_order_across_files(spark, paths, out, confi
 
 def test_a_failed_step_is_recorded_and_is_all_that_the_next_run_repeats(spark, awkward_dir, paths, out, monkeypatch):
     with monkeypatch.context() as patch:
-        patch.setitem(saved_queries.QUERIES, "query_2", lambda movies, ratings: movies.selectExpr("raise_error('full disk') IS NULL"))
+        patch.setitem(
+            saved_queries.QUERIES,
+            "query_2",
+            lambda movies,
+            ratings: movies.selectExpr("raise_error('full disk') IS NULL"),
+        )
         failed = run_all.run(spark, *paths, out)
     log = failed.read().collect()
     assert failed.notes["failed"] == ["query_2"]
@@ -114,7 +123,9 @@ def test_a_failed_step_is_recorded_and_is_all_that_the_next_run_repeats(spark, a
     ]
     assert all(len(list(store.history(spark, f"{out}/{row.step_name}"))) == 1 and row.seconds >= 0 for row in log)
     connection = connect(awkward_dir)
-    sizes = connection.sql(f"SELECT sum(n_rows) FROM ({plans.RUN_SAVED_QUERIES_SQL}) GROUP BY query_no ORDER BY query_no")
+    sizes = connection.sql(
+        f"SELECT sum(n_rows) FROM ({plans.RUN_SAVED_QUERIES_SQL}) GROUP BY query_no ORDER BY query_no"
+    )
     assert [(row.n_rows,) for row in log[2:]] == sizes.fetchall()
     assert rows(store.read(spark, f"{out}/baseline")) == sorted(connection.sql(plans.TOP_RATED_IN_GENRE_SQL).fetchall())
 

@@ -76,6 +76,7 @@ def test_evaluation_is_one_pass_in_generated_code(spark, awkward_dir):
 
 
 def test_recommending_never_pairs_all_with_all(spark, awkward_dir, no_broadcast):
-    inputs = models.read(spark, awkward_dir), *tables.read_all(spark, awkward_dir, "movies", "ratings", "new_user_ratings")
+    model = models.read(spark, awkward_dir)
+    inputs = model, *tables.read_all(spark, awkward_dir, "movies", "ratings", "new_user_ratings")
     for operator in (recommend.for_user, recommend.for_all_users, recommend.with_fallback):
         assert not re.search("CartesianProduct|NestedLoop", final_plan(operator(*inputs)))

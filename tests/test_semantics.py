@@ -25,7 +25,11 @@ def test_half_stars_are_not_clamped_and_zero_has_no_sign(spark):
 
 
 def test_genres_and_years_match_literally_and_by_case(spark):
-    movies = table(spark, "movies", [(1, "2018 Days (1999)", "mystery"), (2, "Gap (2017)", "100%"), (3, "Both (2016) (2018)", "Mystery-Noir")])
+    movies = table(
+        spark,
+        "movies",
+        [(1, "2018 Days (1999)", "mystery"), (2, "Gap (2017)", "100%"), (3, "Both (2016) (2018)", "Mystery-Noir")],
+    )
     assert rows(titles.by_genre(movies)) == rows(titles.by_years(movies)) == [("Both (2016) (2018)",)]
     assert rows(titles.by_genre(movies, "%")) == [("Gap (2017)",)]
     assert rows(titles.by_years(movies, [])) == []
@@ -64,9 +68,12 @@ def test_a_repeated_pair_counts_twice_but_matches_four_times(spark):
 def test_seen_and_rarely_rated_movies_do_not_shorten_a_list(spark):
     model = model_of(spark, {0: 1.0}, {1: 9.0, 2: 8.0, 3: 7.0, 4: 6.0, 5: 6.0, 6: 6.0})
     movies = table(spark, "movies", [(movie_id, f"M{movie_id}", "") for movie_id in (1, 2, 6, 5, 4)])
-    ratings = table(spark, "ratings", [(n, movie_id, 3.0, 0) for movie_id in range(1, 7) for n in range(25 - (movie_id == 2))])
+    ratings = table(
+        spark, "ratings", [(n, movie_id, 3.0, 0) for movie_id in range(1, 7) for n in range(25 - (movie_id == 2))]
+    )
     profiles = table(spark, "new_user_ratings", [(0, 1, None), (0, None, 3.0), (9, 4, 3.0)])
-    assert rows(recommend.for_user(model, movies, ratings, profiles, k=2)) == [(1, 4, "M4", 6.0, 25), (2, 5, "M5", 6.0, 25)]
+    best = rows(recommend.for_user(model, movies, ratings, profiles, k=2))
+    assert best == [(1, 4, "M4", 6.0, 25), (2, 5, "M5", 6.0, 25)]
     assert rows(recommend.for_profiles(model, movies, ratings, profiles, k=2)) == [(0, 1, 4, 6.0), (0, 2, 5, 6.0)]
     assert rows(recommend.for_user(model, movies, ratings, profiles, user_id=9)) == []
 

@@ -22,7 +22,9 @@ class Feed:
     """A copy of a data folder in which one table's rows arrive in shuffled parts."""
 
     def __init__(self, data_dir: str, name: str, folder: Path, n_parts: int = 3):
-        self.data_dir = str(shutil.copytree(data_dir, folder / "data", ignore=shutil.ignore_patterns(f"{name}.parquet")))
+        self.data_dir = str(
+            shutil.copytree(data_dir, folder / "data", ignore=shutil.ignore_patterns(f"{name}.parquet"))
+        )
         self._table = Path(tables.path(self.data_dir, name))
         self._table.mkdir()
         whole = pq.read_table(tables.path(data_dir, name))
@@ -59,7 +61,9 @@ def test_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, out,
 
 
 def test_every_line_is_ingested_or_set_aside_once(spark, awkward_dir, tmp_path, out):
-    result = run_with_a_replayed_batch(spark, streams.stream_ingest_ratings, Feed(awkward_dir, "rating_lines", tmp_path), out)
+    result = run_with_a_replayed_batch(
+        spark, streams.stream_ingest_ratings, Feed(awkward_dir, "rating_lines", tmp_path), out
+    )
     assert_matches_sql(result, streams.STREAM_INGEST_RATINGS_SQL, awkward_dir)
     in_one_go = parsing.classify(tables.read(spark, awkward_dir, "rating_lines"), parsing.RATING_LINES)
     assert bag(parsing.rejected_lines(ratings.ingested_lines(spark, out))) == bag(parsing.rejected_lines(in_one_go))
@@ -114,7 +118,9 @@ def test_an_upsert_table_stays_compact_and_removes_only_what_it_wrote(spark, out
     monkeypatch.setattr(sinks, "FAN_IN", 3)
 
     def add_batches(numbers: range) -> sinks.UpsertTable:
-        table = sinks.UpsertTable(spark, out, "key int, n bigint", lambda parts: parts.groupBy("key").agg(F.sum("n").alias("n")))
+        table = sinks.UpsertTable(
+            spark, out, "key int, n bigint", lambda parts: parts.groupBy("key").agg(F.sum("n").alias("n"))
+        )
         for number in numbers:
             table.upsert(tables.literal(spark, [(number % 2, 1)], "key int, n bigint"), number)
         return table
