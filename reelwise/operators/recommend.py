@@ -95,12 +95,12 @@ def lists(
 ) -> DataFrame:
     """Every user's best unseen movies of the index: (user_id, place, movie_id, prediction).
 
-    The lists are exact unless ``recall`` is below 1. Then at least that share of their rows belongs to the exact
-    lists, and several times fewer movies are scored. Predictions are true dot products either way.
+    The lists are exact unless ``recall`` is below 1. Then fewer movies are scored, and about that share of the rows,
+    or more, belongs to the exact lists. Predictions are true dot products either way.
     """
     queries = user_factors.select(F.col("user_id").alias("query_id"), "features")
     seen = seen.select(F.col("user_id").alias("query_id"), F.col("movie_id").alias("item_id"))
-    slack = index.slack_for(recall, queries, seen, k) if recall < 1 else 1.0
+    slack = index.slack_for(recall, queries, seen, k)
     return index.search(queries, seen, Goal(k, slack, tie_decimals)).toDF("user_id", "place", "movie_id", "prediction")
 
 
@@ -199,7 +199,7 @@ def similar_movies(eligible: DataFrame, rank: int, k: int = defaults.LIST_LENGTH
     items = top_k_per_group(queries.withColumnRenamed("query_id", "item_id"), "features", [F.asc("item_id")], k + 1)
     index = VectorIndex.build(items, rank, clustered=True)
     itself = queries.select("query_id", F.col("query_id").alias("item_id"))
-    slack = index.slack_for(recall, queries, itself, k) if recall < 1 else 1.0
+    slack = index.slack_for(recall, queries, itself, k)
     return index.search(queries, itself, Goal(k, slack)).toDF("movie_id", "place", "similar_movie_id", "similarity")
 
 
