@@ -9,7 +9,7 @@ from reelwise.operators.landing import RATING_COLUMNS
 from reelwise.operators.parsing import ORIGIN
 from reelwise.plans.sql_terms import LANDED, boolean, decimal, integer
 from reelwise.sources import tables
-from reelwise.sources.workspace import output_folder
+from reelwise.sources.workspace import new_folder, output_folder
 
 
 def infer_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,6 +59,12 @@ SELECT folder, landed_on, n_files, n_rows,
 FROM days LEFT JOIN first_days USING (folder) GROUP BY ALL"""
 
 
+def read_landed_table(spark: SparkSession, data_dir: str, folder: str = "movies") -> DataFrame:
+    """Crawl the landing area, and read one folder's files as a table with the columns and types that were found."""
+    landed = tables.read(spark, data_dir, "landing_lines")
+    return crawl.read_table(crawl.refresh(landed, new_folder(spark, "catalog")), landed, folder)
+
+
 def merge_new_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge landed rating files with differing headers into one table, and return its known columns."""
     output = output_folder(spark, output, "landed-ratings")

@@ -38,13 +38,14 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     return output or new_folder(spark, name)
 
 
-def materialize(table: DataFrame, name: str) -> DataFrame:
+def materialize(table: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
     The copy has no lineage, outlives the executors that computed it, and has a size that Spark knows when
-    it picks a join strategy.
+    it picks a join strategy. ``large_rows``, of many megabytes, get a file each, since Parquet's readers and
+    writers would otherwise buffer hundreds of them.
     """
-    return _write_and_read(table, new_folder(table.sparkSession, name))
+    return _write_and_read(table, new_folder(table.sparkSession, name), large_rows)
 
 
 class Scratch:
@@ -54,10 +55,10 @@ class Scratch:
         self._spark, self._keep = spark, keep
         self._folders: list[str] = []
 
-    def materialize(self, table: DataFrame, name: str) -> DataFrame:
+    def materialize(self, table: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
         """As the function of this name."""
         self._folders.append(new_folder(self._spark, name))
-        stored = _write_and_read(table, self._folders[-1])
+        stored = _write_and_read(table, self._folders[-1], large_rows)
         if self._keep is not None:
             self.clear(self._keep)
         return stored
@@ -90,7 +91,7 @@ def cleaning_up() -> Iterator[None]:
             files.remove_own(spark, folder)
 
 
-def _write_and_read(table: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(table: DataFrame, folder: str, large_rows: bool) -> DataFrame:
     _written_in_scope.get([]).append((table.sparkSession, folder))
-    table.write.parquet(folder)
+    table.write.option("maxRecordsPerFile", 1 if large_rows else 0).parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)

@@ -53,11 +53,11 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
-        nothing = tables.literal(self._spark, [], self._schema)
-        return self._merge(reduce(DataFrame.unionByName, (part.read() for part in self._live_parts()), nothing))
+        parts = [part.read() for part in self._live_parts()] or [tables.literal(self._spark, [], self._schema)]
+        return parts[0] if len(parts) == 1 else self._merge(reduce(DataFrame.unionByName, parts))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Commit a batch's changes, unless that has been done."""
+        """Commit a batch's changes, which have one row per key, unless that has been done."""
         live = self._live_parts()
         absorbed, generation = [], 0
         while len(peers := [part for part in live if part.notes["generation"] == generation]) == FAN_IN - 1:

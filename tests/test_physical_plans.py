@@ -1,6 +1,7 @@
 """The plans have the shapes that they need at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,17 @@ def test_a_salted_join_spreads_even_copies_of_one_row(skewed, lookup, no_broadca
     assert len(loads) >= 4 and max(loads) < sum(loads) / 2
 
 
+def test_a_salted_join_survives_the_loss_of_its_shuffle_files(spark, skewed, lookup, no_broadcast, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    joined = lookup_join(skewed.repartition(5), lookup, "key").rdd
+    found = []
+    for partition in range(joined.getNumPartitions()):
+        found += spark.sparkContext.runJob(joined, list, [partition])
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter(map(tuple, found)) == bag(skewed.join(lookup, "key"))
+
+
 def test_a_small_lookup_is_broadcast_and_nothing_is_shuffled(skewed, lookup):
     plan = final_plan(lookup_join(skewed, lookup, "key"))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -48,6 +48,13 @@ def test_movies_that_share_a_title_pool_their_ratings(spark):
     assert rows(statistics.title_means(movies, totals)) == [("Same", 2, 3, 3.0)]
 
 
+def test_equal_means_tie_however_their_sums_were_rounded(spark):
+    movies = table(spark, "movies", [(1, "A", "Mystery"), (2, "B", "Mystery"), (3, None, "Mystery")])
+    ratings = table(spark, "ratings", [(1, movie_id, 0.1, 0) for movie_id in (1, 2, 2, 2, 3)]).coalesce(1)
+    best = statistics.top_titles_in_genre(movies, statistics.star_totals(ratings)).collect()
+    assert [row.title for row in best] == ["A", "B", None] and best[0].avg_rating < best[1].avg_rating
+
+
 def test_title_rating_pairs_come_best_first_with_nulls_last(spark, awkward_dir):
     pairs = rows(title_rating_pairs(spark, awkward_dir))
     assert pairs == sorted(pairs, key=lambda pair: (pair[1] is None, -(pair[1] or 0), pair[0] is None, pair[0]))

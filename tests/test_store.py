@@ -49,6 +49,16 @@ def test_scratch_removes_its_tables_oldest_first(spark):
     assert not any(map(os.path.exists, paths))
 
 
+def test_cleaning_up_removes_only_the_working_tables_of_its_block(spark, out):
+    before = workspace.materialize(spark.range(2), "before")
+    with workspace.cleaning_up():
+        within = workspace.materialize(before, "within")
+        paths = [name.removeprefix("file://") for name in within.inputFiles()]
+        store.publish(within, out)
+    assert paths and not any(map(os.path.exists, paths))
+    assert before.count() == store.read(spark, out).count() == 2
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
