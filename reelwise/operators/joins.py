@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.sources import tables
-from reelwise.sources.workspace import Scratch, materialize
+from reelwise.sources.workspace import cleaning_up, materialize
 
 # The share of rows looked at to find hot keys. It steers how rows are spread, never which rows are joined.
 _PROBE_FRACTION = 0.01
@@ -34,7 +34,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join as ``facts.join(lookup, on, how)`` does, without sending a hot key's rows to one task.
 
-    A lookup within the broadcast threshold is broadcast. Otherwise both sides are shuffled, the rows of each
+    A lookup within the broadcast threshold is broadcast. If neither side is, both are shuffled, the rows of each
     hot key are spread over as many tasks as their share calls for, and only that key's lookup rows are copied.
     Finding those keys takes a pass over the facts, so facts that are ``costly`` to compute are written out first.
     """
@@ -48,47 +48,45 @@ def lookup_joins(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be a {how} join")
     steps = [((on,) if isinstance(on, str) else on, lookup) for on, lookup in lookups.items()]
-    shuffled = [keys for keys, lookup in steps if not fits_broadcast(lookup)]
-    if shuffled and costly:
-        facts = materialize(facts, "facts")
-    spreads = _probe(facts, shuffled) if shuffled else {}
+    large = [keys for keys, lookup in steps if not fits_broadcast(lookup)]
+    spreads = {}
+    if large and not fits_broadcast(facts):
+        facts = materialize(facts, "facts") if costly else facts
+        spreads = _hot_key_spreads(facts, large)
+
     joined = facts
     for keys, lookup in steps:
         if keys in spreads:
             joined = _salted_join(joined, lookup, list(keys), how, spreads[keys], facts.columns)
         else:
-            joined = joined.join(F.broadcast(lookup), list(keys), how)
+            joined = joined.join(lookup if keys in large else F.broadcast(lookup), list(keys), how)
     return joined
 
 
-def _probe(facts: DataFrame, join_keys: list[Keys]) -> dict[Keys, DataFrame | None]:
-    """The ``_hot_key_spreads`` for each of several joins."""
-    sample = facts.select(*sorted(set().union(*join_keys))).sample(_PROBE_FRACTION, seed=0)
-    with Scratch(facts.sparkSession) as scratch:
-        probe = scratch.materialize(sample, "probe")
-        return {keys: _hot_key_spreads(probe, keys) for keys in join_keys}
-
-
-def _hot_key_spreads(probe: DataFrame, keys: Keys) -> DataFrame | None:
-    """The keys that would fill over a quarter of a shuffle partition, and into how many pieces to cut each.
+@cleaning_up()
+def _hot_key_spreads(facts: DataFrame, joins: list[Keys]) -> dict[Keys, DataFrame]:
+    """For each join that has hot keys, a table of these and of the number of pieces to cut each into.
 
-    There are at most four such keys per shuffle partition, however large the table is.
+    A key is hot if it would fill over a quarter of a shuffle partition. So there are at most four per partition,
+    however large the table is.
     """
-    spark = probe.sparkSession
+    spark = facts.sparkSession
+    probe = materialize(facts.select(*sorted(set().union(*joins))).sample(_PROBE_FRACTION, seed=0), "probe")
     piece_rows = max(1.0, probe.count() / (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    spreads = probe.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).cast("int").alias("_spread"))
-    hot = spreads.where(F.col("_spread") > 1).collect()
-    return F.broadcast(tables.literal(spark, hot, spreads.schema)) if hot else None
+    spreads = {}
+    for keys in joins:
+        pieces = probe.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).cast("int").alias("_spread"))
+        if hot := pieces.where(F.col("_spread") > 1).collect():
+            spreads[keys] = F.broadcast(tables.literal(spark, hot, pieces.schema))
+    return spreads
 
 
 def _salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, spreads: DataFrame | None, salt_from: list[str]
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, spreads: DataFrame, salt_from: list[str]
 ) -> DataFrame:
-    if spreads is None:
-        return facts.join(lookup, keys, how)
-    spread = F.coalesce("_spread", F.lit(1))
     # The input partition tells even identical rows apart, and is the same when a lost task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *salt_from), spread)
-    salted = facts.join(spreads, keys, "left").withColumn("_salt", salt)
-    copied = lookup.join(spreads, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *salt_from), F.col("_spread"))
+    each_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_spread", F.lit(1)) - 1))
+    salted = facts.join(spreads, keys, "left").withColumn("_salt", F.coalesce(salt, F.lit(0)))
+    copied = lookup.join(spreads, keys, "left").withColumn("_salt", each_salt)
     return salted.drop("_spread").join(copied.drop("_spread"), [*keys, "_salt"], how).drop("_salt")

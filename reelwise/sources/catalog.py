@@ -12,11 +12,11 @@ from reelwise import defaults
 from reelwise.functions import fields
 from reelwise.sources import files, store, workspace
 
-# Comma-delimited text with one header line, in which quotes are ordinary characters.
+# Comma-delimited text with one header line. Spark insists on a quote character, so it gets one that no line holds.
 _DELIMITED = {
     "header": "true",
     "sep": ",",
-    "quote": "",
+    "quote": "\r",
     "mode": "PERMISSIVE",
     "maxColumns": "1000000",
     "recursiveFileLookup": "true",

@@ -16,8 +16,9 @@ PIECE_LINES = 5_000_000
 _LEAST_SPLIT_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 512 << 10
 
-# Stands in for a first line that is missing or blank, since a CSV reader would skip a data line in its place.
-_BLANK_HEADER = "(no header)"
+# Spark's CSV reader passes over any line without a visible character.
+_VISIBLE = r"[^\x00-\x20]"
+_STAND_IN_HEADER = "(no header)"
 
 
 def read(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
@@ -73,20 +74,25 @@ def write_text_files(lines: DataFrame, folder: str, piece_lines: int = PIECE_LIN
 
     Each file gets a subfolder named after it. A file of over ``piece_lines`` lines becomes several that each
     begin with its first line, so a reader that skips one line per file sees the same rows either way.
+
+    Two kinds of line are touched, as the CSV reader would otherwise lose a row: a blank or missing first line gets a
+    stand-in, and a line of nothing but tabs or other control characters gets an empty field appended.
     """
-    is_first = F.col("line_no") == 1
+    is_first, text = F.col("line_no") == 1, F.col("line_text")
     pieces = lines.withColumn("piece", F.floor((F.col("line_no") - 1) / piece_lines))
-    first_lines = lines.where(is_first & F.col("line_text").rlike(r"[^\x00-\x20]"))
+    first_lines = lines.where(is_first & text.rlike(_VISIBLE))
+    readable_text = F.when(text.rlike(_VISIBLE) | (F.trim(text) == ""), text).otherwise(F.concat(text, F.lit(",")))
+    later_lines = pieces.where(~is_first).withColumn("line_text", readable_text)
     openings = (
         pieces.select("file_path", "piece")
         .distinct()
         .join(first_lines.drop("line_no"), "file_path", "left")
-        .fillna({"line_text": _BLANK_HEADER})
+        .fillna({"line_text": _STAND_IN_HEADER})
     )
-    readable = F.regexp_replace(F.right("file_path", F.lit(100)), r"[^A-Za-z0-9.-]", "_")
-    name = F.concat_ws("-", readable, F.hex(F.xxhash64("file_path")), "piece")
+    safe_path = F.regexp_replace(F.right("file_path", F.lit(100)), r"[^A-Za-z0-9.-]", "_")
+    name = F.concat_ws("-", safe_path, F.hex(F.xxhash64("file_path")), "piece")
     (
-        openings.unionByName(pieces.where(~is_first), allowMissingColumns=True)
+        openings.unionByName(later_lines, allowMissingColumns=True)
         .repartition("file_path", "piece")
         .select(name.alias("file"), "line_no", "line_text")
         .sortWithinPartitions("file", F.asc_nulls_first("line_no"))

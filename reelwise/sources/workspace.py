@@ -49,7 +49,7 @@ def materialize(table: DataFrame, name: str, large_rows: bool = False) -> DataFr
 
 
 class Scratch:
-    """Materialized tables that are removed again: all when a ``with`` block ends, or all but the last ``keep``."""
+    """The working tables of an iterative job. Given ``keep``, only that many of the newest stay on disk."""
 
     def __init__(self, spark: SparkSession, keep: int | None = None):
         self._spark, self._keep = spark, keep
@@ -68,12 +68,6 @@ class Scratch:
         while len(self._folders) > keep:
             files.remove_own(self._spark, self._folders.pop(0))
 
-    def __enter__(self) -> "Scratch":
-        return self
-
-    def __exit__(self, *failure) -> None:
-        self.clear()
-
 
 @contextmanager
 def cleaning_up() -> Iterator[None]:

@@ -43,9 +43,10 @@ def test_working_tables_lie_in_the_shared_folder(spark):
 
 
 def test_scratch_removes_its_tables_oldest_first(spark):
-    with workspace.Scratch(spark, keep=2) as scratch:
-        paths = [scratch.materialize(spark.range(1), "step").inputFiles()[0].removeprefix("file://") for _ in range(3)]
-        assert [os.path.exists(path) for path in paths] == [False, True, True]
+    scratch = workspace.Scratch(spark, keep=2)
+    paths = [scratch.materialize(spark.range(1), "step").inputFiles()[0].removeprefix("file://") for _ in range(3)]
+    assert [os.path.exists(path) for path in paths] == [False, True, True]
+    scratch.clear()
     assert not any(map(os.path.exists, paths))
 
 
