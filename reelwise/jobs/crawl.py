@@ -50,11 +50,9 @@ def refresh(
         profiles = landing.profile_columns(lines)
 
     with store.new_version(spark, catalog_folder) as version:
-        files = version.write("files", files.select("file_path", "n_lines"))
-        profiles = version.write("profiles", profiles)
-        columns = version.write("columns", landing.table_columns(profiles))
-        version.write("tables", landing.tables(files, columns))
-        version.write("partitions", landing.partitions(files, profiles))
+        files, profiles = version.write_all(files=files.select("file_path", "n_lines"), profiles=profiles)
+        columns, partitions = landing.table_columns(profiles), landing.partitions(files, profiles)
+        version.write_all(tables=landing.tables(files, columns), columns=columns, partitions=partitions)
     for name in ("tables", "columns", "partitions"):
         catalog.declare_stored_table(version, name, database, name)
     return version

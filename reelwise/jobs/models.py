@@ -1,6 +1,6 @@
 """Storing and reading factor models, as the tables ``user_factors`` and ``movie_factors``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators.model import FactorModel, rank_of
@@ -17,12 +17,10 @@ def read(spark: SparkSession, folder: str) -> FactorModel:
 
 def add(version: store.Version, model: FactorModel) -> FactorModel:
     """Add a model, in single precision, to a version that is being written, and return it as stored."""
-
-    def stored(name: str, factors: DataFrame) -> DataFrame:
-        return version.write(name, factors.withColumn("features", F.col("features").cast("array<float>")))
-
+    single = F.col("features").cast("array<float>")
+    users, movies = (factors.withColumn("features", single) for factors in (model.users, model.movies))
     version.notes["rank"] = model.rank
-    return FactorModel(stored("user_factors", model.users), stored("movie_factors", model.movies), model.rank)
+    return FactorModel(*version.write_all(user_factors=users, movie_factors=movies), model.rank)
 
 
 def of(version: store.Version) -> FactorModel:

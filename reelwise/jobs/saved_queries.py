@@ -12,6 +12,7 @@ from reelwise.jobs.loading import Inputs
 from reelwise.operators import parsing, titles
 from reelwise.sources import catalog, files, store, tables
 from reelwise.sources.workspace import cleaning_up
+from reelwise.threads import side_by_side
 
 QUERIES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "query_1": lambda movies, ratings: titles.by_genre(movies),
@@ -51,17 +52,22 @@ def declare_inputs(
 
     Text is thus parsed once for all queries, and not at all while the input files stay the same.
     """
-    declared, invalid_lines = [], {}
-    for path, line_format, table in (
-        (rating_path, parsing.RATING_LINES, defaults.RATINGS_TABLE),
-        (movie_path, parsing.MOVIE_LINES, defaults.MOVIES_TABLE),
-    ):
+
+    def declare(path: str, line_format: parsing.LineFormat, table: str) -> tuple[DataFrame, int]:
         staged = loading.stage(spark, path, line_format, f"{output}/tables/{line_format.name}", partitions)
         folder = f"{staged.location(loading.LINES)}/outcome={parsing.LOADED}"
         files.make_folder(spark, folder)
-        declared.append(catalog.declare_table(spark, folder, line_format.schema, database, table))
-        invalid_lines[line_format.name] = staged.notes["invalid_lines"]
-    return Inputs(*declared, invalid_lines, partitions)
+        return catalog.declare_table(spark, folder, line_format.schema, database, table), staged.notes["invalid_lines"]
+
+    catalog.declare_database(spark, database)
+    (ratings, invalid_ratings), (movies, invalid_movies) = side_by_side(
+        spark,
+        [
+            partial(declare, rating_path, parsing.RATING_LINES, defaults.RATINGS_TABLE),
+            partial(declare, movie_path, parsing.MOVIE_LINES, defaults.MOVIES_TABLE),
+        ],
+    )
+    return Inputs(ratings, movies, {"ratings": invalid_ratings, "movies": invalid_movies}, partitions)
 
 
 @cleaning_up()

@@ -8,13 +8,17 @@ from reelwise.jobs import crawl
 from reelwise.operators.landing import RATING_COLUMNS
 from reelwise.operators.parsing import ORIGIN
 from reelwise.plans.sql_terms import LANDED, boolean, decimal, integer
-from reelwise.sources import tables
+from reelwise.sources import lines, tables
 from reelwise.sources.workspace import new_folder, output_folder
 
 
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.read(spark, tables.path(data_dir, "landing_lines"))
+
+
 def infer_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Record every landing folder in a catalog, with its columns and the types that all their values fit."""
-    crawled = crawl.refresh(tables.read(spark, data_dir, "landing_lines"), output_folder(spark, output, "catalog"))
+    crawled = crawl.refresh(_landed(spark, data_dir), output_folder(spark, output, "catalog"))
     return crawled.read("columns").drop("ordinal")
 
 
@@ -36,8 +40,7 @@ def refresh_catalog_daily(
     spark: SparkSession, data_dir: str, output: str | None = None, day: datetime.date | None = None
 ) -> DataFrame:
     """Register each day's files as a partition, and track how every table's columns grow."""
-    landed = tables.read(spark, data_dir, "landing_lines")
-    return crawl.refresh(landed, output_folder(spark, output, "catalog"), day).read("partitions")
+    return crawl.refresh(_landed(spark, data_dir), output_folder(spark, output, "catalog"), day).read("partitions")
 
 
 REFRESH_CATALOG_DAILY_SQL = f"""
@@ -61,14 +64,14 @@ FROM days LEFT JOIN first_days USING (folder) GROUP BY ALL"""
 
 def read_landed_table(spark: SparkSession, data_dir: str, folder: str = "movies") -> DataFrame:
     """Crawl the landing area, and read one folder's files as a table with the columns and types that were found."""
-    landed = tables.read(spark, data_dir, "landing_lines")
+    landed = _landed(spark, data_dir)
     return crawl.read_table(crawl.refresh(landed, new_folder(spark, "catalog")), landed, folder)
 
 
 def merge_new_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge landed rating files with differing headers into one table, and return its known columns."""
     output = output_folder(spark, output, "landed-ratings")
-    crawl.merge_folder(tables.read(spark, data_dir, "landing_lines"), output)
+    crawl.merge_folder(_landed(spark, data_dir), output)
     return crawl.read_merged(spark, output).select(*ORIGIN, *(name for name, _ in RATING_COLUMNS.values()))
 
 

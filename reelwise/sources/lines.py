@@ -31,7 +31,7 @@ def read(spark: SparkSession, path: str, partitions: int | None = None) -> DataF
     lines = spark.read.schema(schemas.LINES).parquet(path) if is_table else read_text_files(spark, path)
     if partitions is None:
         size, cores = tables.estimated_bytes(lines), spark.sparkContext.defaultParallelism
-        if _LEAST_TASK_BYTES < size < cores * _LEAST_SPLIT_BYTES / 2:
+        if 2 * _LEAST_TASK_BYTES < size < cores * _LEAST_SPLIT_BYTES / 2:
             partitions = min(cores, math.ceil(size / _LEAST_TASK_BYTES))
     return lines.repartition(partitions, "file_path", "line_no") if partitions else lines
 

@@ -16,11 +16,13 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelwise.sources import files
+from reelwise.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +68,10 @@ class Version:
         writer.partitionBy(*partition_by).save(self.location(name))
         return self.read(name)
 
+    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """Add several Parquet tables side by side."""
+        return side_by_side(self.spark, (partial(self.write, name, table) for name, table in tables.items()))
+
     def read(self, name: str = RESULT) -> DataFrame:
         """One of the version's tables."""
         file_format = self.tables[name]["format"]

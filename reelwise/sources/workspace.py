@@ -57,8 +57,9 @@ class Scratch:
 
     def materialize(self, table: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
         """As the function of this name."""
-        self._folders.append(new_folder(self._spark, name))
-        stored = _write_and_read(table, self._folders[-1], large_rows)
+        folder = new_folder(self._spark, name)
+        self._folders.append(folder)
+        stored = _write_and_read(table, folder, large_rows)
         if self._keep is not None:
             self.clear(self._keep)
         return stored

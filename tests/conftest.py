@@ -12,6 +12,7 @@ from tests import awkward
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

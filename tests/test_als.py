@@ -53,7 +53,7 @@ def test_no_block_grows_with_a_hot_movie_or_a_repeated_pair(spark, monkeypatch):
         F.lit(3.0).alias("rating"),
     )
     with blocks.RatingBlocks(ratings) as prepared:
-        largest = prepared.movies.wanted.groupBy("needed_by").count().agg(F.max("count")).first()[0]
+        largest = prepared.movie_side().wanted.groupBy("needed_by").count().agg(F.max("count")).first()[0]
     assert largest < 2 * 2000
 
 

@@ -1,6 +1,8 @@
 """The recommender, the baseline, the query job and their common entry point."""
 
 import glob
+import operator
+from collections import Counter
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -13,7 +15,7 @@ from reelwise.plans import jobs as plans
 from reelwise.plans import raw_files
 from reelwise.sources import store, tables
 from tests import brute_force
-from tests.support import bag, connect, rows, table
+from tests.support import assert_same_rows, bag, connect, rows, table
 
 QUICK = recommender.Request(min_ratings=5, settings=als.Settings(rank=3, iterations=2))
 
@@ -71,6 +73,24 @@ def test_the_recommender_serves_any_user_alike_at_any_partition_count(spark, pat
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_the_recommenders_list_and_error_are_exact_for_its_model(spark, awkward_dir, paths, out):
+    found = recommender.run(spark, *paths, out, request=QUICK).read().collect()
+
+    ratings = [row[2:5] for row in connect(awkward_dir).sql(raw_files.LOAD_RATINGS_CSV_SQL).fetchall()]
+    profile = [(0, *pair) for pair in defaults.NEW_USER_PROFILE]
+    train, test = map(operator.add, brute_force.train_test(ratings), brute_force.train_test(profile, 0.5))
+    model = als.train(table(spark, "new_user_ratings", train), QUICK.settings)
+    users, movies = brute_force.vectors(rows(model.users)), brute_force.vectors(rows(model.movies))
+
+    listed = {row[2] for row in connect(awkward_dir).sql(raw_files.LOAD_MOVIES_CSV_SQL).fetchall()}
+    counts = Counter(movie_id for _, movie_id, _ in ratings)
+    eligible = {key: vector for key, vector in movies.items() if key in listed and counts[key] >= QUICK.min_ratings}
+    expected = brute_force.top_lists({0: users[0]}, eligible, profile)
+    assert_same_rows([(0, row.place, row.movie_id, row.prediction) for row in found], expected)
+    scored = [(stars, round(2 * users[u] @ movies[m]) / 2) for u, m, stars in brute_force.scorable(train, test)]
+    assert (found[0].holdout_n, found[0].holdout_rmse) == (len(scored), pytest.approx(brute_force.rmse(scored)))
+
+
 @pytest.mark.parametrize("profile", [[], [(16, 3.0), (32, 4.0)]])
 def test_the_recommender_refuses_a_profile_that_does_not_train(spark, paths, out, profile):
     with pytest.raises(recommender.UntrainedProfileError, match="training set"):
