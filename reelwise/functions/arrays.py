@@ -47,8 +47,12 @@ def from_binaries(values: pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
     return np.frombuffer(b"".join(values.to_pylist()), dtype)
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Consecutive batches gathered into tables of about the given number of rows."""
+def in_chunks(batches: Iterable[pa.RecordBatch], rows: int = 1_000_000) -> Iterator[pa.Table]:
+    """Consecutive batches gathered into tables of about the given number of rows.
+
+    Besides making for larger array operations, this lets most tasks read all their input before they write. A
+    worker's connection can stall when it is full in both directions at once.
+    """
     held, size = [], 0
     for batch in batches:
         held.append(batch)
