@@ -1,8 +1,8 @@
 """Mixing sources to target weights, in blocks of equally many words.
 
 The mix is a row of shards with the same number of seats. Sainte-Laguë's method gives each seat to the source with the
-highest quotient, weight / (2 * seats + 1), so every shard gets a whole quota of each source and is itself close to
-the weights.
+highest quotient, target / (2 * seats + 1), so every shard gets a whole quota of each source and has the proportions
+of the whole mix.
 
 A source's documents are laid end to end in a seeded order and cut into blocks. Its quotas take these blocks in turn,
 and begin again with the first when the source has to be repeated. So the seed selects what is taken, and no document
@@ -28,7 +28,7 @@ Weights = Mapping[str | None, float]
 # A source is laid out in 2 ** _BUCKET_BITS parts side by side, so that a hot one is not sorted by one task.
 _BUCKET_BITS = 12
 
-_PLAN_SCHEMA = "source string, source_size long, target double, quotas array<struct<shard:int, start:long, stop:long>>"
+_PLAN_SCHEMA = "source string, target double, quotas array<struct<shard:int, start:long, stop:long>>"
 
 
 @dataclass(frozen=True)
@@ -81,15 +81,15 @@ def targets(sizes: Sequence[int], weights: Sequence[float], total: Fraction, mos
     return shares
 
 
-def sainte_lague(weights: Sequence[float], most_seats: Sequence[int], n_seats: int) -> list[int]:
+def sainte_lague(votes: Sequence[float], most_seats: Sequence[int], n_seats: int) -> list[int]:
     """The source that wins each seat, in order. A source that holds its most seats takes no further part."""
-    quotients = sorted((-weight, source, 0) for source, weight in enumerate(weights) if weight and most_seats[source])
+    quotients = sorted((-count, source, 0) for source, count in enumerate(votes) if count and most_seats[source])
     winners = []
     while quotients and len(winners) < n_seats:
         _, source, seats = heapq.heappop(quotients)
         winners.append(source)
         if (seats := seats + 1) < most_seats[source]:
-            heapq.heappush(quotients, (-weights[source] / (2 * seats + 1), source, seats))
+            heapq.heappush(quotients, (-votes[source] / (2 * seats + 1), source, seats))
     return winners
 
 
@@ -101,15 +101,15 @@ def _plan(sizes: Mapping[str | None, int], corpus_size: int, weights: Weights, s
     most_words = [settings.most_epochs * size for size in source_sizes]
     most_seats = [-(-words // block) for words in most_words]
     # A source that is used up ends in a short block, which takes a seat all the same.
-    wanted = (most if share == words else share / block for share, words, most in zip(shares, most_words, most_seats))
-    winners = sainte_lague(source_weights, most_seats, round(sum(wanted)))
+    votes = [most if share == words else share / block for share, words, most in zip(shares, most_words, most_seats)]
+    winners = sainte_lague(list(map(float, votes)), most_seats, round(sum(votes)))
 
     quotas = Counter((source, seat * settings.n_shards // len(winners)) for seat, source in enumerate(winners))
     stretches = [[] for _ in weights]
     for (source, shard), quota in quotas.items():
         start = stretches[source][-1]["stop"] if stretches[source] else 0
         stretches[source].append({"shard": shard, "start": start, "stop": min(start + quota * block, most_words[source])})
-    return list(zip(weights, source_sizes, map(float, shares), stretches))
+    return list(zip(weights, map(float, shares), stretches))
 
 
 def _mixed(documents: DataFrame, weights: Weights, settings: Settings) -> DataFrame:
@@ -126,15 +126,14 @@ def _mixed(documents: DataFrame, weights: Weights, settings: Settings) -> DataFr
         F.size(frames.words()).cast("long").alias("size"),
     )
 
-    in_source = Window.partitionBy("bucket.source")
-    buckets = rows.groupBy("bucket").agg(F.sum("size").alias("n_words"))
-    buckets = materialize(buckets, "buckets")
+    buckets = materialize(rows.groupBy("bucket").agg(F.sum("size").alias("n_words")), "buckets")
     named = F.broadcast(tables.literal(spark, [(source,) for source in weights], "name string"))
     weighted = buckets.join(named, F.col("bucket.source").eqNullSafe(F.col("name")))
     sizes = dict(weighted.groupBy("name").agg(F.sum("n_words")).collect())
     corpus_size = buckets.agg(F.sum("n_words")).first()[0] or 0
-    plan = tables.literal(spark, _plan(sizes, corpus_size, weights, settings), _PLAN_SCHEMA).drop("source_size")
+    plan = tables.literal(spark, _plan(sizes, corpus_size, weights, settings), _PLAN_SCHEMA)
 
+    in_source = Window.partitionBy("bucket.source")
     starts = buckets.select(
         "bucket",
         (F.sum("n_words").over(in_source.orderBy("bucket.number")) - F.col("n_words")).alias("bucket_start"),
