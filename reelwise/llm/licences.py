@@ -43,7 +43,7 @@ def scan(documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES,
     ``matches`` lists (licence, dice, first_line, last_line) of the passages with a Dice coefficient of ``percent`` or
     more, best first; of passages that overlap, only the best. The best is the one that shares the most bigrams with
     its template less those in which they differ, so a whole licence goes before a notice within it. Ties go to the
-    lesser licence name, then to the earlier passage. ``licence`` and ``dice`` are the best match's, or null.
+    lesser licence name, then to the earlier and longer passage. ``licence`` and ``dice`` are the best one's, or null.
 
     Case, punctuation, comment marks, line breaks and the spelling "licence" make no difference. Whole texts are
     searched, however long, and a null or empty one has no match. Rows that repeat, share a doc_id or have none each
@@ -117,13 +117,13 @@ def _matches(lines: list[list[list[str]]], templates: list[_Template], percent:
     within = [{f"{first} {second}" for first, second in pairwise(words)} for words in sentences]
     between = [f"{before[-1]} {after[0]}" for before, after in pairwise(sentences)]
     passages = sorted(
-        (sizes - 3 * shared, template.licence, first, last, 2 * shared / sizes)
+        (sizes - 3 * shared, template.licence, first, -last, last, 2 * shared / sizes)
         for template in templates
         for first, last, shared, sizes in _passages(within, between, template)
         if 200 * shared >= percent * sizes
     )
     matches, taken = [], set()
-    for _, licence, first, last, dice in passages:
+    for _, licence, first, _, last, dice in passages:
         if taken.isdisjoint(range(first, last + 1)):
             taken.update(range(first, last + 1))
             matches.append(
