@@ -4,6 +4,10 @@
 LIST_LENGTH = 25
 MIN_RATINGS = 25
 
+# From how many stars on a user likes a movie, and how many common fans make two movies neighbours.
+LIKED_FROM = 4.0
+MIN_COMMON_FANS = 5
+
 # The default new user, and their profile as (movie_id, stars).
 NEW_USER_ID = 0
 NEW_USER_PROFILE = (

@@ -20,8 +20,9 @@ from reelwise.operators.ranking import top_k, top_k_per_group
 from reelwise.operators.search import VectorIndex
 from reelwise.sources.workspace import materialize
 
-# The share of true hits that approximate searches aim for.
-RECALL = 0.96
+# How many cells an approximate search probes, as a multiple of the root of their number. Both its cost and its share
+# of the true hits rise with this. At 5 that share is 96% to 99% for vectors of rank 20.
+EFFORT = 5.0
 
 
 def unrated_movies(movies: DataFrame, profiles: DataFrame, user_id: int = defaults.NEW_USER_ID) -> DataFrame:
@@ -71,8 +72,12 @@ def eligible_movies(
     movie_factors: DataFrame, movies: DataFrame, ratings: DataFrame, min_ratings: int = defaults.MIN_RATINGS
 ) -> DataFrame:
     """The movies that may be recommended: (movie_id, n_ratings, features)."""
-    supported = statistics.rating_counts(ratings).where(is_supported(min_ratings))
-    return _listed(supported, movies).join(movie_factors.select("movie_id", "features"), "movie_id")
+    return supported_movies(movies, ratings, min_ratings).join(movie_factors.select("movie_id", "features"), "movie_id")
+
+
+def supported_movies(movies: DataFrame, ratings: DataFrame, min_ratings: int = defaults.MIN_RATINGS) -> DataFrame:
+    """The listed movies that have enough ratings, each once: (movie_id, n_ratings)."""
+    return _listed(statistics.rating_counts(ratings).where(is_supported(min_ratings)), movies)
 
 
 def users_in(user_factors: DataFrame, rows: DataFrame) -> DataFrame:
@@ -80,9 +85,9 @@ def users_in(user_factors: DataFrame, rows: DataFrame) -> DataFrame:
     return user_factors.join(rows.select("user_id").distinct(), "user_id", "left_semi")
 
 
-def index_movies(eligible: DataFrame, rank: int) -> VectorIndex:
-    """Arrange eligible movies for any number of calls to ``lists``."""
-    return VectorIndex.build(eligible.withColumnRenamed("movie_id", "item_id"), rank)
+def index_movies(eligible: DataFrame, rank: int, effort: float | None = None) -> VectorIndex:
+    """Arrange eligible movies for any number of calls to ``lists``, which an ``effort`` makes approximate."""
+    return VectorIndex.build(eligible.withColumnRenamed("movie_id", "item_id"), rank, effort)
 
 
 def lists(
@@ -90,18 +95,15 @@ def lists(
     index: VectorIndex,
     seen: DataFrame,
     k: int = defaults.LIST_LENGTH,
-    recall: float = 1.0,
     tie_decimals: int | None = None,
 ) -> DataFrame:
     """Every user's best unseen movies of the index: (user_id, place, movie_id, prediction).
 
-    The lists are exact unless ``recall`` is below 1. Then fewer movies are scored, and about that share of the rows,
-    or more, belongs to the exact lists. Predictions are true dot products either way.
+    An approximate index misses a few of the best movies. Its lists are as long, and predictions are true dot products.
     """
     queries = user_factors.select(F.col("user_id").alias("query_id"), "features")
     seen = seen.select(F.col("user_id").alias("query_id"), F.col("movie_id").alias("item_id"))
-    slack = index.slack_for(recall, queries, seen, k)
-    return index.search(queries, seen, Goal(k, slack, tie_decimals)).toDF("user_id", "place", "movie_id", "prediction")
+    return index.search(queries, seen, Goal(k, tie_decimals)).toDF("user_id", "place", "movie_id", "prediction")
 
 
 def for_all_users(
@@ -111,11 +113,11 @@ def for_all_users(
     seen: DataFrame,
     k: int = defaults.LIST_LENGTH,
     min_ratings: int = defaults.MIN_RATINGS,
-    recall: float = 1.0,
+    effort: float | None = None,
 ) -> DataFrame:
-    """The ``lists`` of every user of the model."""
-    index = index_movies(eligible_movies(model.movies, movies, ratings, min_ratings), model.rank)
-    return lists(model.users, index, seen, k, recall)
+    """The ``lists`` of every user of the model: exact ones, or approximate ones at the given ``effort``."""
+    index = index_movies(eligible_movies(model.movies, movies, ratings, min_ratings), model.rank, effort)
+    return lists(model.users, index, seen, k)
 
 
 def for_profiles(
@@ -187,20 +189,19 @@ def exposure(
     return eligible.select("movie_id", "n_ratings").join(shown, "movie_id", "left").fillna({"n_lists": 0})
 
 
-def similar_movies(eligible: DataFrame, rank: int, k: int = defaults.LIST_LENGTH, recall: float = RECALL) -> DataFrame:
+def similar_movies(eligible: DataFrame, rank: int, k: int = defaults.LIST_LENGTH, effort: float = EFFORT) -> DataFrame:
     """Every movie's nearest others by cosine: (movie_id, place, similar_movie_id, similarity).
 
-    Movies with a zero vector have no direction and are left out. ``recall`` is as in ``lists``.
+    Movies with a zero vector have no direction and are left out. The search is approximate, see ``EFFORT``.
     """
     measured = eligible.withColumn("length", vectors.norm("features", rank)).where(F.col("length") > 0)
     directions = measured.select("movie_id", vectors.divided("features", "length", rank)).toDF("query_id", "features")
     queries = materialize(directions, "directions")
     # Of movies with one direction, only the k + 1 smallest ids can be anyone's neighbour.
     items = top_k_per_group(queries.withColumnRenamed("query_id", "item_id"), "features", [F.asc("item_id")], k + 1)
-    index = VectorIndex.build(items, rank, clustered=True)
+    index = VectorIndex.build(items, rank, effort)
     itself = queries.select("query_id", F.col("query_id").alias("item_id"))
-    slack = index.slack_for(recall, queries, itself, k)
-    return index.search(queries, itself, Goal(k, slack)).toDF("movie_id", "place", "similar_movie_id", "similarity")
+    return index.search(queries, itself, Goal(k)).toDF("movie_id", "place", "similar_movie_id", "similarity")
 
 
 def _listed(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
