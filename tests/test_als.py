@@ -110,3 +110,29 @@ def test_impossible_settings_are_refused(settings):
 def test_starting_vectors_have_about_unit_length(spark):
     starts = spark.range(500).select(seeded("id", 20, seed=5))
     assert np.mean([np.linalg.norm(vector) for (vector,) in rows(starts)]) == pytest.approx(1, abs=0.05)
+
+
+def test_a_half_step_shuffles_only_vectors_even_with_a_split_movie(spark, awkward_dir, tiny_blocks):
+    solver, plans = blocks.Solver(4, 0.1), []
+
+    class Watching(workspace.Scratch):
+        def materialize(self, table, name):
+            plans.append(table._jdf.queryExecution().executedPlan().toString())
+            return super().materialize(table, name)
+
+    with blocks.RatingBlocks(split.complete(tables.read(spark, awkward_dir, "ratings"))) as prepared:
+        side = prepared.movie_side()
+        side.solve(blocks.send(side.wanted.withColumn("features", seeded("id", 4, 0)), solver), solver, Watching(spark))
+    above_the_blocks, cached, _ = plans[0].partition("InMemoryTableScan")
+    assert side.most_pieces > 1 and cached and "Exchange" not in above_the_blocks
+
+
+def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, awkward_dir):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    with blocks.RatingBlocks(split.complete(tables.read(spark, awkward_dir, "ratings")), 3) as prepared:
+        sides = prepared.both_sides()
+        before = sorted(rows(als.fit(*sides, QUICK).as_table()))
+        for cached in spark.sparkContext._jsc.sc().getRDDStorageInfo():
+            environment.blockManager().master().removeRdd(cached.id(), True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert sorted(rows(als.fit(*sides, QUICK).as_table())) == before
