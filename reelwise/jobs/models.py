@@ -6,11 +6,19 @@ from pyspark.sql import functions as F
 from reelwise.operators.model import FactorModel, rank_of
 from reelwise.sources import store, tables
 
+# The note by which a version without vectors of its own points at a model.
+LOCATION = "model"
 
-def read(spark: SparkSession, folder: str) -> FactorModel:
-    """The model in a data folder, or the current one in the output folder of a training job."""
+
+def locate(spark: SparkSession, folder: str) -> str:
+    """The folder that holds the two tables of the model that ``read`` returns."""
     version = store.latest(spark, folder)
-    folder = version.path if version else folder
+    return version.notes.get(LOCATION, version.path) if version else folder
+
+
+def read(spark: SparkSession, folder: str) -> FactorModel:
+    """The model in a data folder, the current one of a training job, or the live one of the release job."""
+    folder = locate(spark, folder)
     users, movies = (tables.read(spark, folder, name) for name in ("user_factors", "movie_factors"))
     return FactorModel(users, movies, rank_of(movies))
 

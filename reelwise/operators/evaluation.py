@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from reelwise import defaults
 from reelwise.functions.ratings import half_star, squared_error
 from reelwise.operators import recommend, statistics
-from reelwise.operators.joins import lookup_join, lookup_joins
+from reelwise.operators.joins import join_with_repeats, lookup_join, lookup_joins
 from reelwise.operators.model import FactorModel
 from reelwise.operators.split import PAIR
 from reelwise.sources import tables
 from reelwise.sources.workspace import materialize
 
 PERCENTS = (25, 50, 75, 90, 99)
-LIKED_FROM = 4.0
 COLD_START_STATUSES = ("scorable", "cold_user", "cold_movie", "cold_both")
 
 # A quantile's rank is off by at most one in this many rows.
@@ -75,7 +74,7 @@ def prediction_table(model: FactorModel, pairs: DataFrame) -> DataFrame:
 
 def match_predictions(test: DataFrame, predictions: DataFrame) -> DataFrame:
     """Pair actual ratings with any table of predictions. A pair that stands k times in both gives k * k rows."""
-    return lookup_join(test.select(*PAIR, "rating"), predictions.select(*PAIR, "predicted_rating"), PAIR, costly=True)
+    return join_with_repeats(test.select(*PAIR, "rating"), predictions.select(*PAIR, "predicted_rating"), PAIR)
 
 
 def errors_by_genre(model: FactorModel, test: DataFrame, movies: DataFrame) -> DataFrame:
@@ -118,7 +117,7 @@ def error_quantiles(model: FactorModel, test: DataFrame, percents: Sequence[int]
 def with_movie_mean(rows: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:
     """Add the baseline's prediction, ``movie_mean``, given the training set's ``star_totals``."""
     means = totals.select("movie_id", (F.col("stars") / F.col("n_ratings")).alias("movie_mean"))
-    return lookup_join(rows, means, "movie_id", how, costly=True)
+    return lookup_join(rows, means, "movie_id", how)
 
 
 def half_star_mse(prediction: Column) -> Column:
@@ -138,12 +137,26 @@ def against_baselines(model: FactorModel, train: DataFrame, test: DataFrame) ->
     return per_predictor.select("predictor", "n", "mse", F.sqrt("mse").alias("rmse"))
 
 
+def head_to_head(stored: FactorModel, candidate: FactorModel, test: DataFrame) -> DataFrame:
+    """How many held-out rows each model can score, and both models' errors on the rows that both can."""
+    rows = candidate.predict(stored.predict(test, keep_cold=True).withColumnRenamed("prediction", "stored"), keep_cold=True)
+    by_both = F.col("stored").isNotNull() & F.col("prediction").isNotNull()
+    return rows.agg(
+        F.count("*").alias("n_holdout"),
+        F.count("stored").alias("n_stored"),
+        F.count("prediction").alias("n_candidate"),
+        F.count_if(by_both).alias("n_compared"),
+        F.sqrt(half_star_mse(F.when(by_both, F.col("stored")))).alias("stored_rmse"),
+        F.sqrt(half_star_mse(F.when(by_both, F.col("prediction")))).alias("candidate_rmse"),
+    )
+
+
 def cold_start(train: DataFrame, test: DataFrame) -> DataFrame:
     """The test set's rows, users and movies by whether their user and their movie occur in the training set."""
     ids = train.groupingSets([["user_id"], ["movie_id"]], *PAIR).agg(F.lit(True).alias("trained"))
     ids = materialize(ids, "trained-ids")
     trained = {key: ids.select(key, F.col("trained").alias(f"{key}_trained")).dropna() for key in PAIR}
-    flagged = lookup_joins(test.select(*PAIR), trained, "left", costly=True)
+    flagged = lookup_joins(test.select(*PAIR), trained, "left")
     cold_user, cold_movie = (F.col(f"{key}_trained").isNull().cast("int") for key in PAIR)
     counts = flagged.groupBy((cold_user + 2 * cold_movie).alias("code")).agg(
         F.count("*").alias("n_rows"),
@@ -160,7 +173,7 @@ def ranking_quality(
     train: DataFrame,
     test: DataFrame,
     k: int = defaults.LIST_LENGTH,
-    liked_from: float = LIKED_FROM,
+    liked_from: float = defaults.LIKED_FROM,
 ) -> DataFrame:
     """For every user with a vector who liked a held-out movie, how many such movies their list finds.
 

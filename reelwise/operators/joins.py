@@ -11,6 +11,9 @@ from reelwise.sources.workspace import cleaning_up, materialize
 # The share of rows looked at to find hot keys. It steers how rows are spread, never which rows are joined.
 _PROBE_FRACTION = 0.01
 
+# The most copies of one row that a task makes in one go.
+_CHUNK_ROWS = 100_000
+
 Keys = tuple[str, ...]
 
 
@@ -63,6 +66,22 @@ def lookup_joins(
     return joined
 
 
+def join_with_repeats(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The inner join of two tables that may both hold very many copies of a row.
+
+    Each side is reduced to its distinct rows with their counts, and those are joined. The copies of each match are
+    then made in chunks, which are dealt over all tasks.
+    """
+    n_left, n_right = (table.groupBy(*table.columns).agg(F.count("*").alias("_n")) for table in (left, right))
+    n_rows = n_left["_n"] * n_right["_n"]
+    matches = n_left.join(n_right, list(on)).withColumn("_rows", n_rows).drop("_n")
+    chunks = matches.withColumn("_start", F.explode(F.sequence(F.lit(0), F.col("_rows") - 1, F.lit(_CHUNK_ROWS))))
+    copies = F.array_repeat(F.lit(True), F.least(F.col("_rows") - F.col("_start"), F.lit(_CHUNK_ROWS)).cast("int"))
+    # Spark would merge these tiny partitions again, unless it is given their number.
+    dealt = chunks.repartition(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), *chunks.columns)
+    return dealt.withColumn("_copy", F.explode(copies)).drop("_rows", "_start", "_copy")
+
+
 @cleaning_up()
 def _hot_key_spreads(facts: DataFrame, joins: list[Keys]) -> dict[Keys, DataFrame]:
     """For each join that has hot keys, a table of these and of the number of pieces to cut each into.

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from reelwise.jobs import models
 from reelwise.operators import evaluation, recommend, split, statistics, titles
 from reelwise.operators.joins import lookup_join
-from reelwise.sources import tables
-from tests.support import bag, final_plan
+from reelwise.sources import tables, workspace
+from tests.support import bag, final_plan, rows
 
 
 @pytest.fixture(autouse=True)
@@ -87,8 +87,23 @@ def test_evaluation_is_one_pass_in_generated_code(spark, awkward_dir):
     assert not re.search("Python|Arrow|lambdafunction|hashpartitioning", plan)
 
 
-def test_recommending_never_pairs_all_with_all(spark, awkward_dir, no_broadcast):
+def test_recommending_has_no_cross_join(spark, awkward_dir, no_broadcast):
     model = models.read(spark, awkward_dir)
     inputs = model, *tables.read_all(spark, awkward_dir, "movies", "ratings", "new_user_ratings")
     for operator in (recommend.for_user, recommend.for_all_users, recommend.with_fallback):
         assert not re.search("CartesianProduct|NestedLoop", final_plan(operator(*inputs)))
+
+
+def test_predicting_copies_only_a_sample_of_the_keys(spark, data_root, no_broadcast, monkeypatch):
+    data_dir, written, write = f"{data_root}/sf0.01", [], workspace._write_and_read
+    monkeypatch.setattr(workspace, "_write_and_read", lambda table, *rest: written.append(table) or write(table, *rest))
+    ratings = tables.read(spark, data_dir, "ratings")
+    assert "_salt" in final_plan(models.read(spark, data_dir).predict(ratings))
+    assert sum(table.count() for table in written) < ratings.count() / 50
+
+
+def test_the_matches_of_a_much_repeated_pair_are_spread_over_the_tasks(spark):
+    repeated = spark.range(0, 2000, 1, 1).selectExpr("1L AS user_id", "2L AS movie_id", "3D AS rating")
+    matches = evaluation.match_predictions(repeated, repeated.withColumnRenamed("rating", "predicted_rating"))
+    loads = [n for _, n in rows(matches.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 2000**2 and max(loads) < sum(loads) / 3
