@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise import defaults
+from reelwise.functions.movies import has_genre
 from reelwise.functions.ratings import is_supported
 from reelwise.operators import merge, parsing, statistics
 from reelwise.operators.parsing import RATING_LINES
 from reelwise.sources import schemas, tables
-from reelwise.sources.workspace import cleaning_up, materialize
 from reelwise.streaming import sinks
 from reelwise.streaming.sinks import LiveTable, UpsertTable
 
@@ -79,16 +79,27 @@ def top_rated_in_genre(
 ) -> LiveTable:
     """Publish the genre's best titles after every batch: (place, title, n_ratings, avg_rating).
 
-    The state holds every movie's totals, so a title that has left the list comes back with all its ratings.
+    The totals of all the genre's movies are kept, so a title that has left the list comes back with all its ratings.
+    A batch adds a row for each of those movies that it names, and none for any other.
     """
-    table = top_rated_table(ratings.sparkSession, folder)
+    spark = ratings.sparkSession
+    totals, table = genre_totals_table(spark, folder), top_rated_table(spark, folder)
+    in_genre = movies.where(has_genre(genre)).select("movie_id").distinct()
 
-    @cleaning_up()
-    def publish(totals: DataFrame, number: int) -> None:
-        table.replace(statistics.top_titles_in_genre(movies, materialize(totals, "star-totals"), genre, k), number)
+    def publish(batch: DataFrame, number: int) -> None:
+        totals.upsert(statistics.star_totals(batch).join(in_genre, "movie_id", "left_semi"), number)
+        table.replace(statistics.top_titles_in_genre(movies, totals.read(), genre, k), number)
 
-    writer = statistics.star_totals(ratings).writeStream.outputMode("complete").foreachBatch(publish)
-    return LiveTable(sinks.start(writer, folder, interval), table.read)
+    return LiveTable(sinks.start(ratings.writeStream.foreachBatch(publish), folder, interval), table.read)
+
+
+def genre_totals_table(spark: SparkSession, folder: str) -> UpsertTable:
+    """The ``star_totals`` that ``top_rated_in_genre`` keeps."""
+
+    def added(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in ("n_ratings", "stars")))
+
+    return UpsertTable(spark, f"{folder}/totals", "movie_id bigint, n_ratings bigint, stars double", added)
 
 
 def top_rated_table(spark: SparkSession, folder: str) -> UpsertTable:

@@ -57,8 +57,8 @@ def new_user_lists(
 ) -> LiveTable:
     """Keep the ``current_lists`` of users whose profile ratings arrive, without retraining.
 
-    Each batch is added to a stored table of profiles. Only the users that it names are folded in again, from their
-    whole profiles, and get a new list of ``eligible`` movies in place of their old one.
+    Each batch is added to a stored table of profiles, which it reads once. Only the users that it names are folded in
+    again, from their whole profiles, and get a new list of ``eligible`` movies in place of their old one.
     """
     spark = profiles.sparkSession
     rank = rank_of(movie_factors)
@@ -70,7 +70,7 @@ def new_user_lists(
     def refresh(batch: DataFrame, number: int) -> None:
         history.upsert(batch, number)
         changed = materialize(batch.select("user_id").distinct(), "changed-users")
-        rows = lookup_join(history.read(), changed, "user_id", "left_semi")
+        rows = materialize(lookup_join(history.read(), changed, "user_id", "left_semi"), "changed-profiles")
         user_factors = als.fold_in(rows, movie_factors, rank, penalty)
         best = recommend.lists(user_factors, index, rows, k, tie_decimals=TIE_DECIMALS)
         entry = F.struct("place", "movie_id", "prediction")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import parsing
 from reelwise.plans import streams
-from reelwise.sources import store, tables
+from reelwise.sources import store, tables, workspace
 from reelwise.streaming import ratings, sinks
 from tests import awkward, brute_force
 from tests.brute_force import read, vectors
@@ -60,6 +60,29 @@ def test_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, out,
     assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), awkward_dir)
 
 
+def test_the_chart_keeps_totals_only_for_the_genres_movies(spark, awkward_dir, out):
+    streams.stream_top_rated_in_genre(spark, awkward_dir, out)
+    in_genre = {movie_id for movie_id, _, genres in read(awkward_dir, "movies") if "Mystery" in (genres or "")}
+    rated = {movie_id for _, movie_id, stars, _ in read(awkward_dir, "ratings") if None not in (movie_id, stars)}
+    assert {row.movie_id for row in ratings.genre_totals_table(spark, out).read().collect()} == in_genre & rated < rated
+
+
+def test_a_batch_of_profiles_reads_the_history_once(spark, awkward_dir, out, monkeypatch):
+    readers = []
+
+    def watched(write):
+        def watching(table, *rest, **notes):
+            readers.extend({name.partition("/table/")[0] for name in table.inputFiles() if "/profiles/" in name})
+            return write(table, *rest, **notes)
+
+        return watching
+
+    monkeypatch.setattr(workspace, "_write_and_read", watched(workspace._write_and_read))
+    monkeypatch.setattr(store, "publish", watched(store.publish))
+    streams.stream_new_user_recommendations(spark, awkward_dir, out)
+    assert len(readers) == 1
+
+
 def test_every_line_is_ingested_or_set_aside_once(spark, awkward_dir, tmp_path, out):
     result = run_with_a_replayed_batch(
         spark, streams.stream_ingest_ratings, Feed(awkward_dir, "rating_lines", tmp_path), out
