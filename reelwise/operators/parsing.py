@@ -1,8 +1,8 @@
 """Turning the raw lines of rating and movie files into typed rows.
 
-The input is a table of (file_path, line_no, line_text). Line 1 of a file is its header, whatever it holds. All
-parsing is done by column expressions and line by line, so a file of any size is spread over the cluster and a
-broken quote spoils only its own line.
+The input is a table of (file_path, line_no, line_text). Line 1 of a file is its header, whatever it holds; the
+other lines need no number. All parsing is done by column expressions and line by line, so a file of any size is
+spread over the cluster and a broken quote spoils only its own line.
 """
 
 from dataclasses import dataclass
@@ -36,7 +36,7 @@ class LineFormat:
 
     def is_valid(self) -> Column:
         """Whether the line is loaded."""
-        return (F.col("line_no") != 1) & F.col("line_text").rlike(self.valid_pattern)
+        return ~F.col("line_no").eqNullSafe(1) & F.col("line_text").rlike(self.valid_pattern)
 
     def pieces(self) -> Column:
         """The line cut into its fields."""

@@ -3,27 +3,37 @@
 All tables are external: they point at files, and declaring or dropping one never touches those.
 """
 
+import datetime
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from reelwise import defaults
 from reelwise.functions import fields
-from reelwise.sources import files, store, workspace
-
-# Comma-delimited text with one header line. Spark insists on a quote character, so it gets one that no line holds.
-_DELIMITED = {
-    "header": "true",
-    "sep": ",",
-    "quote": "\r",
-    "mode": "PERMISSIVE",
-    "maxColumns": "1000000",
-    "recursiveFileLookup": "true",
-}
+from reelwise.sources import files, lines, store, workspace
 
 _TEXT_SUFFIX = "_text"
 
+# The lines of a text table after each file's first. A scan cannot tell that line, but a table is a bag, so any line
+# of the file that equals it will do: those lines are counted, and one fewer is given out. The first lines are
+# broadcast as two hashes per file, which is less than Spark's own listing of the files. No other line is shuffled.
+_LATER_LINES_SQL = f"""
+WITH lines AS (
+    SELECT _metadata.file_path AS path, _metadata.file_block_start AS split, value,
+           xxhash64(_metadata.file_path) AS file, xxhash64(value) AS content
+    FROM {{table}}),
+first_lines AS (
+    SELECT xxhash64(path) AS file, CASE WHEN path NOT RLIKE r'{lines.LATER_PIECE}' THEN first(content) END AS content
+    FROM lines WHERE split = 0 GROUP BY path)
+SELECT /*+ BROADCAST(first_lines) */ value FROM lines ANTI JOIN first_lines USING (file, content)
+UNION ALL
+SELECT value
+FROM (SELECT /*+ BROADCAST(first_lines) */ value, count(*) AS n
+      FROM lines SEMI JOIN first_lines USING (file, content) GROUP BY file, value)
+LATERAL VIEW explode(array_repeat(true, int(n) - 1)) copies"""
+
 
 def _checked(name: str) -> str:
     """A name that is safe to put into a statement."""
@@ -32,22 +42,29 @@ def _checked(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _location(spark: SparkSession, folder: str) -> str:
+    """The clause that names a folder in a statement."""
+    literal = files.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{literal}'"
+
+
 def declare_database(spark: SparkSession, database: str = defaults.DATABASE) -> None:
     """Create the database unless it exists. Its own folder stays empty, as its tables are external."""
     if not spark.catalog.databaseExists(_checked(database)):
-        location = files.qualified(spark, workspace.new_folder(spark, "database"))
-        literal = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(database)} LOCATION '{literal}'")
+        location = _location(spark, workspace.new_folder(spark, "database"))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(database)} {location}")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Take a declaration out of the catalog, if it is there. The files stay."""
-    for declared in (_checked(name), _checked(name + _TEXT_SUFFIX)):
-        if spark.catalog.tableExists(declared):
-            kind = spark.catalog.getTable(declared).tableType
-            if kind not in ("EXTERNAL", "VIEW"):
-                raise ValueError(f"{declared} is a {kind.lower()} table, whose data would be dropped with it")
-            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {declared}")
+    """Take a declaration out of the catalog, if it is there, and with a delimited table its text. The files stay."""
+    if not spark.catalog.tableExists(_checked(name)):
+        return
+    kind = spark.catalog.getTable(_checked(name)).tableType
+    if kind not in ("EXTERNAL", "VIEW"):
+        raise ValueError(f"{name} is a {kind.lower()} table, whose data would be dropped with it")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {_checked(name)}")
+    if kind == "VIEW":
+        drop_table(spark, name + _TEXT_SUFFIX)
 
 
 def declare_stored_table(version: store.Version, stored_name: str, database: str, table: str) -> DataFrame:
@@ -74,31 +91,69 @@ def declare_table(
     return spark.catalog.createTable(_checked(name), files.qualified(spark, folder), file_format, schema, **options)
 
 
+def declare_daily_table(
+    spark: SparkSession,
+    days: Mapping[datetime.date, str],
+    schema: StructType,
+    day_column: str,
+    database: str,
+    table: str,
+    label: str,
+) -> DataFrame:
+    """Declare a table with one partition per day, each a folder of Parquet files, in place of any earlier one.
+
+    A column that a day's files lack reads as null. ``labels`` finds the table by its ``label``, a single word.
+    """
+    name = f"{database}.{table}"
+    declare_database(spark, database)
+    drop_table(spark, name)
+    columns = "".join(f"`{column.name.replace('`', '``')}` {column.dataType.simpleString()}, " for column in schema)
+    day, home = _checked(day_column), workspace.new_folder(spark, "table")
+    files.make_folder(spark, home)
+    spark.sql(
+        f"CREATE TABLE {_checked(name)} ({columns}{day} date) USING parquet PARTITIONED BY ({day}) "
+        f"{_location(spark, home)} COMMENT '{_checked(label).strip('`')}'"
+    )
+    if days:
+        parts = (f"PARTITION ({day} = '{date.isoformat()}') {_location(spark, folder)}" for date, folder in days.items())
+        spark.sql(f"ALTER TABLE {_checked(name)} ADD {' '.join(parts)}")
+    return spark.table(_checked(name))
+
+
+def labels(spark: SparkSession, database: str) -> dict[str, str | None]:
+    """The database's tables and views, each with its label if it has one."""
+    declare_database(spark, database)
+    return {table.name: table.description for table in spark.catalog.listTables(database) if not table.isTemporary}
+
+
 def declare_delimited_table(
     spark: SparkSession, folder: str, schema: StructType, database: str, table: str
 ) -> DataFrame:
     """Declare a typed table over comma-delimited files as they lie. No line is rejected.
 
-    Each file's first line and blank lines are skipped. Fields are taken by position, and one that is missing,
-    empty or not of its column's type reads as null. Spark's CSV types would take ``NaN`` or ``1e3`` for numbers,
-    so the files are declared as ``<table>_text``, and the table is a view that gives these fields their types.
+    Each file's first line is skipped, whatever it holds, and so are lines of nothing but spaces. Fields are taken by
+    position, and one that is missing, empty or not of its column's type reads as null. Spark's CSV reader would take
+    ``NaN`` or ``1e3`` for numbers, and skip a row after a blank header. So the lines are declared as
+    ``<table>_text``, and the table is a view that splits them.
     """
     name = f"{database}.{table}"
     declare_database(spark, database)
     drop_table(spark, name)
-    as_text = StructType([StructField(column, StringType()) for column in schema.names])
-    declare_table(spark, folder, as_text, database, table + _TEXT_SUFFIX, "csv", **_DELIMITED)
-    columns = ", ".join(_typed_sql(column) for column in schema)
-    spark.sql(f"CREATE VIEW {_checked(name)} AS SELECT {columns} FROM {_checked(name + _TEXT_SUFFIX)}")
+    as_text = StructType().add("value", "string")
+    declare_table(spark, folder, as_text, database, table + _TEXT_SUFFIX, "text", recursiveFileLookup="true")
+    later_lines = _LATER_LINES_SQL.format(table=_checked(name + _TEXT_SUFFIX))
+    split = f"SELECT split(value, ',', {len(schema) + 1}) AS pieces FROM ({later_lines}) WHERE trim(value) <> ''"
+    columns = ", ".join(_typed_sql(f"get(pieces, {position})", column) for position, column in enumerate(schema))
+    spark.sql(f"CREATE VIEW {_checked(name)} AS SELECT {columns} FROM ({split})")
     return spark.table(_checked(name))
 
 
-def _typed_sql(column: StructField) -> str:
+def _typed_sql(text: str, column: StructField) -> str:
     name, data_type = _checked(column.name), column.dataType.simpleString()
     if data_type == "string":
-        return name
+        return f"nullif({text}, '') AS {name}"
     pattern = fields.anchored(fields.VALUE_PATTERNS[data_type])
-    return f"CASE WHEN {name} RLIKE r'{pattern}' THEN try_cast({name} AS {data_type}) END AS {name}"
+    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {data_type}) END AS {name}"
 
 
 def expose(movies: DataFrame, ratings: DataFrame) -> None:

@@ -2,33 +2,40 @@
 
 import math
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.sources import files, schemas, tables
 from reelwise.sources.workspace import materialize
 
-# A file with more lines than this is written in pieces, so that no single task has to write it.
+# A file is written in pieces of this many lines, so that no single task has to write a long one.
 PIECE_LINES = 5_000_000
 
+# Matches the path of a piece that continues a file, and so has no header.
+LATER_PIECE = r"/piece=0*[1-9][0-9]*/[^/]+$"
+
 # Spark cuts no split below the first size, but parsing the second is already worth a task.
 _LEAST_SPLIT_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 512 << 10
 
-# Spark's CSV reader passes over any line without a visible character.
-_VISIBLE = r"[^\x00-\x20]"
-_STAND_IN_HEADER = "(no header)"
 
+def read(spark: SparkSession, path: str, partitions: int | None = None, numbered: bool = True) -> DataFrame:
+    """The lines at a path: a table of lines if it ends in ``.parquet``, or else a text file or all below a folder.
 
-def read(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """The lines at a path: a table of lines if it ends in ``.parquet``, or else text files.
+    Numbering the lines of text files takes a copy of them. A caller that only needs to know the headers can do
+    without ``numbered``: the files are then read straight, and line_no is null after line 1.
 
     ``partitions`` spreads the lines over that many tasks. Without it they stay in the splits that Spark reads,
-    unless there are too few of those to keep the cores busy with parsing.
+    unless a table has too few of those to keep the cores busy with parsing.
     """
-    is_table = path.rstrip("/").endswith(".parquet")
-    lines = spark.read.schema(schemas.LINES).parquet(path) if is_table else read_text_files(spark, path)
+    if not is_table(path):
+        lines = _numbered_lines(spark, path) if numbered else _lines_with_marked_headers(spark, path)
+        return lines.repartition(partitions) if partitions else lines
+    lines = spark.read.schema(schemas.LINES).parquet(path)
     if partitions is None:
         size, cores = tables.estimated_bytes(lines), spark.sparkContext.defaultParallelism
         if 2 * _LEAST_TASK_BYTES < size < cores * _LEAST_SPLIT_BYTES / 2:
@@ -36,67 +43,75 @@ def read(spark: SparkSession, path: str, partitions: int | None = None) -> DataF
     return lines.repartition(partitions, "file_path", "line_no") if partitions else lines
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a text file, or of all files below a folder, to which file_path is then relative.
+def is_table(path: str) -> bool:
+    """Whether a path names a table of lines, and not text files."""
+    return path.rstrip("/").endswith(".parquet")
+
+
+def write_text_files(lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -> None:
+    """Write the lines, unchanged and in order, as the files that they came from, below a new folder.
 
-    Spark reads a large file in splits. Lines are counted per split and offset by the splits before it, so no
-    file is sorted or read by one task. The scan is written out first, as the numbers must come from one reading.
+    Each file gets a subfolder named after it, with its pieces of ``piece_lines`` lines. In the order of their paths,
+    these add up to the file. If the table lacks a file's line 1, that line is written empty, so that no other takes
+    the header's place.
     """
-    scan = spark.read.option("recursiveFileLookup", True).text(path)
-    scanned = scan.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+    headless = lines.groupBy("file_path").agg(F.min("line_no").alias("line_no")).where(F.col("line_no") > 1)
+    safe_path = F.regexp_replace(F.right("file_path", F.lit(100)), r"[^A-Za-z0-9.-]", "_")
+    name = F.concat_ws("-", safe_path, F.hex(F.xxhash64("file_path")))
+    piece = F.floor((F.col("line_no") - 1) / piece_lines)
+    (
+        lines.unionByName(headless.withColumns({"line_no": F.lit(1), "line_text": F.lit("")}))
+        .repartition("file_path", piece)
+        .select(name.alias("file"), F.format_string("%06d", piece).alias("piece"), "line_no", "line_text")
+        .sortWithinPartitions("file", "piece", "line_no")
+        .drop("line_no")
+        .write.partitionBy("file", "piece")
+        .text(folder)
     )
-    scanned = materialize(scanned, "lines")
 
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Every line_text with its file's ``uri`` and the offset of the ``split`` that Spark reads it in."""
+    scan = spark.read.option("recursiveFileLookup", True).text(path)
+    return scan.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("uri", "split", "line_text")
+
+
+def _file_path(spark: SparkSession, path: str) -> Column:
+    """The ``uri`` relative to the folder that was read, or the name of the file that was."""
     root = files.qualified(spark, path)
-    full_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     below_root = rf"\A(?:{re.escape(root)}|{re.escape(root.rpartition('/')[0])})/"
-    lines_before = F.sum("n").over(Window.partitionBy("uri").orderBy("split")) - F.col("n")
-    splits = (
-        scanned.groupBy("uri", "split")
-        .agg(F.count("*").alias("n"), F.min("serial").alias("first_serial"))
-        .select(
-            "uri",
-            "split",
-            F.regexp_replace(full_path, below_root, "").alias("file_path"),
-            (lines_before + 1 - F.col("first_serial")).alias("shift"),
-        )
-    )
-    numbered = scanned.join(materialize(splits, "splits"), ["uri", "split"])
-    return numbered.select("file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
+    return F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), below_root, "").alias("file_path")
 
 
-def write_text_files(lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -> None:
-    """Write the lines, unchanged and in order, as the files that they came from, below a new folder.
+def _lines_with_marked_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Line 1 is where a task begins to read a file's first split. Only a hash of the split leaves the JVM to see it."""
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            values = batch.to_numpy()
+            yield pa.array(np.r_[values[0] != previous, values[1:] != values[:-1]])
+            previous = values[-1]
 
-    Each file gets a subfolder named after it. A file of over ``piece_lines`` lines becomes several that each
-    begin with its first line, so a reader that skips one line per file sees the same rows either way.
+    # As it is not deterministic, Spark moves no filter in front of it.
+    opens_split = differs_from_previous.asNondeterministic()(F.xxhash64("uri", "split"))
+    line_no = F.when(F.col("opens_split") & (F.col("split") == 0), F.lit(1).cast("long")).alias("line_no")
+    return _scan(spark, path).withColumn("opens_split", opens_split).select(_file_path(spark, path), line_no, "line_text")
 
-    Two kinds of line are touched, as the CSV reader would otherwise lose a row: a blank or missing first line gets a
-    stand-in, and a line of nothing but tabs or other control characters gets an empty field appended.
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines are counted per split and offset by the splits before it, so no file is sorted or read by one task.
+
+    The scan is written out first, as the numbers must come from one reading.
     """
-    is_first, text = F.col("line_no") == 1, F.col("line_text")
-    pieces = lines.withColumn("piece", F.floor((F.col("line_no") - 1) / piece_lines))
-    first_lines = lines.where(is_first & text.rlike(_VISIBLE))
-    readable_text = F.when(text.rlike(_VISIBLE) | (F.trim(text) == ""), text).otherwise(F.concat(text, F.lit(",")))
-    later_lines = pieces.where(~is_first).withColumn("line_text", readable_text)
-    openings = (
-        pieces.select("file_path", "piece")
-        .distinct()
-        .join(first_lines.drop("line_no"), "file_path", "left")
-        .fillna({"line_text": _STAND_IN_HEADER})
-    )
-    safe_path = F.regexp_replace(F.right("file_path", F.lit(100)), r"[^A-Za-z0-9.-]", "_")
-    name = F.concat_ws("-", safe_path, F.hex(F.xxhash64("file_path")), "piece")
-    (
-        openings.unionByName(later_lines, allowMissingColumns=True)
-        .repartition("file_path", "piece")
-        .select(name.alias("file"), "line_no", "line_text")
-        .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("file")
-        .text(folder)
+    scanned = materialize(_scan(spark, path).withColumn("serial", F.monotonically_increasing_id()), "lines")
+    lines_before = F.sum("n").over(Window.partitionBy("uri").orderBy("split")) - F.col("n")
+    splits = (
+        scanned.groupBy("uri", "split")
+        .agg(F.count("*").alias("n"), F.min("serial").alias("first_serial"))
+        .select("uri", "split", _file_path(spark, path), (lines_before + 1 - F.col("first_serial")).alias("shift"))
     )
+    # This has a row per split, as has the list that Spark held in memory to plan the scan.
+    numbered = scanned.join(F.broadcast(materialize(splits, "splits")), ["uri", "split"])
+    return numbered.select("file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelwise-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder(context.applicationId)
+
+
+@cache
+def _single_machine_folder(application: str) -> str:
+    return tempfile.mkdtemp(prefix=f"reelwise-{application}-")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
