@@ -1,12 +1,13 @@
-"""Keeping a catalog of the landing area, and merging a landed folder into one table.
+"""Keeping a catalog of the landing area, declaring its folders as SQL tables, and merging one into a lasting table.
 
 The stored catalog has the tables ``tables``, ``columns`` and ``partitions``. They are derived from two more,
-``files`` and ``profiles``, which remember what each file held so that a daily crawl parses only new files.
+``files`` and ``profiles``, which remember what each file held so that a daily crawl parses only new and changed files.
 """
 
 import datetime
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,15 @@ from pyspark.sql.types import StructType
 
 from reelwise.operators import landing
 from reelwise.operators.joins import lookup_join
-from reelwise.sources import catalog, store
+from reelwise.operators.parsing import ORIGIN
+from reelwise.sources import catalog, files, store, tables
 from reelwise.sources.workspace import cleaning_up, materialize
 
 DATABASE = "landing"
 
+# The label of the SQL tables that the crawl owns, and may therefore replace or drop.
+CRAWLED = "crawled"
+
 _BATCH = "_batch"
 
 
@@ -29,30 +34,30 @@ def refresh(
     """Bring the catalog up to date with ``lines``, which is the whole landing area as it is now.
 
     Without ``day``, all unregistered files are crawled. With it, that day's files are, registered or not. A file
-    whose number of lines has changed is always crawled again, and one that is gone leaves the catalog, as do
-    partitions, columns and tables with no other file. The catalog is also declared in a SQL ``database``.
+    whose content has changed is always crawled again, and one that is gone leaves the catalog, as do partitions,
+    columns and tables with no other file. The catalog is also declared in a SQL ``database``.
     """
     spark = lines.sparkSession
     earlier = store.latest(spark, catalog_folder)
-    files = landing.list_files(lines)
+    listed = landing.list_files(lines)
     on_day = landing.landed_on() == F.lit(day)
     if earlier:
-        files = files.join(earlier.read("files").withColumnRenamed("n_lines", "known_lines"), "file_path", "left")
-        known = F.col("known_lines").isNotNull()
-        due = (F.col("known_lines") != F.col("n_lines")) | (on_day if day else ~known)
-        files = materialize(files.withColumn("due", due.eqNullSafe(True)).where(known | F.col("due")), "files")
-        kept = earlier.read("profiles").join(files.where(~F.col("due")), "file_path", "left_semi")
-        due_lines = lookup_join(lines, files.where("due").select("file_path"), "file_path", "left_semi")
+        listed = listed.join(earlier.read("files").withColumnRenamed("fingerprint", "known_as"), "file_path", "left")
+        known = F.col("known_as").isNotNull()
+        due = (F.col("known_as") != F.col("fingerprint")) | (on_day if day else ~known)
+        listed = materialize(listed.withColumn("due", due.eqNullSafe(True)).where(known | F.col("due")), "files")
+        kept = earlier.read("profiles").join(listed.where(~F.col("due")), "file_path", "left_semi")
+        due_lines = lookup_join(lines, listed.where("due").select("file_path"), "file_path", "left_semi")
         profiles = kept.unionByName(landing.profile_columns(due_lines))
     elif day:
-        files, profiles = files.where(on_day), landing.profile_columns(lines.where(on_day))
+        listed, profiles = listed.where(on_day), landing.profile_columns(lines.where(on_day))
     else:
         profiles = landing.profile_columns(lines)
 
     with store.new_version(spark, catalog_folder) as version:
-        files, profiles = version.write_all(files=files.select("file_path", "n_lines"), profiles=profiles)
-        columns, partitions = landing.table_columns(profiles), landing.partitions(files, profiles)
-        version.write_all(tables=landing.tables(files, columns), columns=columns, partitions=partitions)
+        listed, profiles = version.write_all(files=listed.select("file_path", "fingerprint"), profiles=profiles)
+        columns, partitions = landing.table_columns(profiles), landing.partitions(listed, profiles)
+        version.write_all(tables=landing.tables(listed, columns), columns=columns, partitions=partitions)
     for name in ("tables", "columns", "partitions"):
         catalog.declare_stored_table(version, name, database, name)
     return version
@@ -61,47 +66,127 @@ def refresh(
 def read_table(crawled: store.Version, lines: DataFrame, folder: str) -> DataFrame:
     """A folder's registered files as one table. Every partition has the table's merged, inferred schema."""
     columns = crawled.read("columns").where(F.col("folder") == folder).orderBy("ordinal")
-    types = dict(landing.take_columns(columns.select("column_name", "data_type")))
+    types = dict(columns.select("column_name", "data_type").collect())
     registered = crawled.read("files").where(landing.folder() == folder)
     layouts = landing.layouts(lines).join(registered, "file_path", "left_semi")
     return landing.align(lines.where(landing.folder() == folder), layouts, landing.with_new_columns({}, types))
 
 
+@cleaning_up()
+def declare_tables(crawled: store.Version, lines: DataFrame, output: str, database: str = DATABASE) -> store.Version:
+    """Declare every folder of a fresh crawl as a typed SQL table, partitioned by ``landed_on``.
+
+    Files without a day are left out. The rows are kept as Parquet below ``output``, and a day is converted again only
+    if one of its files, or the type of one of their columns, has changed. A table is named after its folder, with
+    underscores for what a name cannot hold or to avoid a table of someone else's. Crawled tables whose files are all
+    gone are dropped. The notes give each folder's ``table`` and its ``columns`` by header name.
+    """
+    spark = lines.sparkSession
+    earlier = store.latest(spark, output)
+    profiles = crawled.read("profiles").where(landing.landed_on().isNotNull())
+    types = {}
+    for column in landing.table_columns(profiles).orderBy("folder", "ordinal").collect():
+        types.setdefault(column.folder, {})[column.column_name] = column.data_type
+    days = (
+        profiles.join(crawled.read("files"), "file_path")
+        .groupBy(landing.folder().alias("folder"), landing.landed_on().cast("string").alias("day"))
+        .agg(F.bit_xor(F.xxhash64("fingerprint", "position")), F.sort_array(F.collect_set("column_name")))
+        .collect()
+    )
+
+    labels = catalog.labels(spark, database)
+    taken = {name for name, label in labels.items() if label != CRAWLED}
+    with store.new_version(spark, output) as version:
+        for folder, column_types in types.items():
+            table, columns = _table_name(folder, taken), landing.with_new_columns({}, column_types)
+            taken.add(table)
+            sources = {day: repr((digest, *map(columns.get, names))) for of, day, digest, names in days if of == folder}
+            stored = earlier.notes.get(folder, {}).get("days", {}) if earlier else {}
+            due = [day for day in sources if stored.get(day, {}).get("source") != sources[day]]
+            due_lines = lines.where((landing.folder() == folder) & landing.landed_on().cast("string").isin(due))
+            layouts = landing.layouts(due_lines).join(crawled.read("files"), "file_path", "left_semi")
+            version.write(f"t_{table}", landing.align(due_lines, layouts, columns).drop(*ORIGIN), ["landed_on"])
+            for day in due:
+                stored[day] = {"source": sources[day], "folder": f"{version.location(f't_{table}')}/landed_on={day}"}
+            version.notes[folder] = {"table": table, "columns": columns, "days": {day: stored[day] for day in sources}}
+
+    for entry in version.notes.values():
+        folders = {datetime.date.fromisoformat(day): part["folder"] for day, part in entry["days"].items()}
+        schema = version.schema(f"t_{entry['table']}")[:-1]
+        catalog.declare_daily_table(spark, folders, schema, "landed_on", database, entry["table"], CRAWLED)
+    for name in labels.keys() - taken:
+        catalog.drop_table(spark, f"{database}.{name}")
+    return version
+
+
+def _table_name(folder: str, taken: Container[str]) -> str:
+    name = re.sub(r"\W", "_", folder.lower(), flags=re.ASCII)
+    while name in taken:
+        name += "_"
+    return name
+
+
 @cleaning_up()
 def merge_folder(
     lines: DataFrame,
     table_folder: str,
     folder: str = "ratings",
     known_columns: Mapping[str, tuple[str, str]] = landing.RATING_COLUMNS,
+    max_columns: int | None = None,
 ) -> store.Version:
-    """Append a landing folder's files, other than those merged before, to a table partitioned by ``landed_on``.
+    """Merge a landing folder's new and changed files into a table partitioned by ``landed_on``.
 
-    A header name outside ``known_columns`` becomes a new text column, a type that no later value can contradict.
-    Older data is never rewritten: ``read_merged`` reads it under the table's latest schema.
+    A changed file's rows replace its earlier ones, and a file that has left the landing area keeps them. A header name
+    outside ``known_columns`` becomes a new text column, a type that no later value can contradict. Only the days with
+    a changed file are rewritten: ``read_merged`` reads the others under the table's latest schema. Given
+    ``max_columns``, more names than that are refused, as a sign that first lines are data and not headers.
     """
     spark = lines.sparkSession
     earlier = store.latest(spark, table_folder)
     lines = lines.where(F.col("file_path").startswith(f"{folder}/"))
-    layouts = landing.layouts(lines)
-    merged_files, columns, batches = layouts.select("file_path"), known_columns, []
+    due = landing.list_files(lines).join(landing.layouts(lines), "file_path", "left")
+    merged = earlier.read("files") if earlier else due.drop("header").limit(0)
+    due = materialize(due.join(merged, ["file_path", "fingerprint"], "left_anti"), "due-files")
+    replaced = merged.join(due, "file_path", "left_semi")
+    merged = merged.join(due, "file_path", "left_anti").unionByName(due.drop("header"))
+
+    names = {name for (name,) in merged.select(F.explode("names")).distinct().collect()}
+    if max_columns is not None and len(names) > max_columns:
+        raise ValueError(f"The files name {len(names)} different columns. Do they have headers?")
+    columns = earlier.notes["columns"] if earlier else known_columns
+    columns = {name: column for name, column in columns.items() if name in names or name in known_columns}
+    columns = landing.with_new_columns(columns, dict.fromkeys(sorted(names), "string"), [_BATCH])
+    rows, parts = landing.align(lines, due.drop("fingerprint"), columns), []
     if earlier:
-        layouts = materialize(layouts.join(earlier.read("files"), "file_path", "left_anti"), "layouts")
-        merged_files = earlier.read("files").unionByName(layouts.select("file_path"))
-        columns, batches = earlier.notes["columns"], earlier.notes["batches"]
+        days = [day for (day,) in replaced.select(landing.landed_on()).distinct().collect()]
+        stale = [part for part in earlier.notes["parts"] if _day_of(part) in days]
+        parts = [part for part in earlier.notes["parts"] if part not in stale]
+        rewritten = _read_parts(spark, table_folder, stale, rows.schema)
+        rows = rows.unionByName(lookup_join(rewritten, due.select("file_path"), "file_path", "left_anti"))
 
-    columns = landing.with_new_columns(columns, dict.fromkeys(landing.header_names(layouts), "string"), [_BATCH])
-    rows = landing.align(lines, layouts, columns)
     batch = f"{_BATCH}=b{uuid.uuid4().hex}"
     with store.new_version(spark, table_folder) as version:
         rows.write.partitionBy("landed_on").parquet(f"{table_folder}/data/{batch}")
-        version.write("files", merged_files)
-        version.notes.update(columns=columns, batches=[*batches, batch], schema=rows.schema.jsonValue())
+        parts += [f"{batch}/{name}" for name in files.list_names(spark, f"{table_folder}/data/{batch}") if "=" in name]
+        version.write("files", merged)
+        version.notes.update(columns=columns, parts=parts, schema=rows.schema.jsonValue())
     return version
 
 
 def read_merged(spark: SparkSession, table_folder: str) -> DataFrame:
     """The table that ``merge_folder`` keeps. A filter on ``landed_on`` reads only those days' files."""
     notes = store.current(spark, table_folder).notes
-    data = f"{table_folder}/data"
-    reader = spark.read.schema(StructType.fromJson(notes["schema"])).option("basePath", data)
-    return reader.parquet(*(f"{data}/{batch}" for batch in notes["batches"])).drop(_BATCH)
+    return _read_parts(spark, table_folder, notes["parts"], StructType.fromJson(notes["schema"]))
+
+
+def _read_parts(spark: SparkSession, table_folder: str, parts: list[str], schema: StructType) -> DataFrame:
+    """Parts are the folders of one batch and day."""
+    if not parts:
+        return tables.literal(spark, [], schema)
+    reader = spark.read.schema(schema).option("basePath", f"{table_folder}/data")
+    return reader.parquet(*(f"{table_folder}/data/{part}" for part in parts)).drop(_BATCH)
+
+
+def _day_of(part: str) -> datetime.date | None:
+    day = part.rpartition("=")[2]
+    return datetime.date.fromisoformat(day) if day[0].isdigit() else None

@@ -8,7 +8,7 @@ fields. Spark's CSV reader cannot do this job, as it takes one header for all fi
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions import fields
@@ -29,9 +29,6 @@ RATING_COLUMNS = {
     "review": ("review", "string"),
 }
 
-# More distinct names than this mean that first lines are data and not headers.
-MAX_COLUMNS = 10_000
-
 
 def folder() -> Column:
     """The table that a file belongs to: its path up to the first slash."""
@@ -45,8 +42,8 @@ def landed_on() -> Column:
 
 
 def list_files(lines: DataFrame) -> DataFrame:
-    """Every file_path with its ``n_lines``. The text of the lines is not read."""
-    return lines.groupBy("file_path").agg(F.count("*").alias("n_lines"))
+    """Every file_path with a ``fingerprint`` that changes whenever a line does. Nothing is parsed."""
+    return lines.groupBy("file_path").agg(F.bit_xor(F.xxhash64(*ORIGIN, "line_text")).alias("fingerprint"))
 
 
 def layouts(lines: DataFrame) -> DataFrame:
@@ -188,14 +185,21 @@ def with_new_columns(
     return merged
 
 
-def header_names(file_layouts: DataFrame) -> list[str]:
-    """The sorted distinct column names of the files."""
-    return sorted(name for (name,) in take_columns(file_layouts.select(F.explode("names")).distinct()))
+def daily_figures(table: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Per ``landed_on`` and column of a table from ``align``: its rows, nulls, distinct values and extreme numbers."""
 
+    def cell(header_name: str, name: str, data_type: str) -> Column:
+        value, is_number = F.col(f"`{name.replace('`', '``')}`"), data_type in ("bigint", "double")
+        # Adding zero turns -0.0 into 0.0, which would otherwise differ from it as text.
+        text, number = ((value + 0).cast("string"), value) if is_number else (value.cast("string"), F.lit(None))
+        labels = F.lit(header_name).alias("column_name"), F.lit(data_type).alias("data_type")
+        return F.struct(*labels, text.alias("text"), number.cast("double").alias("number"))
 
-def take_columns(columns: DataFrame) -> list[Row]:
-    """Collect a table that has one row per column of a schema, after checking that it is one of sane width."""
-    rows = columns.take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"The files name over {MAX_COLUMNS} different columns. Do they have headers?")
-    return rows
+    cells = table.select("landed_on", F.inline(F.array(*(cell(name, *column) for name, column in columns.items()))))
+    return cells.groupBy("landed_on", "column_name", "data_type").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("text").isNull()).alias("n_null"),
+        F.count_distinct("text").alias("n_distinct"),
+        F.min("number").alias("min_number"),
+        F.max("number").alias("max_number"),
+    )

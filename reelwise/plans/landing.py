@@ -3,8 +3,11 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelwise import defaults
 from reelwise.jobs import crawl
+from reelwise.operators import landing
 from reelwise.operators.landing import RATING_COLUMNS
 from reelwise.operators.parsing import ORIGIN
 from reelwise.plans.sql_terms import LANDED, boolean, decimal, integer
@@ -39,8 +42,11 @@ FROM cells GROUP BY folder, column_name"""
 def refresh_catalog_daily(
     spark: SparkSession, data_dir: str, output: str | None = None, day: datetime.date | None = None
 ) -> DataFrame:
-    """Register each day's files as a partition, and track how every table's columns grow."""
-    return crawl.refresh(_landed(spark, data_dir), output_folder(spark, output, "catalog"), day).read("partitions")
+    """Register each day's files as a partition of their folder's SQL table, and track how its columns grow."""
+    landed, output = _landed(spark, data_dir), output_folder(spark, output, "catalog")
+    crawled = crawl.refresh(landed, output, day)
+    crawl.declare_tables(crawled, landed, f"{output}/tables")
+    return crawled.read("partitions")
 
 
 REFRESH_CATALOG_DAILY_SQL = f"""
@@ -68,6 +74,43 @@ def read_landed_table(spark: SparkSession, data_dir: str, folder: str = "movies"
     return crawl.read_table(crawl.refresh(landed, new_folder(spark, "catalog")), landed, folder)
 
 
+def query_crawled_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str = defaults.DATABASE
+) -> DataFrame:
+    """Declare every landing folder as a SQL table, and report what each holds by day and column."""
+    landed, output = _landed(spark, data_dir), output_folder(spark, output, "catalog")
+    declared = crawl.declare_tables(crawl.refresh(landed, output), landed, f"{output}/tables", database)
+    report = tables.literal(
+        spark,
+        [],
+        "folder string, landed_on date, column_name string, data_type string, n_rows bigint, n_null bigint, "
+        "n_distinct bigint, min_number double, max_number double",
+    )
+    for folder, entry in declared.notes.items():
+        figures = landing.daily_figures(spark.table(f"`{database}`.`{entry['table']}`"), entry["columns"])
+        report = report.unionByName(figures.withColumn("folder", F.lit(folder)))
+    return report
+
+
+QUERY_CRAWLED_TABLES_SQL = f"""
+WITH dated AS (
+    SELECT *, TRY_CAST(regexp_extract(file_path, '^[^/]+/day=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/[^/]+$', 1) AS DATE)
+                  AS landed_on
+    FROM landing_lines WHERE year(landed_on) > 0)
+FROM (
+    WITH landing_lines AS (FROM dated), {LANDED},
+    cells AS (
+        SELECT folder, landed_on, column_name, data_type, fields[list_position(names, column_name)] AS cell,
+               CASE WHEN data_type IN ('bigint', 'double') THEN {decimal("cell")} END AS number
+        FROM data_lines JOIN dated USING (file_path, line_no)
+        JOIN ({INFER_SCHEMA_SQL}) ON folder = split_part(file_path, '/', 1))
+    SELECT folder, landed_on, column_name, data_type, count(*) AS n_rows, count(*) - count(cell) AS n_null,
+           CASE data_type WHEN 'bigint' THEN count(DISTINCT {integer("cell")}) WHEN 'double' THEN count(DISTINCT number)
+                WHEN 'boolean' THEN count(DISTINCT lower(cell)) ELSE count(DISTINCT cell) END AS n_distinct,
+           min(number) AS min_number, max(number) AS max_number
+    FROM cells GROUP BY folder, landed_on, column_name, data_type)"""
+
+
 def merge_new_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge landed rating files with differing headers into one table, and return its known columns."""
     output = output_folder(spark, output, "landed-ratings")
