@@ -10,12 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise import defaults
-from reelwise.jobs import baseline, crawl, loading, merges, recommender, run_all, saved_queries, sizing
+from reelwise.jobs import baseline, crawl, loading, merges, recommender, release, run_all, saved_queries, sizing
 from reelwise.operators import als, quality
 from reelwise.operators.parsing import MOVIE_LINES, RATING_LINES
 from reelwise.plans import all_plans
 from reelwise.session import build_session
-from reelwise.sources import catalog, lines, schemas, store
+from reelwise.sources import lines, store
 from reelwise.sources.workspace import cleaning_up
 
 _LINE_FORMATS = {line_format.name: line_format for line_format in (RATING_LINES, MOVIE_LINES)}
@@ -58,6 +58,8 @@ def _baseline(spark: SparkSession, arguments: Arguments) -> int:
 
 def _saved_queries(spark: SparkSession, arguments: Arguments) -> int:
     """Declare tables over both inputs and store the results of the seven saved queries."""
+    if arguments.as_they_lie:
+        return _report(saved_queries.run_in_place(spark, *_paths(arguments), arguments.database, arguments.format))
     log = saved_queries.run(spark, *_paths(arguments), arguments.partitions, arguments.database, arguments.format)
     return _report(log)
 
@@ -70,18 +72,11 @@ def _run_all(spark: SparkSession, arguments: Arguments) -> int:
 def _sql(spark: SparkSession, arguments: Arguments) -> int:
     """Run your own SQL over the tables movies and ratings, and store its result."""
     if arguments.as_they_lie:
-        movies, ratings = (
-            catalog.declare_delimited_table(spark, path, schema, arguments.database, table)
-            for path, schema, table in (
-                (arguments.movies, schemas.MOVIES, defaults.MOVIES_TABLE),
-                (arguments.ratings, schemas.RATINGS, defaults.RATINGS_TABLE),
-            )
-        )
+        inputs = saved_queries.declare_in_place(spark, *_paths(arguments), arguments.database)
     else:
         inputs = saved_queries.declare_inputs(spark, *_paths(arguments), arguments.partitions, arguments.database)
-        movies, ratings = inputs.movies, inputs.ratings
-    output = f"{arguments.output}/{arguments.name}"
-    stored = saved_queries.run_sql(movies, ratings, arguments.text, output, dict(arguments.set), arguments.format)
+    output, parameters = f"{arguments.output}/{arguments.name}", dict(arguments.set)
+    stored = saved_queries.run_sql(inputs.movies, inputs.ratings, arguments.text, output, parameters, arguments.format)
     return _report(stored)
 
 
@@ -113,9 +108,16 @@ def _merge(spark: SparkSession, arguments: Arguments) -> int:
     return _report(version, version.read().groupBy("change").count())
 
 
+def _release(spark: SparkSession, arguments: Arguments) -> int:
+    """Merge a delivery of ratings, train a candidate model, and make it live if it beats the live one."""
+    return _report(release.run(lines.read(spark, arguments.files), arguments.output, arguments.first_model))
+
+
 def _crawl(spark: SparkSession, arguments: Arguments) -> int:
-    """Bring the catalog of a landing area up to date, and show its columns."""
-    version = crawl.refresh(lines.read(spark, arguments.files), arguments.output, arguments.day)
+    """Bring the catalog of a landing area and its SQL tables up to date, and show their columns."""
+    landed = lines.read(spark, arguments.files)
+    version = crawl.refresh(landed, arguments.output, arguments.day)
+    crawl.declare_tables(version, landed, f"{arguments.output}/tables", arguments.database)
     return _report(version, version.read("columns").orderBy("folder", "ordinal"))
 
 
@@ -199,10 +201,10 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (saved, sql):
         sub.add_argument("--database", default=defaults.DATABASE)
         sub.add_argument("--format", choices=store.FORMAT_OPTIONS, default="parquet")
+        sub.add_argument("--as-they-lie", action="store_true", help="query the files in place, split at every comma")
     sql.add_argument("text", help="a query, which may have :name markers")
     sql.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="bind a marker")
     sql.add_argument("--name", default="sql", help="the result's folder below the output folder")
-    sql.add_argument("--as-they-lie", action="store_true", help="query the files in place, splitting at every comma")
 
     job("run-all", _run_all)
     job("size", _size, partition_counts="+")
@@ -213,6 +215,11 @@ def _parser() -> argparse.ArgumentParser:
     landing = command("crawl", _crawl)
     landing.add_argument("files", help="the landing area, with files at <folder>/day=<yyyy-mm-dd>/<name>")
     landing.add_argument("--day", type=datetime.date.fromisoformat, help="crawl this day in place of all new files")
+    landing.add_argument("--database", default=crawl.DATABASE, help="where to declare a table for each folder")
+
+    releasing = command("release", _release)
+    releasing.add_argument("files", help="a raw rating file or a folder of them")
+    releasing.add_argument("--first-model", required=True, help="the folder of the model to beat on the first run")
 
     plan = command("plan", _plan)
     plan.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="one of %(choices)s")

@@ -15,9 +15,9 @@ def run(
 ) -> store.Version:
     """Run the nine steps in order, each into a folder of its own below ``output``, and return the run log.
 
-    A failed step is recorded and the rest go on. The inputs are parsed once for all steps. A step whose stored
-    result was made from the same input files is not repeated, so running again after a stop or a failure does
-    only what is missing and stores nothing twice.
+    A failed step is recorded and the rest go on. The inputs are parsed once for all steps, and only the queries
+    need the SQL catalog. A step whose stored result was made from the same input files is not repeated, so running
+    again after a stop or a failure does only what is missing and stores nothing twice.
     """
 
     @cache
@@ -25,13 +25,17 @@ def run(
         return [files.fingerprint(spark, path) for path in (rating_path, movie_path)]
 
     @cache
-    def inputs() -> Inputs:
-        return saved_queries.declare_inputs(spark, rating_path, movie_path, output, partitions)
+    def staged() -> Inputs:
+        return saved_queries.stage_inputs(spark, rating_path, movie_path, output, partitions)
 
-    def unless_done(job: Callable[..., store.Version], folder: str) -> store.Version:
+    @cache
+    def declared() -> Inputs:
+        return saved_queries.declare_staged(staged(), output)
+
+    def unless_done(job: Callable[..., store.Version], inputs: Callable[[], Inputs], folder: str) -> store.Version:
         done = store.latest(spark, folder)
         return done if done and done.notes.get("source") == source() else job(inputs(), folder, source=source())
 
-    jobs = {"recommender": recommender.run_on, "baseline": baseline.run_on}
-    jobs.update({name: partial(saved_queries.run_query, name) for name in saved_queries.QUERIES})
-    return steps.run(spark, {name: partial(unless_done, job) for name, job in jobs.items()}, output)
+    jobs = {"recommender": (recommender.run_on, staged), "baseline": (baseline.run_on, staged)}
+    jobs.update({name: (partial(saved_queries.run_query, name), declared) for name in saved_queries.QUERIES})
+    return steps.run(spark, {name: partial(unless_done, *job) for name, job in jobs.items()}, output)

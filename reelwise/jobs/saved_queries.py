@@ -1,6 +1,7 @@
 """The query job: stage both inputs, declare tables over them, and store the answers to seven saved queries."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from reelwise import defaults
 from reelwise.jobs import loading, steps
 from reelwise.jobs.loading import Inputs
 from reelwise.operators import parsing, titles
-from reelwise.sources import catalog, files, store, tables
+from reelwise.operators.parsing import MOVIE_LINES, RATING_LINES, LineFormat
+from reelwise.sources import catalog, files, lines, store, tables
 from reelwise.sources.workspace import cleaning_up
 from reelwise.threads import side_by_side
 
@@ -25,6 +27,10 @@ QUERIES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
 }
 
 
+class FailedQueriesError(RuntimeError):
+    """Some queries of the last run failed, so its results are not complete."""
+
+
 def run(
     spark: SparkSession,
     rating_path: str,
@@ -35,9 +41,52 @@ def run(
     file_format: str = "parquet",
 ) -> store.Version:
     """Store each result in ``<output>/query_<n>``, apart from the tables, and return the run log."""
-    inputs = declare_inputs(spark, rating_path, movie_path, output, partitions, database)
+    return _run_queries(declare_inputs(spark, rating_path, movie_path, output, partitions, database), output, file_format)
+
+
+def run_in_place(
+    spark: SparkSession,
+    rating_path: str,
+    movie_path: str,
+    output: str,
+    database: str = defaults.DATABASE,
+    file_format: str = "parquet",
+) -> store.Version:
+    """As ``run``, but over the tables of ``declare_in_place``, with no load step."""
+    return _run_queries(declare_in_place(spark, rating_path, movie_path, output, database), output, file_format)
+
+
+def _run_queries(inputs: Inputs, output: str, file_format: str) -> store.Version:
     queries = {name: partial(run_query, name, inputs, file_format=file_format) for name in QUERIES}
-    return steps.run(spark, queries, output)
+    return steps.run(inputs.ratings.sparkSession, queries, output)
+
+
+def stage_inputs(
+    spark: SparkSession, rating_path: str, movie_path: str, output: str, partitions: int | None = None
+) -> Inputs:
+    """Stage the valid lines as Parquet below ``<output>/tables``, and return them. The catalog is not involved.
+
+    Text is thus parsed once for all queries, and not at all while the input files stay the same.
+    """
+    sources = {RATING_LINES: rating_path, MOVIE_LINES: movie_path}.items()
+    loads = (partial(loading.stage, spark, path, kind, _table_folder(output, kind), partitions) for kind, path in sources)
+    ratings, movies = side_by_side(spark, loads)
+    invalid_lines = {RATING_LINES.name: ratings.notes["invalid_lines"], MOVIE_LINES.name: movies.notes["invalid_lines"]}
+    return Inputs(*(loading.rows(load).drop(*parsing.ORIGIN) for load in (ratings, movies)), invalid_lines, partitions)
+
+
+def declare_staged(staged: Inputs, output: str, database: str = defaults.DATABASE) -> Inputs:
+    """Declare the database's two tables over what ``stage_inputs`` stored, and return them."""
+    spark = staged.ratings.sparkSession
+
+    def declare(line_format: LineFormat, table: str) -> DataFrame:
+        load = store.current(spark, _table_folder(output, line_format))
+        folder = f"{load.location(loading.LINES)}/outcome={parsing.LOADED}"
+        files.make_folder(spark, folder)
+        return catalog.declare_table(spark, folder, line_format.schema, database, table)
+
+    ratings, movies = declare(RATING_LINES, defaults.RATINGS_TABLE), declare(MOVIE_LINES, defaults.MOVIES_TABLE)
+    return replace(staged, ratings=ratings, movies=movies)
 
 
 def declare_inputs(
@@ -48,26 +97,37 @@ def declare_inputs(
     partitions: int | None = None,
     database: str = defaults.DATABASE,
 ) -> Inputs:
-    """Stage the valid lines as Parquet below ``<output>/tables`` and declare the database's two tables over them.
+    """Stage both inputs and declare the database's two tables over them."""
+    return declare_staged(stage_inputs(spark, rating_path, movie_path, output, partitions), output, database)
 
-    Text is thus parsed once for all queries, and not at all while the input files stay the same.
+
+def declare_in_place(
+    spark: SparkSession, rating_path: str, movie_path: str, output: str, database: str = defaults.DATABASE
+) -> Inputs:
+    """Declare the database's two tables over the current files as they lie, split at every comma.
+
+    A table of lines is first written below ``<output>/tables`` as the files that it came from.
     """
 
-    def declare(path: str, line_format: parsing.LineFormat, table: str) -> tuple[DataFrame, int]:
-        staged = loading.stage(spark, path, line_format, f"{output}/tables/{line_format.name}", partitions)
-        folder = f"{staged.location(loading.LINES)}/outcome={parsing.LOADED}"
-        files.make_folder(spark, folder)
-        return catalog.declare_table(spark, folder, line_format.schema, database, table), staged.notes["invalid_lines"]
+    def declare(path: str, line_format: LineFormat, table: str) -> DataFrame:
+        if not lines.is_table(path):
+            return catalog.declare_delimited_table(spark, path, line_format.schema, database, table)
+        folder = _table_folder(output, line_format)
+        return loading.stage_as_text(lines.read(spark, path), folder, line_format.schema, table, database)
 
     catalog.declare_database(spark, database)
-    (ratings, invalid_ratings), (movies, invalid_movies) = side_by_side(
+    ratings, movies = side_by_side(
         spark,
         [
-            partial(declare, rating_path, parsing.RATING_LINES, defaults.RATINGS_TABLE),
-            partial(declare, movie_path, parsing.MOVIE_LINES, defaults.MOVIES_TABLE),
+            partial(declare, rating_path, RATING_LINES, defaults.RATINGS_TABLE),
+            partial(declare, movie_path, MOVIE_LINES, defaults.MOVIES_TABLE),
         ],
     )
-    return Inputs(ratings, movies, {"ratings": invalid_ratings, "movies": invalid_movies}, partitions)
+    return Inputs(ratings, movies, invalid_lines={})
+
+
+def _table_folder(output: str, line_format: LineFormat) -> str:
+    return f"{output}/tables/{line_format.name}"
 
 
 @cleaning_up()
@@ -77,12 +137,15 @@ def run_query(name: str, inputs: Inputs, output: str, file_format: str = "parque
 
 
 def stored_results(spark: SparkSession, output: str) -> DataFrame:
-    """What the last run stored, as (query_no, title, rating, n_rows) with one row per distinct result row."""
-    failed = store.current(spark, f"{output}/{steps.RUN_LOG}").notes["failed"]
+    """What the last run stored, as (query_no, title, rating, n_rows) with one row per distinct result row.
+
+    A failed query would look like one without an answer here, so it raises. The others' folders can still be read.
+    """
+    if failures := store.read(spark, f"{output}/{steps.RUN_LOG}").dropna(subset="error").collect():
+        raise FailedQueriesError("; ".join(f"{row.step_name}: {row.error}" for row in failures))
     results = [
         store.read(spark, f"{output}/{name}").withColumn("query_no", F.lit(number))
         for number, name in enumerate(QUERIES, start=1)
-        if name not in failed
     ]
     nothing = tables.literal(spark, [], "query_no int, title string, rating double")
     combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), results, nothing)
@@ -99,7 +162,20 @@ def run_sql(
 ) -> store.Version:
     """Store the result of a caller's own query over both tables, under the names of ``catalog.expose``.
 
-    ``parameters`` are bound to the text's ``:name`` markers as values, so they are never read as SQL.
+    ``parameters`` are bound to the text's ``:name`` markers as values, so they are never read as SQL. Files cannot
+    hold two columns of one name, so a repeated name gets a number, as in ``movie_id_2``.
     """
     catalog.expose(movies, ratings)
-    return store.publish(movies.sparkSession.sql(text, dict(parameters or {})), output, file_format, sql=text)
+    result = movies.sparkSession.sql(text, dict(parameters or {}))
+    return store.publish(result.toDF(*_unique(result.columns)), output, file_format, sql=text)
+
+
+def _unique(names: list[str]) -> list[str]:
+    given, unique = {name.lower() for name in names}, {}
+    for name in names:
+        free, number = name, 1
+        while free.lower() in unique or (number > 1 and free.lower() in given):
+            number += 1
+            free = f"{name}_{number}"
+        unique[free.lower()] = free
+    return list(unique.values())

@@ -35,8 +35,9 @@ def test_baseline(spark, inputs, out):
     assert rows(store.read(spark, out)) == [(1, "Long Night, The (2018)", 4.0)]
 
 
-def test_saved_queries(spark, inputs, out):
-    assert main(["saved-queries", *inputs, "--format", "csv"]) == 0
+@pytest.mark.parametrize("options", [[], ["--as-they-lie"]])
+def test_saved_queries(spark, inputs, out, options):
+    assert main(["saved-queries", *inputs, "--format", "csv", *options]) == 0
     assert rows(store.read(spark, f"{out}/query_4")) == [("First (1995)",)]
 
 
@@ -66,6 +67,13 @@ def test_crawl(spark, tmp_path, out):
     (day / "a.csv").write_text(MOVIES)
     assert main(["crawl", str(tmp_path / "landing"), "--output", out, "--day", "2020-01-01"]) == 0
     assert [row[2:] for row in rows(store.read(spark, out, "partitions"))] == [(1, 3, "genres,movieid,title", 3)]
+    assert rows(spark.sql("SELECT title FROM landing.movies WHERE movieid = 2")) == [("Long Night, The (2018)",)]
+
+
+def test_release(spark, inputs, empty_dir, out):
+    assert main(["release", inputs[1], "--first-model", empty_dir, "--output", out]) == 0
+    decision = store.read(spark, f"{out}/live").first()
+    assert (decision.n_train + decision.n_holdout, decision.n_compared, decision.promoted) == (90, 0, False)
 
 
 def test_failed_steps_give_a_failing_status(spark, out):

@@ -4,18 +4,19 @@ import glob
 import operator
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from reelwise import defaults
-from reelwise.jobs import baseline, recommender, run_all, saved_queries, sizing
+from reelwise.jobs import baseline, loading, recommender, run_all, saved_queries, sizing
 from reelwise.operators import als
 from reelwise.plans import jobs as plans
 from reelwise.plans import raw_files
-from reelwise.sources import store, tables
+from reelwise.sources import catalog, store, tables, workspace
 from tests import brute_force
-from tests.support import assert_same_rows, bag, connect, rows, table
+from tests.support import assert_same_rows, bag, connect, final_plan, rows, table
 
 QUICK = recommender.Request(min_ratings=5, settings=als.Settings(rank=3, iterations=2))
 
@@ -171,3 +172,67 @@ def test_sql_parameters_are_values_and_never_sql(spark, out):
     text = "SELECT title FROM movies_table WHERE contains(genres, :genre)"
     stored = saved_queries.run_sql(movies, table(spark, "ratings", []), text, out, {"genre": hostile})
     assert rows(stored.read()) == [("Odd",)]
+
+
+def test_sql_may_repeat_a_column_name(spark, out):
+    movies, ratings = table(spark, "movies", [(1, "One", "Drama")]), table(spark, "ratings", [(7, 1, 4.0, 9)])
+    text = "SELECT *, 5 AS movie_id_2, 6 AS TITLE FROM movies_table M JOIN ratings_table R ON M.movie_id = R.movie_id"
+    stored = saved_queries.run_sql(movies, ratings, text, out).read()
+    assert stored.columns[:5] + stored.columns[-2:] == "movie_id title genres user_id movie_id_3 movie_id_2 TITLE_2".split()
+    assert rows(stored) == [(1, "One", "Drama", 7, 1, 4.0, 9, 5, 6)]
+
+
+def test_the_recommender_and_the_baseline_do_not_need_the_sql_catalog(spark, paths, out):
+    catalog.declare_database(spark)
+    catalog.drop_table(spark, "users.ratings_table")
+    spark.range(1).write.saveAsTable("users.ratings_table")
+    try:
+        log = run_all.run(spark, *paths, out).read().collect()
+    finally:
+        spark.sql("DROP TABLE users.ratings_table")
+    assert [row.status for row in log] == ["ok"] * 2 + ["failed"] * 7
+
+
+@pytest.fixture
+def csv_folders(tmp_path) -> tuple[str, str]:
+    texts = {
+        "ratings": ["head", *(f"{user},{movie},{6 - movie}" for user in range(1, 9) for movie in (1, 2)), "9,2,"],
+        "movies": ["head", "1,First (2018),Mystery", '2,"Night, The (2018)",Mystery'],
+    }
+    for name, content in texts.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.csv").write_text("\n".join(content))
+    return str(tmp_path / "ratings"), str(tmp_path / "movies")
+
+
+def test_the_recommender_and_the_baseline_write_no_copy_of_real_files(spark, csv_folders, out, no_broadcast, monkeypatch):
+    written, write = [], workspace._write_and_read
+    monkeypatch.setattr(workspace, "_write_and_read", lambda table, *rest: written.extend(table.columns) or write(table, *rest))
+    assert rows(baseline.run(spark, *csv_folders, out).read()) == [(1, "First (2018)", 5.0), (2, "Night, The (2018)", 4.0)]
+    recommended = recommender.run(spark, *csv_folders, out, request=QUICK)
+    assert recommended.read().first().movie_id == 2 and recommended.notes["invalid_lines"] == {"ratings": 1, "movies": 0}
+    assert written and "line_text" not in written
+
+
+def test_queries_in_place_see_the_current_files_and_report_a_failure(spark, csv_folders, out, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setitem(saved_queries.QUERIES, "query_2", lambda movies, _: movies.selectExpr("raise_error('lost') IS NULL"))
+        assert saved_queries.run_in_place(spark, *csv_folders, out).notes["failed"] == ["query_2"]
+    assert rows(store.read(spark, f"{out}/query_7")) == [("First (2018)", 5.0), ('"Night', 4.0), ('"Night', None)]
+    with pytest.raises(saved_queries.FailedQueriesError, match="query_2: .*lost"):
+        saved_queries.stored_results(spark, out)
+
+    Path(csv_folders[1], "b.csv").write_text("head\n,Late,Mystery")
+    saved_queries.run_in_place(spark, *csv_folders, out)
+    assert sorted(rows(store.read(spark, f"{out}/query_1"))) == [("First (2018)",), ("Late",)]
+    assert not Path(out, "tables").exists()
+
+
+def test_loaded_inputs_are_cached_in_the_partitions_asked_for(spark, paths, csv_folders):
+    for inputs in (paths, csv_folders):
+        with loading.in_memory(spark, *inputs, partitions=5) as loaded:
+            assert [table.rdd.getNumPartitions() for table in (loaded.ratings, loaded.movies)] == [5, 5]
+            assert "InMemoryTableScan" in final_plan(loaded.ratings) and "InMemoryTableScan" in final_plan(loaded.movies)
+            cached = [entry.numCachedPartitions() for entry in spark.sparkContext._jsc.sc().getRDDStorageInfo()]
+            assert cached.count(5) >= 2
+        assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
