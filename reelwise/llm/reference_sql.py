@@ -1,0 +1,72 @@
+"""What the corpus queries return, in DuckDB's dialect, in the plainest way and with no regard for cost.
+
+Each statement gives the leading columns of its query, as far as SQL can state them. The tests compare the two.
+"""
+
+_WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+_ASCII_LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE
+split AS (SELECT doc_id, {_WORDS.format(_ASCII_LOWER.format("text"))} AS words FROM documents),
+sets AS (
+    SELECT doc_id, list_distinct([array_to_string(words[i:i + 4], ' ')
+                                  FOR i IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))]) AS shingles
+    FROM split),
+held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM held a JOIN held b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, links.other FROM reached JOIN links ON reached.other = links.one)
+SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sets JOIN reached USING (doc_id) GROUP BY doc_id, len(shingles)"""
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * CAST(x AS DOUBLE)) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, CAST(list_inner_product(q.vector, c.vector) AS BIGINT) AS score
+    FROM vectors q, vectors c WHERE q.vec_id % 50 = 0 AND q.vec_id <> c.vec_id)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5"""
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+           CASE WHEN strlen(html) >= 100 THEN nullif(min(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+    FROM pages)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to,
+       CAST(NULL AS VARCHAR) AS error
+FROM payloads"""
+
+FITTING_URL_RULES_SQL = f"""
+WITH rules(rule_host, rule_path) AS (
+    VALUES ('org', '/'), ('example.org', '/es/'), ('example.org', '/en/1'), ('com', '/fr/'), ('com', '/de/')),
+urls AS (
+    SELECT page_id, {_ASCII_LOWER.format("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+GROUP BY page_id, host, path"""
+
+TEXT_MEASURES_SQL = rf"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format("text")} AS words,
+           [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+windows AS (
+    SELECT doc_id, unnest(generate_series(1, len(words) - 2)) AS start,
+           unnest([array_to_string(words[i:i + 2], ' ') FOR i IN generate_series(1, len(words) - 2)]) AS content
+    FROM split),
+covered AS (
+    SELECT doc_id, count(DISTINCT start + step) AS n
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1), range(3) steps(step) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)"""
