@@ -41,7 +41,8 @@ def run(
     file_format: str = "parquet",
 ) -> store.Version:
     """Store each result in ``<output>/query_<n>``, apart from the tables, and return the run log."""
-    return _run_queries(declare_inputs(spark, rating_path, movie_path, output, partitions, database), output, file_format)
+    inputs = declare_inputs(spark, rating_path, movie_path, output, partitions, database)
+    return _run_queries(inputs, output, file_format)
 
 
 def run_in_place(
@@ -69,7 +70,8 @@ def stage_inputs(
     Text is thus parsed once for all queries, and not at all while the input files stay the same.
     """
     sources = {RATING_LINES: rating_path, MOVIE_LINES: movie_path}.items()
-    loads = (partial(loading.stage, spark, path, kind, _table_folder(output, kind), partitions) for kind, path in sources)
+    stage = partial(loading.stage, spark, partitions=partitions)
+    loads = (partial(stage, path, line_format, _table_folder(output, line_format)) for line_format, path in sources)
     ratings, movies = side_by_side(spark, loads)
     invalid_lines = {RATING_LINES.name: ratings.notes["invalid_lines"], MOVIE_LINES.name: movies.notes["invalid_lines"]}
     return Inputs(*(loading.rows(load).drop(*parsing.ORIGIN) for load in (ratings, movies)), invalid_lines, partitions)

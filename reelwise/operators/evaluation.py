@@ -139,7 +139,8 @@ def against_baselines(model: FactorModel, train: DataFrame, test: DataFrame) ->
 
 def head_to_head(stored: FactorModel, candidate: FactorModel, test: DataFrame) -> DataFrame:
     """How many held-out rows each model can score, and both models' errors on the rows that both can."""
-    rows = candidate.predict(stored.predict(test, keep_cold=True).withColumnRenamed("prediction", "stored"), keep_cold=True)
+    by_stored = stored.predict(test, keep_cold=True).withColumnRenamed("prediction", "stored")
+    rows = candidate.predict(by_stored, keep_cold=True)
     by_both = F.col("stored").isNotNull() & F.col("prediction").isNotNull()
     return rows.agg(
         F.count("*").alias("n_holdout"),

@@ -41,7 +41,8 @@ def neighbours(
     supported = sized(recommend.supported_movies(movies, ratings, min_ratings).select("movie_id"), "supported-movies")
     liked = ratings.where(F.col("rating") >= liked_from).select(*PAIR).dropna()
     likes = scratch.materialize(lookup_join(liked, supported, "movie_id", "left_semi").distinct(), "likes")
-    users = scratch.materialize(likes.groupBy("user_id").agg(F.count("*").alias("n_likes")).where("n_likes > 1"), "users")
+    users = likes.groupBy("user_id").agg(F.count("*").alias("n_likes")).where(F.col("n_likes") > 1)
+    users = scratch.materialize(users, "users")
     busiest = users.orderBy(F.desc("n_likes"), "user_id").take(min_common - 1)
     is_busiest = F.col("user_id").isin([user.user_id for user in busiest])
 

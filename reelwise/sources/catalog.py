@@ -115,7 +115,7 @@ def declare_daily_table(
         f"{_location(spark, home)} COMMENT '{_checked(label).strip('`')}'"
     )
     if days:
-        parts = (f"PARTITION ({day} = '{date.isoformat()}') {_location(spark, folder)}" for date, folder in days.items())
+        parts = (f"PARTITION ({day} = '{date.isoformat()}') {_location(spark, path)}" for date, path in days.items())
         spark.sql(f"ALTER TABLE {_checked(name)} ADD {' '.join(parts)}")
     return spark.table(_checked(name))
 

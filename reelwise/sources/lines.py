@@ -97,7 +97,8 @@ def _lines_with_marked_headers(spark: SparkSession, path: str) -> DataFrame:
     # As it is not deterministic, Spark moves no filter in front of it.
     opens_split = differs_from_previous.asNondeterministic()(F.xxhash64("uri", "split"))
     line_no = F.when(F.col("opens_split") & (F.col("split") == 0), F.lit(1).cast("long")).alias("line_no")
-    return _scan(spark, path).withColumn("opens_split", opens_split).select(_file_path(spark, path), line_no, "line_text")
+    marked = _scan(spark, path).withColumn("opens_split", opens_split)
+    return marked.select(_file_path(spark, path), line_no, "line_text")
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from reelwise.session import build_session
+from reelwise.sources import workspace
 from tests import awkward
 
 
@@ -68,3 +69,11 @@ def configure(spark):
 def no_broadcast(configure):
     """Plan as if every table were too large to broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def working_tables(monkeypatch) -> list:
+    """The tables that are written to the shared folder during the test."""
+    written, write = [], workspace._write_and_read
+    monkeypatch.setattr(workspace, "_write_and_read", lambda table, *rest: written.append(table) or write(table, *rest))
+    return written

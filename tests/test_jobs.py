@@ -14,7 +14,7 @@ from reelwise.jobs import baseline, loading, recommender, run_all, saved_queries
 from reelwise.operators import als
 from reelwise.plans import jobs as plans
 from reelwise.plans import raw_files
-from reelwise.sources import catalog, store, tables, workspace
+from reelwise.sources import catalog, store, tables
 from tests import brute_force
 from tests.support import assert_same_rows, bag, connect, final_plan, rows, table
 
@@ -178,7 +178,7 @@ def test_sql_may_repeat_a_column_name(spark, out):
     movies, ratings = table(spark, "movies", [(1, "One", "Drama")]), table(spark, "ratings", [(7, 1, 4.0, 9)])
     text = "SELECT *, 5 AS movie_id_2, 6 AS TITLE FROM movies_table M JOIN ratings_table R ON M.movie_id = R.movie_id"
     stored = saved_queries.run_sql(movies, ratings, text, out).read()
-    assert stored.columns[:5] + stored.columns[-2:] == "movie_id title genres user_id movie_id_3 movie_id_2 TITLE_2".split()
+    assert stored.columns == "movie_id title genres user_id movie_id_3 rating rated_at movie_id_2 TITLE_2".split()
     assert rows(stored) == [(1, "One", "Drama", 7, 1, 4.0, 9, 5, 6)]
 
 
@@ -205,18 +205,18 @@ def csv_folders(tmp_path) -> tuple[str, str]:
     return str(tmp_path / "ratings"), str(tmp_path / "movies")
 
 
-def test_the_recommender_and_the_baseline_write_no_copy_of_real_files(spark, csv_folders, out, no_broadcast, monkeypatch):
-    written, write = [], workspace._write_and_read
-    monkeypatch.setattr(workspace, "_write_and_read", lambda table, *rest: written.extend(table.columns) or write(table, *rest))
-    assert rows(baseline.run(spark, *csv_folders, out).read()) == [(1, "First (2018)", 5.0), (2, "Night, The (2018)", 4.0)]
+def test_the_recommender_and_the_baseline_copy_no_real_file(spark, csv_folders, out, no_broadcast, working_tables):
+    best = baseline.run(spark, *csv_folders, out).read()
+    assert rows(best) == [(1, "First (2018)", 5.0), (2, "Night, The (2018)", 4.0)]
     recommended = recommender.run(spark, *csv_folders, out, request=QUICK)
-    assert recommended.read().first().movie_id == 2 and recommended.notes["invalid_lines"] == {"ratings": 1, "movies": 0}
-    assert written and "line_text" not in written
+    assert recommended.read().first().movie_id == 2
+    assert recommended.notes["invalid_lines"] == {"ratings": 1, "movies": 0}
+    assert working_tables and not any("line_text" in table.columns for table in working_tables)
 
 
 def test_queries_in_place_see_the_current_files_and_report_a_failure(spark, csv_folders, out, monkeypatch):
     with monkeypatch.context() as patch:
-        patch.setitem(saved_queries.QUERIES, "query_2", lambda movies, _: movies.selectExpr("raise_error('lost') IS NULL"))
+        patch.setitem(saved_queries.QUERIES, "query_2", lambda movies, _: movies.selectExpr("lost"))
         assert saved_queries.run_in_place(spark, *csv_folders, out).notes["failed"] == ["query_2"]
     assert rows(store.read(spark, f"{out}/query_7")) == [("First (2018)", 5.0), ('"Night', 4.0), ('"Night', None)]
     with pytest.raises(saved_queries.FailedQueriesError, match="query_2: .*lost"):
@@ -232,7 +232,7 @@ def test_loaded_inputs_are_cached_in_the_partitions_asked_for(spark, paths, csv_
     for inputs in (paths, csv_folders):
         with loading.in_memory(spark, *inputs, partitions=5) as loaded:
             assert [table.rdd.getNumPartitions() for table in (loaded.ratings, loaded.movies)] == [5, 5]
-            assert "InMemoryTableScan" in final_plan(loaded.ratings) and "InMemoryTableScan" in final_plan(loaded.movies)
+            assert all("InMemoryTableScan" in final_plan(table) for table in (loaded.ratings, loaded.movies))
             cached = [entry.numCachedPartitions() for entry in spark.sparkContext._jsc.sc().getRDDStorageInfo()]
             assert cached.count(5) >= 2
         assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

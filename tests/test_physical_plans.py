@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelwise.jobs import models
 from reelwise.operators import evaluation, recommend, split, statistics, titles
 from reelwise.operators.joins import lookup_join
-from reelwise.sources import tables, workspace
+from reelwise.sources import tables
 from tests.support import bag, final_plan, rows
 
 
@@ -94,12 +94,11 @@ def test_recommending_has_no_cross_join(spark, awkward_dir, no_broadcast):
         assert not re.search("CartesianProduct|NestedLoop", final_plan(operator(*inputs)))
 
 
-def test_predicting_copies_only_a_sample_of_the_keys(spark, data_root, no_broadcast, monkeypatch):
-    data_dir, written, write = f"{data_root}/sf0.01", [], workspace._write_and_read
-    monkeypatch.setattr(workspace, "_write_and_read", lambda table, *rest: written.append(table) or write(table, *rest))
+def test_predicting_copies_only_a_sample_of_the_keys(spark, data_root, no_broadcast, working_tables):
+    data_dir = f"{data_root}/sf0.01"
     ratings = tables.read(spark, data_dir, "ratings")
     assert "_salt" in final_plan(models.read(spark, data_dir).predict(ratings))
-    assert sum(table.count() for table in written) < ratings.count() / 50
+    assert sum(table.count() for table in working_tables) < ratings.count() / 50
 
 
 def test_the_matches_of_a_much_repeated_pair_are_spread_over_the_tasks(spark):

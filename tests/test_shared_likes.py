@@ -8,13 +8,14 @@ from tests.support import assert_matches_sql, rows, table
 def test_the_size_of_the_baskets_changes_nothing(spark, data_root, no_broadcast, monkeypatch):
     monkeypatch.setattr(shared_likes, "BASKET_MOVIES", 3)
     data_dir = f"{data_root}/sf0.001"
-    assert_matches_sql(recommendations.also_liked_movies(spark, data_dir), recommendations.ALSO_LIKED_MOVIES_SQL, data_dir)
+    found = recommendations.also_liked_movies(spark, data_dir)
+    assert_matches_sql(found, recommendations.ALSO_LIKED_MOVIES_SQL, data_dir)
 
 
 def test_a_bulk_account_counts_but_is_never_paired(spark, monkeypatch):
     bulk = spark.range(200_000).selectExpr("0L AS user_id", "id AS movie_id", "5D AS rating", "0L AS rated_at")
     ratings = bulk.union(table(spark, "ratings", [(1, 1, 4.0, 0), (1, 2, 4.0, 0), (2, 2, 10.0, 0), (2, 3, 3.5, 0)]))
     paired, pair_counts = [], shared_likes._pair_counts
-    monkeypatch.setattr(shared_likes, "_pair_counts", lambda *given: paired.extend(rows(given[1])) or pair_counts(*given))
+    monkeypatch.setattr(shared_likes, "_pair_counts", lambda *args: paired.extend(rows(args[1])) or pair_counts(*args))
     found = shared_likes.neighbours(bulk.select("movie_id"), ratings, min_common=2, min_ratings=1)
     assert sorted(rows(found)) == [(1, 1, 2, 2, 2 / 3), (2, 1, 1, 2, 2 / 3)] and paired == [(1, 2)]
