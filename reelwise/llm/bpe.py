@@ -76,7 +76,8 @@ def decode(spark: SparkSession, ids: Column | str, tokenizer_path: str) -> Colum
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([texts_of(lists[rows]) for rows in batches.cuts(arrays.list_lengths(lists), _IDS_AT_ONCE)])
+        runs = batches.cuts(arrays.list_lengths(lists), _IDS_AT_ONCE)
+        return pa.concat_arrays([texts_of(lists[rows]) for rows in runs])
 
     return decoded(ids)
 

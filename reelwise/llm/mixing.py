@@ -108,7 +108,8 @@ def _plan(sizes: Mapping[str | None, int], corpus_size: int, weights: Weights, s
     stretches = [[] for _ in weights]
     for (source, shard), quota in quotas.items():
         start = stretches[source][-1]["stop"] if stretches[source] else 0
-        stretches[source].append({"shard": shard, "start": start, "stop": min(start + quota * block, most_words[source])})
+        stop = min(start + quota * block, most_words[source])
+        stretches[source].append({"shard": shard, "start": start, "stop": stop})
     return list(zip(weights, map(float, shares), stretches))
 
 
@@ -166,7 +167,8 @@ def _spans(most_epochs: int) -> Column:
 
         def overlap(quota: Column) -> Column:
             start, stop = F.greatest(first, quota["start"]), F.least(first + F.col("size"), quota["stop"])
-            span = F.struct(quota["shard"].alias("shard"), (start - first).alias("start"), (stop - start).alias("n_words"))
+            shard = quota["shard"].alias("shard")
+            span = F.struct(shard, (start - first).alias("start"), (stop - start).alias("n_words"))
             return F.when(start < stop, span)
 
         return F.array_compact(F.transform(F.coalesce("quotas", F.array()), overlap))

@@ -58,7 +58,8 @@ def clean(documents: DataFrame, limits: Limits = Limits(), host: str = "source")
     Where a text changes, a column ``n_chars`` is given its new length.
     """
     kept = _verdicts(documents, limits, host).where("kept").select("key", "removed_lines").distinct()
-    rows = frames.skew_join(documents.select(frames.row_key(host, "text").alias("key"), frames.whole_row()), kept, "key")
+    keyed = documents.select(frames.row_key(host, "text").alias("key"), frames.whole_row())
+    rows = frames.skew_join(keyed, kept, "key")
     is_changed = F.size("removed_lines") > 0
     text = F.when(is_changed, _without_lines(F.col("row.text"), F.col("removed_lines"))).otherwise(F.col("row.text"))
     row = F.col("row").withField("text", F.col("text"))
@@ -152,7 +153,7 @@ def _n_repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        steps = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(_WINDOW_WORDS)))
+        steps = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_WINDOW_WORDS)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
     count = bind(bind(bind(words, windows), repeated_starts), covered)
@@ -163,7 +164,8 @@ def _boilerplate(measured: DataFrame, limits: Limits) -> DataFrame:
     """The hashes of the lines that stand in more distinct texts than their host allows."""
     least, most = map(F.lit, limits.line_documents)
     n_texts = F.count_distinct("content")
-    allowed = measured.groupBy("host").agg(F.least(F.greatest(limits.line_share * n_texts, least), most).alias("allowed"))
+    limit = F.least(F.greatest(limits.line_share * n_texts, least), most)
+    allowed = measured.groupBy("host").agg(limit.alias("allowed"))
     shared = (
         measured.select("host", "content", F.explode("lines.line").alias("line"))
         .groupBy("host", "line")

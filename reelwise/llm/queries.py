@@ -133,7 +133,8 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
     )
-    resolved = warc.resolve_revisits(workspace.materialize(records, "records"), "page_id", "payload_bytes", "payload_digest")
+    records = workspace.materialize(records, "records")
+    resolved = warc.resolve_revisits(records, "page_id", "payload_bytes", "payload_digest")
     return resolved.select(
         "page_id",
         "original.payload_bytes",

@@ -11,7 +11,7 @@ WITH RECURSIVE
 split AS (SELECT doc_id, {_WORDS.format(_ASCII_LOWER.format("text"))} AS words FROM documents),
 sets AS (
     SELECT doc_id, list_distinct([array_to_string(words[i:i + 4], ' ')
-                                  FOR i IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))]) AS shingles
+        FOR i IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))]) AS shingles
     FROM split),
 held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS (
@@ -30,7 +30,8 @@ WITH vectors AS (
 scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, CAST(list_inner_product(q.vector, c.vector) AS BIGINT) AS score
     FROM vectors q, vectors c WHERE q.vec_id % 50 = 0 AND q.vec_id <> c.vec_id)
-SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank, vec_id, score
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank,
+       vec_id, score
 FROM scored QUALIFY rank <= 5"""
 
 ARCHIVED_PAGES_SQL = """
@@ -57,7 +58,7 @@ GROUP BY page_id, host, path"""
 TEXT_MEASURES_SQL = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format("text")} AS words,
-           [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+           [l FOR l IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
 windows AS (
     SELECT doc_id, unnest(generate_series(1, len(words) - 2)) AS start,

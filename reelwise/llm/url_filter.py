@@ -131,7 +131,8 @@ def judge(
     is_trusted = F.when(names_any(host, blocked_words), False).otherwise(of_whole_host == ALLOW)
     seeds = urls.select("host").union(links.select("target")).withColumn("is_trusted", is_trusted).dropna()
 
-    scored = frames.skew_join(urls, propagate(links, seeds, settings), "host", "left").fillna(0.0, ["trust", "distrust"])
+    scores = propagate(links, seeds, settings)
+    scored = frames.skew_join(urls, scores, "host", "left").fillna(0.0, ["trust", "distrust"])
     is_distrusted = F.col("distrust") >= F.greatest("trust", F.lit(settings.threshold))
     rule = _longest_rule(rules, host, F.col("path"))
     verdict = F.coalesce(rule["verdict"], F.when(is_distrusted, BLOCK).otherwise(ALLOW))

@@ -1,8 +1,8 @@
 """Writing web pages to WARC archives, and reading archives back.
 
 Records are put together by column expressions and stored by Spark's own writer, so any file system will do and a lost
-task leaves no partial file. The reader parses each file in a task, and shuffles only the segments of long records,
-which may lie in any files.
+task leaves no partial file. That writer names the archives ``part-*.txt.gz``. The reader parses each file in a task,
+whatever its name, and shuffles only the segments of long records, which may lie in any files.
 """
 
 from collections.abc import Iterator, Mapping
@@ -23,6 +23,7 @@ _LINE_END = "\r\n"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _HTTP_TYPE = "application/http"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_WRITER_OPTIONS = {"lineSep": 2 * _LINE_END, "zlib.compress.level": "BEST_SPEED"}
 
 _PARSED = "file string, fields map<string, string>, block binary, error string"
 _ARROW_PARSED = pa.schema(
@@ -52,7 +53,10 @@ def write(pages: DataFrame, folder: str, layout: Layout = Layout()) -> None:
     empty table gives archives without records, and other columns are ignored.
     """
     captures = pages.select(
-        "page_id", "url", frames.row_key("url", id_column="page_id").alias("key"), frames.text_or_empty("html").alias("html")
+        "page_id",
+        "url",
+        frames.row_key("url", id_column="page_id").alias("key"),
+        frames.text_or_empty("html").alias("html"),
     ).withColumn("digest", F.sha2("html", 256))
     originals = (
         captures.where(F.octet_length("html") >= layout.least_revisit_bytes)
@@ -70,7 +74,7 @@ def write(pages: DataFrame, folder: str, layout: Layout = Layout()) -> None:
         F.when(is_revisit, _record_id(F.col("original"), F.col("digest"))).alias("refers_to"),
         F.inline(bind(message, partial(_segments, size=layout.segment_bytes))),
     )
-    options = {"lineSep": 2 * _LINE_END, "maxRecordsPerFile": layout.records_per_file, "zlib.compress.level": "BEST_SPEED"}
+    options = {**_WRITER_OPTIONS, "maxRecordsPerFile": layout.records_per_file}
     segments.select(_serialised(layout.date)).write.options(**options).text(folder, compression="gzip")
 
 

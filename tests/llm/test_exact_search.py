@@ -48,7 +48,8 @@ def test_one_tree_gives_the_exact_lists(seed, n, width, spread, k, page_size):
 
 def test_the_bounds_spare_most_products_of_clustered_vectors():
     random = np.random.default_rng(0)
-    vectors = random.integers(-200, 200, (100, 16))[random.integers(100, size=16_000)] + random.integers(-9, 9, (16_000, 16))
+    centers = random.integers(-200, 200, (100, 16))
+    vectors = centers[random.integers(100, size=16_000)] + random.integers(-9, 9, (16_000, 16))
     ids = np.arange(len(vectors))
     hits = mtree.search(mtree.build(ids, vectors, 32), ids[:50], vectors[:50], 5)
     products = vectors[:50] @ vectors.T

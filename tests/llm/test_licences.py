@@ -63,7 +63,8 @@ def test_the_size_bounds_lose_no_match(spark):
 
 def test_ties_go_to_the_lesser_name_and_a_repeated_notice_is_found_each_time(spark):
     templates = [("B", "free for all"), ("A", "free for all")]
-    assert scan(spark, ["Free for all!\nother words\nfree, for all"], templates) == [[("A", 1.0, 1, 1), ("A", 1.0, 3, 3)]]
+    found = scan(spark, ["Free for all!\nother words\nfree, for all"], templates)
+    assert found == [[("A", 1.0, 1, 1), ("A", 1.0, 3, 3)]]
 
 
 def test_odd_rows_and_the_end_of_a_very_long_text(spark):

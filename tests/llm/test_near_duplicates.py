@@ -29,7 +29,7 @@ def least_reachable(vertices, links) -> dict:
 
 def every_pair(texts: list[str | None]) -> list[tuple]:
     sets = dict(enumerate(map(shingle_set, texts)))
-    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    links = [(a, b) for a, b in combinations(sets, 2) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]) > 0]
     return [(key, len(sets[key]), least, key == least) for key, least in least_reachable(sets, links).items()]
 
 
@@ -79,7 +79,8 @@ def test_odd_texts(spark):
 
 
 def test_null_shared_and_repeated_ids(spark):
-    given = [(None, "a"), (7, "a"), (7, "a"), (7, "A"), (7, "b"), (3, "b"), (None, "c"), (None, "C"), (8, None), (9, "")]
+    given = [(None, "a"), (7, "a"), (7, "a"), (7, "A"), (7, "b"), (3, "b"), (None, "c"), (None, "C")]
+    given += [(8, None), (9, "")]
     documents = with_clashing_columns(texts_of(spark, given))
     groups = [7, 7, 7, 7, 3, 3, None, None, 8, 9]
     expected = Counter((key, group, key == group) for (key, _), group in zip(given, groups))

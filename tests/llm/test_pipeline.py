@@ -44,7 +44,8 @@ def test_every_stages_decisions_take_effect(spark, corpus_dir):
     tokenizer = Tokenizer.from_file(pre_tokens.path_of(queries.ENCODING_TOKENIZER))
     encoded = corpus_pipeline.run(spark, corpus_dir).collect()
     assert all(row.n_tokens == len(row.ids) for row in encoded)
-    assert Counter((row.doc_id, tokenizer.decode(row.ids)) for row in encoded) == bag(tables[-1].select("doc_id", "text"))
+    decoded = Counter((row.doc_id, tokenizer.decode(row.ids)) for row in encoded)
+    assert decoded == bag(tables[-1].select("doc_id", "text"))
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

@@ -63,7 +63,7 @@ def test_the_limit_grows_with_the_host_up_to_its_ceiling(spark):
     given = [(n, f"{'often' if n < 9 else 'seldom' if n < 17 else ''}\n{prose(n, 60)}", "big") for n in range(100)]
     given += [(n, f"{'seldom' if n < 103 else ''}\n{prose(n, 60)}", "small") for n in range(100, 110)]
     found = quality_rules.judge(documents_of(spark, given), quality_rules.Limits(line_share=0.2, line_documents=(1, 8)))
-    assert sorted(rows(found.where("n_removed_words > 0").select("doc_id"))) == [(n,) for n in (*range(9), 100, 101, 102)]
+    assert sorted(row.doc_id for row in found.collect() if row.removed_lines) == [*range(9), 100, 101, 102]
 
 
 def test_the_corpus_measures_match_sql_and_no_python_runs(spark, corpus_dir):

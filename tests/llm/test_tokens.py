@@ -22,7 +22,8 @@ BYTES, WORDS = map(pre_tokens.path_of, (queries.ENCODING_TOKENIZER, queries.COUN
 LIBRARY = {path: Tokenizer.from_file(path) for path in (BYTES, WORDS)}
 MERGES = {path: bpe.merge_table(tokenizer) for path, tokenizer in LIBRARY.items()}
 
-FRAGMENTS = [*"  \n\t\r'aaeEsß1.!\u00a0\u0085\u2003\u3000\u1680\u0301é日", "'ll", "the", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*"  \n\t\r'aaeEsß1.! \u0085 　 ́é日", "'ll", "the"]
+FRAGMENTS += ["<|endoftext|>", "<|startoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs"]), max_size=30).map("".join)
 
 
@@ -48,7 +49,8 @@ def test_odd_rows_are_counted_alike_whichever_pre_tokens_are_broadcast(spark, no
 
 
 def test_the_corpus_is_counted_as_the_library_does(spark, corpus_dir):
-    counts = {row["doc_id"]: (row["text"].encode(), ids_of(WORDS, row["text"])) for row in read(corpus_dir, "documents")}
+    documents = read(corpus_dir, "documents")
+    counts = {row["doc_id"]: (row["text"].encode(), ids_of(WORDS, row["text"])) for row in documents}
     expected = [(key, len(content), len(ids), len(ids) > 2048) for key, (content, ids) in counts.items()]
     assert sorted(rows(queries.count_tokens(spark, corpus_dir))) == sorted(expected)
 

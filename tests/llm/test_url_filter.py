@@ -47,7 +47,8 @@ def test_urls_are_parsed_and_the_longest_rule_wins(spark):
 def test_only_followed_links_to_other_hosts_are_edges(spark):
     html = """<A class=x HREF='HTTP://One.test?a'> <a href=//two.test> <a href="/own"> <a href="http://own.test/">
         <a rel="nofollow" href="http://paid.test"> <a data-href="http://no.test"> <img src="http://image.test">"""
-    pages = [(1, "http://own.test/", html), (2, "http://own.test/", prose(1, 90_000) + linking_to("one.test", "end.test"))]
+    long_html = prose(1, 90_000) + linking_to("one.test", "end.test")
+    pages = [(1, "http://own.test/", html), (2, "http://own.test/", long_html)]
     found = url_filter.host_links(pages_of(spark, [*pages, (3, None, html), (4, "http://x.test", "")]))
     assert sorted(rows(found)) == [("own.test", f"{name}.test") for name in ("end", "one", "two")]
 
