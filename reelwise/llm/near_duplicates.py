@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from reelwise.functions import arrays
 from reelwise.llm import batches, components, frames
 from reelwise.llm.frames import skew_join
+from reelwise.llm.key_filter import may_be_in
 from reelwise.llm.shingles import Block, Similarity, shingle_sets
 from reelwise.sources.workspace import Scratch, materialize
 
@@ -85,7 +86,7 @@ def _roots(sets: DataFrame, texts: DataFrame, similarity: Similarity, block_shin
     """(vertex, root) for the sets that are connected to a lesser one."""
     scratch = Scratch(sets.sparkSession)
     members = scratch.materialize(_neighbourhoods(scratch.materialize(_lists(sets, similarity), "lists")), "members")
-    needed = texts.select("vertex", "text").join(members.select("vertex").distinct(), "vertex").dropDuplicates(["vertex"])
+    needed = texts.select("vertex", "text").where(may_be_in(members, "vertex")).dropDuplicates(["vertex"])
     needed = scratch.materialize(needed, "texts")
 
     def links(marked: DataFrame) -> DataFrame:
