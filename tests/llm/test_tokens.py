@@ -22,7 +22,7 @@ BYTES, WORDS = map(pre_tokens.path_of, (queries.ENCODING_TOKENIZER, queries.COUN
 LIBRARY = {path: Tokenizer.from_file(path) for path in (BYTES, WORDS)}
 MERGES = {path: bpe.merge_table(tokenizer) for path, tokenizer in LIBRARY.items()}
 
-FRAGMENTS = [*"  \n\t\r'aaeEsß1.! \u0085 　 ́é日", "'ll", "the"]
+FRAGMENTS = [*"  \n\t\r'aaeEsß1.!\u00a0\u0085\u2003\u3000\u1680\u0301é日", "'ll", "the"]
 FRAGMENTS += ["<|endoftext|>", "<|startoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs"]), max_size=30).map("".join)
 
