@@ -115,7 +115,7 @@ def _release(spark: SparkSession, arguments: Arguments) -> int:
 
 def _crawl(spark: SparkSession, arguments: Arguments) -> int:
     """Bring the catalog of a landing area and its SQL tables up to date, and show their columns."""
-    landed = lines.read(spark, arguments.files)
+    landed = crawl.Area.at(spark, arguments.files)
     version = crawl.refresh(landed, arguments.output, arguments.day)
     crawl.declare_tables(version, landed, f"{arguments.output}/tables", arguments.database)
     return _report(version, version.read("columns").orderBy("folder", "ordinal"))

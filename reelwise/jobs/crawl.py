@@ -7,16 +7,17 @@ The stored catalog has the tables ``tables``, ``columns`` and ``partitions``. Th
 import datetime
 import re
 import uuid
-from collections.abc import Container, Mapping
+from collections.abc import Callable, Container, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwise.operators import landing
-from reelwise.operators.joins import lookup_join
+from reelwise.operators.joins import lookup_join, sized
 from reelwise.operators.parsing import ORIGIN
-from reelwise.sources import catalog, files, store, tables
+from reelwise.sources import catalog, files, lines, store, tables
 from reelwise.sources.workspace import cleaning_up, materialize
 
 DATABASE = "landing"
@@ -25,21 +26,54 @@ DATABASE = "landing"
 CRAWLED = "crawled"
 
 _BATCH = "_batch"
+_MERGED_FILES = "file_path string, fingerprint bigint, names array<string>"
+
+
+class Area(NamedTuple):
+    """A landing area as it is now: its (file_path, fingerprint), and a reader of the lines of some files or of all."""
+
+    files: DataFrame
+    lines_of: Callable[[DataFrame | None], DataFrame]
+
+    @classmethod
+    def of(cls, landed: "DataFrame | Area") -> "Area":
+        """The area in a table of lines. Telling which files have changed takes a pass over it."""
+        if isinstance(landed, cls):
+            return landed
+
+        def lines_of(chosen: DataFrame | None) -> DataFrame:
+            if chosen is None:
+                return landed
+            return lookup_join(landed, sized(chosen.select("file_path"), "files"), "file_path", "left_semi")
+
+        return cls(landing.list_files(landed), lines_of)
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "Area":
+        """The area at a path. Text files are known by their size and time, so an unchanged one is never opened."""
+        if lines.is_table(path):
+            return cls.of(lines.read(spark, path))
+
+        def lines_of(chosen: DataFrame | None) -> DataFrame:
+            only = None if chosen is None else [name for (name,) in chosen.select("file_path").collect()]
+            return lines.read_text_files(spark, path, only)
+
+        return cls(lines.list_text_files(spark, path), lines_of)
 
 
 @cleaning_up()
 def refresh(
-    lines: DataFrame, catalog_folder: str, day: datetime.date | None = None, database: str = DATABASE
+    landed: DataFrame | Area, catalog_folder: str, day: datetime.date | None = None, database: str = DATABASE
 ) -> store.Version:
-    """Bring the catalog up to date with ``lines``, which is the whole landing area as it is now.
+    """Bring the catalog up to date with the whole landing area, given as an ``Area`` or as a table of lines.
 
     Without ``day``, all unregistered files are crawled. With it, that day's files are, registered or not. A file
     whose content has changed is always crawled again, and one that is gone leaves the catalog, as do partitions,
     columns and tables with no other file. The catalog is also declared in a SQL ``database``.
     """
-    spark = lines.sparkSession
+    listed, lines_of = Area.of(landed)
+    spark = listed.sparkSession
     earlier = store.latest(spark, catalog_folder)
-    listed = landing.list_files(lines)
     on_day = landing.landed_on() == F.lit(day)
     if earlier:
         listed = listed.join(earlier.read("files").withColumnRenamed("fingerprint", "known_as"), "file_path", "left")
@@ -47,12 +81,11 @@ def refresh(
         due = (F.col("known_as") != F.col("fingerprint")) | (on_day if day else ~known)
         listed = materialize(listed.withColumn("due", due.eqNullSafe(True)).where(known | F.col("due")), "files")
         kept = earlier.read("profiles").join(listed.where(~F.col("due")), "file_path", "left_semi")
-        due_lines = lookup_join(lines, listed.where("due").select("file_path"), "file_path", "left_semi")
-        profiles = kept.unionByName(landing.profile_columns(due_lines))
+        profiles = kept.unionByName(landing.profile_columns(lines_of(listed.where("due"))))
     elif day:
-        listed, profiles = listed.where(on_day), landing.profile_columns(lines.where(on_day))
+        listed, profiles = listed.where(on_day), landing.profile_columns(lines_of(listed.where(on_day)))
     else:
-        profiles = landing.profile_columns(lines)
+        profiles = landing.profile_columns(lines_of(None))
 
     with store.new_version(spark, catalog_folder) as version:
         listed, profiles = version.write_all(files=listed.select("file_path", "fingerprint"), profiles=profiles)
@@ -63,17 +96,18 @@ def refresh(
     return version
 
 
-def read_table(crawled: store.Version, lines: DataFrame, folder: str) -> DataFrame:
+def read_table(crawled: store.Version, landed: DataFrame | Area, folder: str) -> DataFrame:
     """A folder's registered files as one table. Every partition has the table's merged, inferred schema."""
     columns = crawled.read("columns").where(F.col("folder") == folder).orderBy("ordinal")
     types = dict(columns.select("column_name", "data_type").collect())
-    registered = crawled.read("files").where(landing.folder() == folder)
-    layouts = landing.layouts(lines).join(registered, "file_path", "left_semi")
-    return landing.align(lines.where(landing.folder() == folder), layouts, landing.with_new_columns({}, types))
+    registered = Area.of(landed).lines_of(crawled.read("files").where(landing.folder() == folder))
+    return landing.align(registered, landing.layouts(registered), landing.with_new_columns({}, types))
 
 
 @cleaning_up()
-def declare_tables(crawled: store.Version, lines: DataFrame, output: str, database: str = DATABASE) -> store.Version:
+def declare_tables(
+    crawled: store.Version, landed: DataFrame | Area, output: str, database: str = DATABASE
+) -> store.Version:
     """Declare every folder of a fresh crawl as a typed SQL table, partitioned by ``landed_on``.
 
     Files without a day are left out. The rows are kept as Parquet below ``output``, and a day is converted again only
@@ -81,7 +115,7 @@ def declare_tables(crawled: store.Version, lines: DataFrame, output: str, databa
     underscores for what a name cannot hold or to avoid a table of someone else's. Crawled tables whose files are all
     gone are dropped. The notes give each folder's ``table`` and its ``columns`` by header name.
     """
-    spark = lines.sparkSession
+    spark, area = crawled.spark, Area.of(landed)
     earlier = store.latest(spark, output)
     profiles = crawled.read("profiles").where(landing.landed_on().isNotNull())
     types = {}
@@ -103,9 +137,10 @@ def declare_tables(crawled: store.Version, lines: DataFrame, output: str, databa
             sources = {day: repr((digest, *map(columns.get, names))) for of, day, digest, names in days if of == folder}
             stored = earlier.notes.get(folder, {}).get("days", {}) if earlier else {}
             due = [day for day in sources if stored.get(day, {}).get("source") != sources[day]]
-            due_lines = lines.where((landing.folder() == folder) & landing.landed_on().cast("string").isin(due))
-            layouts = landing.layouts(due_lines).join(crawled.read("files"), "file_path", "left_semi")
-            version.write(f"t_{table}", landing.align(due_lines, layouts, columns).drop(*ORIGIN), ["landed_on"])
+            is_due = (landing.folder() == folder) & landing.landed_on().cast("string").isin(due)
+            due_lines = area.lines_of(crawled.read("files").where(is_due))
+            rows = landing.align(due_lines, landing.layouts(due_lines), columns).drop(*ORIGIN)
+            version.write(f"t_{table}", rows, partition_by=["landed_on"])
             for day in due:
                 stored[day] = {"source": sources[day], "folder": f"{version.location(f't_{table}')}/landed_on={day}"}
             version.notes[folder] = {"table": table, "columns": columns, "days": {day: stored[day] for day in sources}}
@@ -128,7 +163,7 @@ def _table_name(folder: str, taken: Container[str]) -> str:
 
 @cleaning_up()
 def merge_folder(
-    lines: DataFrame,
+    landed: DataFrame | Area,
     table_folder: str,
     folder: str = "ratings",
     known_columns: Mapping[str, tuple[str, str]] = landing.RATING_COLUMNS,
@@ -141,12 +176,14 @@ def merge_folder(
     a changed file are rewritten: ``read_merged`` reads the others under the table's latest schema. Given
     ``max_columns``, more names than that are refused, as a sign that first lines are data and not headers.
     """
-    spark = lines.sparkSession
+    listed, lines_of = Area.of(landed)
+    spark = listed.sparkSession
     earlier = store.latest(spark, table_folder)
-    lines = lines.where(F.col("file_path").startswith(f"{folder}/"))
-    due = landing.list_files(lines).join(landing.layouts(lines), "file_path", "left")
-    merged = earlier.read("files") if earlier else due.drop("header").limit(0)
-    due = materialize(due.join(merged, ["file_path", "fingerprint"], "left_anti"), "due-files")
+    merged = earlier.read("files") if earlier else tables.literal(spark, [], _MERGED_FILES)
+    listed = listed.where(F.col("file_path").startswith(f"{folder}/"))
+    due = materialize(listed.join(merged, ["file_path", "fingerprint"], "left_anti"), "due-files")
+    due_lines = lines_of(due)
+    due = materialize(due.join(landing.layouts(due_lines), "file_path", "left"), "due-layouts")
     replaced = merged.join(due, "file_path", "left_semi")
     merged = merged.join(due, "file_path", "left_anti").unionByName(due.drop("header"))
 
@@ -156,7 +193,7 @@ def merge_folder(
     columns = earlier.notes["columns"] if earlier else known_columns
     columns = {name: column for name, column in columns.items() if name in names or name in known_columns}
     columns = landing.with_new_columns(columns, dict.fromkeys(sorted(names), "string"), [_BATCH])
-    rows, parts = landing.align(lines, due.drop("fingerprint"), columns), []
+    rows, parts = landing.align(due_lines, due.drop("fingerprint"), columns), []
     if earlier:
         days = [day for (day,) in replaced.select(landing.landed_on()).distinct().collect()]
         stale = [part for part in earlier.notes["parts"] if _day_of(part) in days]

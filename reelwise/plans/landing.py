@@ -11,12 +11,12 @@ from reelwise.operators import landing
 from reelwise.operators.landing import RATING_COLUMNS
 from reelwise.operators.parsing import ORIGIN
 from reelwise.plans.sql_terms import LANDED, boolean, decimal, integer
-from reelwise.sources import lines, tables
+from reelwise.sources import tables
 from reelwise.sources.workspace import new_folder, output_folder
 
 
-def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.read(spark, tables.path(data_dir, "landing_lines"))
+def _landed(spark: SparkSession, data_dir: str) -> crawl.Area:
+    return crawl.Area.at(spark, tables.path(data_dir, "landing_lines"))
 
 
 def infer_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

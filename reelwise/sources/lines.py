@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +26,14 @@ _LEAST_TASK_BYTES = 512 << 10
 def read(spark: SparkSession, path: str, partitions: int | None = None, numbered: bool = True) -> DataFrame:
     """The lines at a path: a table of lines if it ends in ``.parquet``, or else a text file or all below a folder.
 
-    Numbering the lines of text files takes a copy of them. A caller that only needs to know the headers can do
-    without ``numbered``: the files are then read straight, and line_no is null after line 1.
+    A text file's file_path is relative to that folder. Numbering its lines takes a copy of them, so a caller that
+    only needs to know the headers can do without ``numbered``: line_no is then null after line 1.
 
     ``partitions`` spreads the lines over that many tasks. Without it they stay in the splits that Spark reads,
     unless a table has too few of those to keep the cores busy with parsing.
     """
     if not is_table(path):
-        lines = _numbered_lines(spark, path) if numbered else _lines_with_marked_headers(spark, path)
+        lines = read_text_files(spark, path) if numbered else _lines_with_marked_headers(spark, path)
         return lines.repartition(partitions) if partitions else lines
     lines = spark.read.schema(schemas.LINES).parquet(path)
     if partitions is None:
@@ -48,6 +48,32 @@ def is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def list_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file_path at a path, with a ``fingerprint`` of its size and time. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    listing = listing.withColumn("uri", F.col("_metadata.file_path"))
+    return listing.select(_file_path(spark, path), F.xxhash64("uri", "length", "modificationTime").alias("fingerprint"))
+
+
+def read_text_files(spark: SparkSession, path: str, only: Collection[str] | None = None) -> DataFrame:
+    """The numbered lines of the text files at a path. Given ``only`` some file_paths, no other file is opened.
+
+    Lines are counted per split and offset by the splits before it, so no file is sorted or read by one task. The scan
+    is written out first, as the numbers must come from one reading.
+    """
+    scan = _scan(spark, path) if only is None else _scan(spark, path).where(_file_path(spark, path).isin(*only))
+    scanned = materialize(scan.withColumn("serial", F.monotonically_increasing_id()), "lines")
+    lines_before = F.sum("n").over(Window.partitionBy("uri").orderBy("split")) - F.col("n")
+    splits = (
+        scanned.groupBy("uri", "split")
+        .agg(F.count("*").alias("n"), F.min("serial").alias("first_serial"))
+        .select("uri", "split", _file_path(spark, path), (lines_before + 1 - F.col("first_serial")).alias("shift"))
+    )
+    # This has a row per split, as has the list that Spark held in memory to plan the scan.
+    numbered = scanned.join(F.broadcast(materialize(splits, "splits")), ["uri", "split"])
+    return numbered.select("file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
+
+
 def write_text_files(lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -> None:
     """Write the lines, unchanged and in order, as the files that they came from, below a new folder.
 
@@ -99,20 +125,3 @@ def _lines_with_marked_headers(spark: SparkSession, path: str) -> DataFrame:
     line_no = F.when(F.col("opens_split") & (F.col("split") == 0), F.lit(1).cast("long")).alias("line_no")
     marked = _scan(spark, path).withColumn("opens_split", opens_split)
     return marked.select(_file_path(spark, path), line_no, "line_text")
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines are counted per split and offset by the splits before it, so no file is sorted or read by one task.
-
-    The scan is written out first, as the numbers must come from one reading.
-    """
-    scanned = materialize(_scan(spark, path).withColumn("serial", F.monotonically_increasing_id()), "lines")
-    lines_before = F.sum("n").over(Window.partitionBy("uri").orderBy("split")) - F.col("n")
-    splits = (
-        scanned.groupBy("uri", "split")
-        .agg(F.count("*").alias("n"), F.min("serial").alias("first_serial"))
-        .select("uri", "split", _file_path(spark, path), (lines_before + 1 - F.col("first_serial")).alias("shift"))
-    )
-    # This has a row per split, as has the list that Spark held in memory to plan the scan.
-    numbered = scanned.join(F.broadcast(materialize(splits, "splits")), ["uri", "split"])
-    return numbered.select("file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
