@@ -7,20 +7,21 @@ string of a special token.
 import json
 import os
 import re
+from collections.abc import Iterable
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from reelwise.functions import arrays
 from reelwise.llm import batches
 from reelwise.llm.batches import Units
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 SPECIAL_MARK = " "
 
-_PROBE = "It's a  probe,\n\n of 1234 \t words  : café 'til ΟΔΟΣ \n"
+_PROBE = "It's a  probe,\n\n of 1234 \t words\u00a0 : café 'til ΟΔΟΣ \n"
 
 
 def path_of(file_name: str, folder: str | None = None) -> str:
@@ -49,9 +50,9 @@ def split(tokenizer: Tokenizer, texts: pa.Array) -> Units:
     The tokenizer's own normalizer and pattern do the work, but see each distinct word of the batch only once.
     """
     stretches = _stretches(texts)
-    nested = pa.array(_split_each(tokenizer, stretches.distinct.to_numpy(False)), pa.list_(pa.string()))
-    encoded = nested.flatten().dictionary_encode()
-    return Units(encoded.dictionary, *batches.expand(stretches, encoded.indices.to_numpy(), arrays.list_lengths(nested)))
+    units, counts = _split_each(tokenizer, stretches.distinct.to_numpy(False))
+    encoded = pa.array(units, pa.string()).dictionary_encode()
+    return Units(encoded.dictionary, *batches.expand(stretches, encoded.indices.to_numpy(), counts))
 
 
 def _stretches(texts: pa.Array) -> Units:
@@ -69,16 +70,19 @@ def _stretches(texts: pa.Array) -> Units:
     return Units(encoded.dictionary.cast(pa.large_string()), encoded.indices.to_numpy(), lengths)
 
 
-def _split_each(tokenizer: Tokenizer, texts) -> list[list[str]]:
+def _split_each(tokenizer: Tokenizer, texts: Iterable[str]) -> tuple[list[str], np.ndarray]:
+    """The pre-tokens of all texts end to end, and the number that each text has."""
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
     pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
-    specials = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
-    around_specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})").split
-
-    def of(text: str) -> list[str]:
-        found = []
-        for place, part in enumerate(around_specials(text)):
-            found += [SPECIAL_MARK + part] if place % 2 else [unit for unit, _ in pre_tokenize(normalize(part))]
-        return found
-
-    return [of(text) for text in texts]
+    contents = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    find_special = re.compile("|".join(map(re.escape, contents)) or "(?!)").search
+    units, ends, without_offsets = [], [0], itemgetter(0)
+    for text in texts:
+        start = 0
+        while special := find_special(text, start):
+            units += map(without_offsets, pre_tokenize(normalize(text[start : special.start()])))
+            units.append(SPECIAL_MARK + special[0])
+            start = special.end()
+        units += map(without_offsets, pre_tokenize(normalize(text[start:])))
+        ends.append(len(units))
+    return units, np.diff(ends)

@@ -37,29 +37,20 @@ def count_tokens(
     """
     context = documents.sparkSession.sparkContext
     tokenizer = context.broadcast(pre_tokens.load(tokenizer_path))
-    texts = documents.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("tag"), F.make_valid_utf8("text").alias("text")
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     share = probe_documents / max(texts.count(), probe_documents)
     common = context.broadcast(_common_pre_tokens(texts.sample(share, seed=0), tokenizer, n_common))
 
-    schema = "doc_id long, tag long, n_bytes long, pre_token string, frequency long"
-    frequencies = materialize(texts.mapInArrow(partial(_frequencies, tokenizer, common), schema), "pre-tokens")
+    # A serial number stands for each row. It is written down once, so a task that is run again cannot change it.
+    numbered = texts.withColumn("serial", F.monotonically_increasing_id())
+    schema = "serial long, doc_id long, n_bytes long, pre_token string, frequency long"
+    frequencies = materialize(numbered.mapInArrow(partial(_frequencies, tokenizer, common), schema), "pre-tokens")
     rare = frequencies.where(F.col("pre_token").isNotNull())
     pieces = rare.select("pre_token").distinct().withColumn("n_pieces", _n_pieces(tokenizer))
-    settled = frequencies.where(F.col("pre_token").isNull()).withColumn("n_pieces", F.lit(1))
-    totals = (
-        frames.skew_join(rare, pieces, "pre_token")
-        .unionByName(settled)
-        .groupBy("doc_id", "tag")
-        .agg(
-            F.count("n_bytes").alias("copies"),
-            F.max("n_bytes").alias("n_bytes"),
-            F.sum(F.col("frequency") * F.col("n_pieces")).alias("total"),
-        )
-    )
-    each_copy = F.explode(F.array_repeat(F.expr("total div copies"), F.col("copies").cast("int")))
-    return totals.select("doc_id", "n_bytes", each_copy.alias("n_tokens"))
+    of_rare = frames.skew_join(rare, pieces, "pre_token").groupBy("serial")
+    of_rare = of_rare.agg(F.sum(F.col("frequency") * F.col("n_pieces")).alias("of_rare"))
+    per_row = frequencies.where(F.col("pre_token").isNull()).join(of_rare, "serial", "left")
+    return per_row.select("doc_id", "n_bytes", (F.col("frequency") + F.zeroifnull("of_rare")).alias("n_tokens"))
 
 
 def _n_pieces(tokenizer: Broadcast) -> Column:
@@ -98,17 +89,23 @@ def _frequencies(tokenizer: Broadcast, common: Broadcast, rows: Iterator[pa.Reco
         units = pre_tokens.split(tokenizer.value, piece["text"])
         matches = pc.index_in(units.distinct, value_set=common.value["pre_token"].combine_chunks())
         n_pieces = common.value["n_pieces"].take(matches).fill_null(-1).to_numpy()[units.codes]
-        keys = piece.select(["doc_id", "tag"])
-        yield (
-            keys.append_column("n_bytes", pc.binary_length(piece["text"]).fill_null(0).cast(pa.int64()))
-            .append_column("pre_token", pa.nulls(len(keys), pa.string()))
-            .append_column("frequency", pa.array(batches.run_sums(n_pieces.clip(0), units.lengths)))
+        yield pa.record_batch(
+            {
+                "serial": piece["serial"],
+                "doc_id": piece["doc_id"],
+                "n_bytes": pc.binary_length(piece["text"]).fill_null(0).cast(pa.int64()),
+                "pre_token": pa.nulls(len(piece), pa.string()),
+                "frequency": batches.run_sums(n_pieces.clip(0), units.lengths),
+            }
         )
         is_rare = n_pieces < 0
         pairs, frequency = np.unique(units.owners()[is_rare] << 32 | units.codes[is_rare], return_counts=True)
-        yield (
-            keys.take(pairs >> 32)
-            .append_column("n_bytes", pa.nulls(len(pairs), pa.int64()))
-            .append_column("pre_token", units.distinct.take(pairs & 0xFFFFFFFF))
-            .append_column("frequency", pa.array(frequency))
+        yield pa.record_batch(
+            {
+                "serial": piece["serial"].take(pairs >> 32),
+                "doc_id": pa.nulls(len(pairs), pa.int64()),
+                "n_bytes": pa.nulls(len(pairs), pa.int64()),
+                "pre_token": units.distinct.take(pairs & 0xFFFFFFFF),
+                "frequency": frequency,
+            }
         )
