@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelwise.llm import exact_search, mtree, queries, reference_sql
+from reelwise.llm import exact_search, mtree, queries, query_sql
 from reelwise.sources import tables
 from tests.llm.support import assert_starts_as_sql, with_clashing_columns
 from tests.support import rows
@@ -85,4 +85,4 @@ def test_only_finite_vectors_are_quantized(spark):
 
 
 def test_the_embeddings_neighbours_match_sql(spark, corpus_dir):
-    assert_starts_as_sql(queries.nearest_vectors(spark, corpus_dir), reference_sql.NEAREST_VECTORS_SQL, corpus_dir)
+    assert_starts_as_sql(queries.nearest_vectors(spark, corpus_dir), query_sql.NEAREST_VECTORS_SQL, corpus_dir)

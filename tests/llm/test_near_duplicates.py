@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.llm import components, frames, near_duplicates, queries, reference_sql
+from reelwise.llm import components, frames, near_duplicates, queries, query_sql
 from reelwise.sources import tables
 from tests.llm.support import assert_starts_as_sql, odd_rows, prose, texts_of, with_clashing_columns
 from tests.support import bag, final_plan, rows
@@ -69,7 +69,7 @@ def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
 
 def test_the_corpus_groups_match_sql(spark, corpus_dir):
     found = queries.group_near_duplicates(spark, corpus_dir)
-    assert_starts_as_sql(found, reference_sql.NEAR_DUPLICATE_GROUPS_SQL, corpus_dir)
+    assert_starts_as_sql(found, query_sql.NEAR_DUPLICATE_GROUPS_SQL, corpus_dir)
 
 
 def test_odd_texts(spark):

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from reelwise.llm import quality_rules, queries, reference_sql
+from reelwise.llm import quality_rules, queries, query_sql
 from tests.llm.support import assert_starts_as_sql, documents_of, odd_rows, prose, with_clashing_columns
 from tests.support import bag, final_plan
 
@@ -68,7 +68,7 @@ def test_the_limit_grows_with_the_host_up_to_its_ceiling(spark):
 
 def test_the_corpus_measures_match_sql_and_no_python_runs(spark, corpus_dir):
     result = queries.apply_quality_rules(spark, corpus_dir)
-    assert_starts_as_sql(result, reference_sql.TEXT_MEASURES_SQL, corpus_dir)
+    assert_starts_as_sql(result, query_sql.TEXT_MEASURES_SQL, corpus_dir)
     outcomes = bag(result.select("base_failed", "kept"))
     assert not outcomes[True, True] and outcomes[False, True] > 100 * outcomes[False, False]
     measured = quality_rules._measures(queries.read(spark, corpus_dir, "documents"), "source")

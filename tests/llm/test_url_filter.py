@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelwise.llm import queries, reference_sql, url_filter
+from reelwise.llm import queries, query_sql, url_filter
 from reelwise.llm.url_filter import ALLOW, BLOCK, Propagation, Rule
 from reelwise.sources import tables
 from tests.llm.support import assert_starts_as_sql, prose, with_clashing_columns
@@ -97,7 +97,7 @@ def test_of_equally_long_rules_the_first_wins(spark):
 
 def test_the_pages_rules_match_sql_and_no_python_runs(spark, corpus_dir):
     result = queries.filter_urls(spark, corpus_dir)
-    assert_starts_as_sql(result, reference_sql.FITTING_URL_RULES_SQL, corpus_dir)
+    assert_starts_as_sql(result, query_sql.FITTING_URL_RULES_SQL, corpus_dir)
     verdicts = {(rule.host + rule.path, rule.verdict) for rule in queries.URL_RULES} | {(None, ALLOW), (None, BLOCK)}
     assert set(rows(result.select("rule", "verdict"))) == verdicts
     assert not re.search("Python|Arrow|Pandas", final_plan(result))
