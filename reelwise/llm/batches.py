@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 8 << 20
+# Working on a piece of text takes up to forty times its size.
+PIECE_BYTES = 2 << 20
 
 
 class Units(NamedTuple):
@@ -35,6 +36,8 @@ def text_pieces(batches: Iterable[pa.RecordBatch], row_bytes: int = 0) -> Iterat
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in cuts(sizes + row_bytes, PIECE_BYTES))
+    # The worker lives on after its task, and would keep the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

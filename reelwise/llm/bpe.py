@@ -19,7 +19,7 @@ from reelwise.functions import arrays
 from reelwise.llm import batches, pre_tokens
 
 _NO_MERGE = np.iinfo(np.int32).max
-_IDS_AT_ONCE = 2 << 20
+_IDS_AT_ONCE = batches.PIECE_BYTES // 4
 
 # The byte-level alphabet: printable Latin-1 bytes stand for themselves, and the others take the letters from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
