@@ -34,6 +34,10 @@ from reelwise.sources.workspace import Scratch, materialize
 BLOCK_SHINGLES = 1_000_000
 _LEAST_WEIGHT = 1000
 
+# Texts that would fit into fewer blocks are still dealt into up to this many small ones, to keep more tasks busy.
+_SPREAD_BLOCKS = 16
+_SMALL_BLOCK_TEXTS = 100
+
 _VERTEX = "struct<id: long, tag: long>"
 _ARROW_VERTEX = pa.struct({"id": pa.int64(), "tag": pa.int64()})
 _LINKS_AT_ONCE = 50_000
@@ -54,9 +58,8 @@ def find_groups(
     """
     grouped = _grouped(documents, similarity, block_shingles)
     component_id = F.when(F.col("root.id") == F.col("vertex.id"), F.col("doc_id")).otherwise(F.col("root.id"))
-    return grouped.select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    kept = component_id.eqNullSafe(F.col("doc_id"))
+    return grouped.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
 
 
 def deduplicate(
@@ -167,7 +170,8 @@ def _outsiders_ask(members: DataFrame, roots: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
-    return skew_join(rooted, largest, "pivot").select(*rooted.columns, (F.col("root") != F.col("largest")).alias("asks"))
+    asks = F.col("root") != F.col("largest")
+    return skew_join(rooted, largest, "pivot").select(*rooted.columns, asks.alias("asks"))
 
 
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -175,7 +179,8 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     asks = F.col("asks")
 
     def n_blocks(chosen: Column) -> Column:
-        return F.least(F.ceil(F.sum(F.when(chosen, F.col("weight"))) / block_shingles), F.count_if(chosen))
+        needed = F.least(F.ceil(F.sum(F.when(chosen, F.col("weight"))) / block_shingles), F.count_if(chosen))
+        return F.greatest(needed, F.least(F.ceil(F.count_if(chosen) / _SMALL_BLOCK_TEXTS), F.lit(_SPREAD_BLOCKS)))
 
     sizes = members.groupBy("pivot").agg(
         n_blocks(asks).alias("n_asking"), n_blocks(~asks).alias("n_other"), F.count_if(asks).alias("n_askers")
