@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.sources.workspace import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = (1 << 63) - 1
 
@@ -50,6 +52,20 @@ def skew_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner")
     return facts.join(lookup.withColumn(key, F.explode(F.array(key))), key, how)
 
 
+def most_frequent(tallies: DataFrame, key: str, most: int) -> DataFrame:
+    """The at most ``most`` keys with the highest sums of a column ``n``. Those tied for last are left out.
+
+    A limit would send every partition's best rows to one task. Here only the distinct sums meet, and there are fewer of
+    these than the root of twice their total.
+    """
+    counts = materialize(tallies.groupBy(key).agg(F.sum("n").alias("n")), "counts")
+    n_keys = 0
+    for n, with_this_sum in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        if (n_keys := n_keys + with_this_sum) > most:
+            return counts.where(F.col("n") > n).select(key)
+    return counts.select(key)
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees an action's shuffle files when it ends, and not at some later garbage collection.

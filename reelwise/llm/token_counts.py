@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm import batches, frames, pre_tokens
-from reelwise.sources.workspace import materialize
+from reelwise.sources.workspace import cleaning_up, materialize
 
 _LONGEST_COMMON = 32
 
@@ -32,7 +32,7 @@ def count_tokens(
     or empty text has no bytes and no tokens. Rows that repeat, share a doc_id or have none each get their own row.
     An empty table gives an empty result, and other columns are ignored.
 
-    The ``n_common`` most frequent pre-tokens of about ``probe_documents`` documents are the broadcast ones. Neither
+    Up to ``n_common`` frequent pre-tokens of about ``probe_documents`` documents are the broadcast ones. Neither
     setting changes a count.
     """
     context = documents.sparkSession.sparkContext
@@ -63,6 +63,7 @@ def _n_pieces(tokenizer: Broadcast) -> Column:
     return n_pieces("pre_token")
 
 
+@cleaning_up()
 def _common_pre_tokens(texts: DataFrame, tokenizer: Broadcast, most: int) -> pa.Table:
     """(pre_token, n_pieces) of the most frequent short pre-tokens."""
 
@@ -71,16 +72,8 @@ def _common_pre_tokens(texts: DataFrame, tokenizer: Broadcast, most: int) -> pa.
             units = pre_tokens.split(tokenizer.value, piece["text"])
             yield pa.record_batch({"pre_token": units.distinct, "n": np.bincount(units.codes)})
 
-    return (
-        texts.mapInArrow(tally, "pre_token string, n long")
-        .where(F.length("pre_token") <= _LONGEST_COMMON)
-        .groupBy("pre_token")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "pre_token")
-        .limit(most)
-        .select("pre_token", _n_pieces(tokenizer).alias("n_pieces"))
-        .toArrow()
-    )
+    tallies = texts.mapInArrow(tally, "pre_token string, n long").where(F.length("pre_token") <= _LONGEST_COMMON)
+    return frames.most_frequent(tallies, "pre_token", most).withColumn("n_pieces", _n_pieces(tokenizer)).toArrow()
 
 
 def _frequencies(tokenizer: Broadcast, common: Broadcast, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

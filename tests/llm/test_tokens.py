@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from reelwise.llm import batches, bpe, pre_tokens, queries, token_counts
 from reelwise.sources import tables
-from tests.llm.support import odd_rows, read, texts_of, with_clashing_columns
+from tests.llm.support import odd_rows, prose, read, texts_of, with_clashing_columns
 from tests.support import bag, final_plan, rows
 
 BYTES, WORDS = map(pre_tokens.path_of, (queries.ENCODING_TOKENIZER, queries.COUNTING_TOKENIZER))
@@ -55,6 +55,13 @@ def test_the_corpus_is_counted_as_the_library_does(spark, corpus_dir):
     assert sorted(rows(queries.count_tokens(spark, corpus_dir))) == sorted(expected)
 
 
+def test_no_frequent_pre_token_is_shuffled(spark, working_tables):
+    texts = texts_of(spark, [(n, f"{prose(0, 30)} {prose(1 + n, 30)}") for n in range(200)]).repartition(6)
+    token_counts.count_tokens(texts, WORDS, n_common=40)
+    shuffled = Counter(row.pre_token for row in working_tables[-1].dropna(subset="pre_token").collect())
+    assert len(shuffled) > 5000 and max(shuffled.values()) < 5
+
+
 def test_odd_rows_are_encoded_as_the_library_does_and_decode_to_themselves(spark):
     encoded = bpe.encode(with_clashing_columns(texts_of(spark, odd_rows())), BYTES)
     found = rows(encoded.withColumn("text", bpe.decode(spark, "ids", BYTES)))
