@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
-from reelwise.llm import batches
+from reelwise.llm import batches, frames
 from reelwise.llm.batches import Units
 
 _NONZEROS = 8
@@ -60,7 +60,7 @@ class WordSpace:
 
 
 def fit(texts: DataFrame, n_words: int, width: int, seed: int) -> WordSpace:
-    """The space of the ``n_words`` most frequent words in a column ``text``."""
+    """The space of the up to ``n_words`` most frequent words in a column ``text``."""
     vocabulary = _frequent_words(texts, n_words)
     first_word = _N_SHAPES + _N_LENGTHS
     random = np.random.default_rng(seed)
@@ -101,8 +101,7 @@ def _frequent_words(texts: DataFrame, most: int) -> pa.Array:
             yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes)})
 
     counts = texts.select("text").mapInArrow(tally, "word string, n long").where(F.length("word") < _N_LENGTHS)
-    frequent = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
-    return frequent.toArrow()["word"].combine_chunks()
+    return frames.most_frequent(counts, "word", most).toArrow()["word"].combine_chunks().sort()
 
 
 def _traits(words: Units, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
