@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reelwise.llm import batches
@@ -38,21 +39,30 @@ def load(path: str) -> Tokenizer:
     for token in spec["added_tokens"]:
         if " " in token["content"] or any(token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError(f"{path} matches {token['content']!r} by its surroundings")
-    probed = split(tokenizer, pa.array([_PROBE]))
-    if probed.distinct.take(probed.codes).to_pylist() != _split_each(tokenizer, [_PROBE])[0]:
-        raise ValueError(f"{path} has pre-tokens that run on past the end of a word")
+    probe = " ".join([_PROBE, *re.findall("[a-z]+", " ".join(spec["model"]["vocab"]))])
+    probed = split(tokenizer, pa.array([probe]))
+    if probed.distinct.take(probed.codes).to_pylist() != _split_each(tokenizer, [probe])[0]:
+        raise ValueError(f"{path} has pre-tokens that alter plain words or run on past the end of a word")
     return tokenizer
 
 
 def split(tokenizer: Tokenizer, texts: pa.Array) -> Units:
     """The pre-tokens of whole texts. A null text has none.
 
-    The tokenizer's own normalizer and pattern do the work, but see each distinct word of the batch only once.
+    The tokenizer's own normalizer and pattern do the work, but see each distinct word of the batch only once, and a
+    plain one not at all: a space and the letters a to z make one pre-token, which starts as that of " a" does.
     """
     stretches = _stretches(texts)
-    units, counts = _split_each(tokenizer, stretches.distinct.to_numpy(False))
-    encoded = pa.array(units, pa.string()).dictionary_encode()
-    return Units(encoded.dictionary, *batches.expand(stretches, encoded.indices.to_numpy(), counts))
+    is_plain = pc.match_substring_regex(stretches.distinct, r"\A [a-z]+\z").to_numpy(False)
+    lead = _split_each(tokenizer, [" a"])[0][0].removesuffix("a")
+    plain = pc.utf8_replace_slice(stretches.distinct.filter(is_plain), 0, 1, lead)
+    others, counts = _split_each(tokenizer, stretches.distinct.filter(~is_plain).to_numpy(False))
+    encoded = pa.concat_arrays([plain, pa.array(others, pa.string())]).dictionary_encode()
+
+    places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+    plain_first = stretches._replace(codes=places[stretches.codes])
+    counts = np.r_[np.ones(len(plain), np.int64), counts]
+    return Units(encoded.dictionary, *batches.expand(plain_first, encoded.indices.to_numpy(), counts))
 
 
 def _stretches(texts: pa.Array) -> Units:
@@ -67,7 +77,7 @@ def _stretches(texts: pa.Array) -> Units:
     bounds = np.flatnonzero(is_cut)
     encoded = batches.from_raw_bytes(content, bounds).dictionary_encode()
     lengths = np.diff(np.searchsorted(bounds, offsets))
-    return Units(encoded.dictionary.cast(pa.large_string()), encoded.indices.to_numpy(), lengths)
+    return Units(encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), lengths)
 
 
 def _split_each(tokenizer: Tokenizer, texts: Iterable[str]) -> tuple[list[str], np.ndarray]:
