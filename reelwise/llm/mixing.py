@@ -57,16 +57,17 @@ def mix(documents: DataFrame, weights: Weights, settings: Settings = Settings())
     share a doc_id or have none each count and get their own row. An empty table gives an empty result, and other
     columns are ignored. The result depends on the seed, but not on partitioning.
     """
-    return _mixed(documents, weights, settings).drop("row")
+    return _mixed(materialize(_sized(documents, settings.seed).drop("row"), "sizes"), weights, settings)
 
 
 def mixed_documents(documents: DataFrame, weights: Weights, settings: Settings = Settings()) -> DataFrame:
-    """The rows with all their columns, each as often as ``mix`` takes it.
+    """The rows with all their columns, each as often as ``mix`` takes it, and shuffled by the seed.
 
     Texts stay whole: the one in which a source's last block ends counts if at least half of it is taken.
     """
     copies = F.floor(F.try_divide("taken", "size") + 0.5).cast("int")
-    return _mixed(documents, weights, settings).select(F.inline(F.array_repeat("row", copies)))
+    mixed = _mixed(_sized(documents, settings.seed), weights, settings, "row")
+    return mixed.select(F.inline(F.array_repeat("row", copies)))
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], total: Fraction, most_epochs: int) -> list[Fraction]:
@@ -113,13 +114,11 @@ def _plan(sizes: Mapping[str | None, int], corpus_size: int, weights: Weights, s
     return list(zip(weights, map(float, shares), stretches))
 
 
-def _mixed(documents: DataFrame, weights: Weights, settings: Settings) -> DataFrame:
-    if not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("Weights must be finite and not negative")
-    spark = documents.sparkSession
+def _sized(documents: DataFrame, seed: int) -> DataFrame:
+    """Each row with its size, and its bucket and order in the seeded layout of its source."""
     key = frames.row_key("text")
-    lot = F.xxhash64(F.lit(settings.seed), key)
-    rows = documents.select(
+    lot = F.xxhash64(F.lit(seed), key)
+    return documents.select(
         "doc_id",
         frames.whole_row(),
         F.struct("source", F.shiftright(lot, 64 - _BUCKET_BITS).alias("number")).alias("bucket"),
@@ -127,6 +126,12 @@ def _mixed(documents: DataFrame, weights: Weights, settings: Settings) -> DataFr
         F.size(frames.words()).cast("long").alias("size"),
     )
 
+
+def _mixed(rows: DataFrame, weights: Weights, settings: Settings, *carried: str) -> DataFrame:
+    """The columns of ``mix`` for sized rows. What is collected and broadcast has one row for each given weight."""
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("Weights must be finite and not negative")
+    spark = rows.sparkSession
     buckets = materialize(rows.groupBy("bucket").agg(F.sum("size").alias("n_words")), "buckets")
     named = F.broadcast(tables.literal(spark, [(source,) for source in weights], "name string"))
     weighted = buckets.join(named, F.col("bucket.source").eqNullSafe(F.col("name")))
@@ -155,7 +160,7 @@ def _mixed(documents: DataFrame, weights: Weights, settings: Settings) -> DataFr
         F.aggregate("spans.n_words", F.lit(0).cast("long"), lambda total, n: total + n).alias("taken"),
         "bucket.source",
         "spans",
-        "row",
+        *carried,
     )
 
 
