@@ -18,6 +18,9 @@ from reelwise.sources.workspace import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# About how many of one host's links a task follows.
+PART_LINKS = 256
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?![^<>]*\bnofollow\b)(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#\s"'<>]+)"""
@@ -76,30 +79,38 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(links: DataFrame, seeds: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
     """(host, trust, distrust) of the hosts that anything reaches, from distinct (host, target) and (host, is_trusted).
 
-    Both scores spread in the same iterations, over a graph that holds each link once in either direction. Each
-    iteration is written to the shared folder.
+    Both scores spread in the same iterations, over a graph that holds each link once in either direction. The graph is
+    partitioned once, with a hub's links divided into parts, so an iteration shuffles only scores. Each is written to
+    the shared folder.
     """
-
-    def node(host: str, is_trusted: Column) -> Column:
-        return F.struct(F.col(host).alias("host"), is_trusted.alias("is_trusted"))
-
-    graph, states = Scratch(links.sparkSession), Scratch(links.sparkSession, keep=1)
-    forward = links.select(node("host", F.lit(True)).alias("node"), node("target", F.lit(True)).alias("next"))
-    edges = forward.union(links.select(node("target", F.lit(False)), node("host", F.lit(False))))
-    shares = edges.groupBy("node").agg((settings.damping / F.count("*")).alias("share"))
-    edges = graph.materialize(frames.skew_join(edges, shares, "node"), "edges")
-
-    start = seeds.select(node("host", F.col("is_trusted")).alias("node")).distinct()
+    spark = links.sparkSession
+    graph, states = Scratch(spark), Scratch(spark, keep=1)
+    forward = links.select(_node("host", F.lit(True)).alias("node"), _node("target", F.lit(True)).alias("next"))
+    edges = forward.union(links.select(_node("target", F.lit(False)), _node("host", F.lit(False))))
+    degrees = graph.materialize(edges.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
+    n_parts = F.ceil(F.col("degree") / PART_LINKS)
+    parted = edges.join(degrees, "node").select("node", F.pmod(F.xxhash64("next"), n_parts).alias("part"), "next")
+    placed = graph.materialize(parted, "edges").repartition("node", "part").sortWithinPartitions("node", "part")
+
+    def step(state: DataFrame) -> DataFrame:
+        amount = settings.damping * F.col("fresh") / F.col("degree")
+        each_part = F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1))
+        senders = state.where(F.col("fresh") > 0).join(degrees, "node").withColumn("part", each_part)
+        passed = placed.join(senders, ["node", "part"]).select("next", amount, amount)
+        both = state.withColumn("fresh", F.lit(0.0)).union(passed)
+        return both.groupBy("node").agg(F.sum("fresh").alias("fresh"), F.sum("total").alias("total"))
+
+    start = seeds.select(_node("host", F.col("is_trusted")).alias("node")).distinct()
     state = states.materialize(start.withColumns({"fresh": F.lit(1.0), "total": F.lit(1.0)}), "scores")
-    for _ in range(settings.most_steps):
-        amount = F.col("fresh") * F.col("share")
-        passed = edges.join(state.where(F.col("fresh") > 0), "node").select("next", amount, amount)
-        held = state.withColumn("fresh", F.lit(0.0))
-        summed = held.union(passed).groupBy("node").agg(F.sum("fresh").alias("fresh"), F.sum("total").alias("total"))
-        state = states.materialize(summed, "scores")
-        if state.where(F.col("fresh") > settings.tolerance).isEmpty():
-            break
-    graph.clear()
+    placed.persist()
+    try:
+        for _ in range(settings.most_steps):
+            state = states.materialize(step(state), "scores")
+            if state.where(F.col("fresh") > settings.tolerance).isEmpty():
+                break
+    finally:
+        placed.unpersist()
+        graph.clear()
 
     def score(chosen: Column) -> Column:
         # Rounding hides the order in which the amounts were added.
@@ -139,6 +150,11 @@ def judge(
     return scored.select(*urls.columns, rule["name"].alias("rule"), verdict.alias("verdict"), "trust", "distrust")
 
 
+def _node(host: str, is_trusted: Column) -> Column:
+    """A host in the graph of trust, or in that of distrust."""
+    return F.struct(F.col(host).alias("host"), is_trusted.alias("is_trusted"))
+
+
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, _UPPER, _UPPER.lower())
 

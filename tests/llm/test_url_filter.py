@@ -10,6 +10,7 @@ import pytest
 from reelwise.llm import queries, query_sql, url_filter
 from reelwise.llm.url_filter import ALLOW, BLOCK, Propagation, Rule
 from reelwise.sources import tables
+from reelwise.sources.workspace import Scratch
 from tests.llm.support import assert_starts_as_sql, prose, with_clashing_columns
 from tests.support import bag, final_plan, rows
 
@@ -71,7 +72,8 @@ def test_distrust_flows_against_links_unless_trust_outweighs_it(spark):
     }
 
 
-def test_scores_are_personalised_page_rank_on_a_graph_with_a_hub(spark, no_broadcast):
+def test_scores_are_personalised_page_rank_on_a_graph_with_a_hub(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(url_filter, "PART_LINKS", 4)
     draw, n = random.Random(0), 40
     links = {(draw.randrange(n), draw.choice([0, draw.randrange(n)])) for _ in range(120)}
     adjacent = np.zeros((n, n))
@@ -89,6 +91,20 @@ def test_scores_are_personalised_page_rank_on_a_graph_with_a_hub(spark, no_broad
     assert found == pytest.approx(np.array([page_rank(adjacent, [1, 2]), page_rank(adjacent.T, [0])]), abs=1e-9)
 
 
+def test_an_iteration_does_not_shuffle_the_graph(spark, no_broadcast, monkeypatch):
+    plans, materialize = [], Scratch.materialize
+
+    def watching(scratch, table, name):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return materialize(scratch, table, name)
+
+    monkeypatch.setattr(Scratch, "materialize", watching)
+    seeds = tables.literal(spark, [("a", True)], "host string, is_trusted boolean")
+    url_filter.propagate(tables.literal(spark, [("a", "b")], "host string, target string"), seeds)
+    above_the_graph, cached, _ = plans[-1].partition("InMemoryTableScan")
+    assert cached and "Exchange" not in above_the_graph.rpartition("Join")[2]
+
+
 def test_of_equally_long_rules_the_first_wins(spark):
     rules = [Rule(BLOCK, "a.b", "/"), Rule(ALLOW, "b", "/xy")]
     found = url_filter.judge(pages_of(spark, [(1, "http://a.b/xy", None)]), rules)
