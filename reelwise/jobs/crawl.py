@@ -117,41 +117,51 @@ def declare_tables(
     """
     spark, area = crawled.spark, Area.of(landed)
     earlier = store.latest(spark, output)
+    labels = catalog.labels(spark, database)
+    taken = {name for name, label in labels.items() if label != CRAWLED}
+    with store.new_version(spark, output) as version:
+        for folder, (columns, sources) in _folders(crawled).items():
+            taken.add(table := _table_name(folder, taken))
+            stored = earlier.notes.get(folder, {}).get("days", {}) if earlier else {}
+            days = {day: part for day, part in stored.items() if part["source"] == sources.get(day)}
+            if due := sorted(sources.keys() - days.keys()):
+                is_due = (landing.folder() == folder) & landing.landed_on().cast("string").isin(due)
+                due_lines = area.lines_of(crawled.read("files").where(is_due))
+                rows = landing.align(due_lines, landing.layouts(due_lines), columns).drop(*ORIGIN)
+                location = f"{output}/data/{_new_batch()}"
+                rows.write.partitionBy("landed_on").parquet(location)
+                days |= {day: {"source": sources[day], "folder": f"{location}/landed_on={day}"} for day in due}
+            version.notes[folder] = {"table": table, "columns": columns, "days": days}
+
+    for entry in version.notes.values():
+        folders = {datetime.date.fromisoformat(day): part["folder"] for day, part in entry["days"].items()}
+        types = dict(entry["columns"].values())
+        catalog.declare_daily_table(spark, folders, types, "landed_on", database, entry["table"], CRAWLED)
+    for name in labels.keys() - taken:
+        catalog.drop_table(spark, f"{database}.{name}")
+    return version
+
+
+def _folders(crawled: store.Version) -> dict[str, tuple[dict, dict[str, str]]]:
+    """Per folder, the columns of its dated files, and for each day a text that changes whenever its rows would."""
     profiles = crawled.read("profiles").where(landing.landed_on().isNotNull())
     types = {}
     for column in landing.table_columns(profiles).orderBy("folder", "ordinal").collect():
         types.setdefault(column.folder, {})[column.column_name] = column.data_type
+    folders = {folder: (landing.with_new_columns({}, column_types), {}) for folder, column_types in types.items()}
     days = (
         profiles.join(crawled.read("files"), "file_path")
         .groupBy(landing.folder().alias("folder"), landing.landed_on().cast("string").alias("day"))
         .agg(F.bit_xor(F.xxhash64("fingerprint", "position")), F.sort_array(F.collect_set("column_name")))
-        .collect()
     )
+    for folder, day, digest, names in days.collect():
+        columns, sources = folders[folder]
+        sources[day] = repr((digest, *map(columns.get, names)))
+    return folders
 
-    labels = catalog.labels(spark, database)
-    taken = {name for name, label in labels.items() if label != CRAWLED}
-    with store.new_version(spark, output) as version:
-        for folder, column_types in types.items():
-            table, columns = _table_name(folder, taken), landing.with_new_columns({}, column_types)
-            taken.add(table)
-            sources = {day: repr((digest, *map(columns.get, names))) for of, day, digest, names in days if of == folder}
-            stored = earlier.notes.get(folder, {}).get("days", {}) if earlier else {}
-            due = [day for day in sources if stored.get(day, {}).get("source") != sources[day]]
-            is_due = (landing.folder() == folder) & landing.landed_on().cast("string").isin(due)
-            due_lines = area.lines_of(crawled.read("files").where(is_due))
-            rows = landing.align(due_lines, landing.layouts(due_lines), columns).drop(*ORIGIN)
-            version.write(f"t_{table}", rows, partition_by=["landed_on"])
-            for day in due:
-                stored[day] = {"source": sources[day], "folder": f"{version.location(f't_{table}')}/landed_on={day}"}
-            version.notes[folder] = {"table": table, "columns": columns, "days": {day: stored[day] for day in sources}}
 
-    for entry in version.notes.values():
-        folders = {datetime.date.fromisoformat(day): part["folder"] for day, part in entry["days"].items()}
-        schema = version.schema(f"t_{entry['table']}")[:-1]
-        catalog.declare_daily_table(spark, folders, schema, "landed_on", database, entry["table"], CRAWLED)
-    for name in labels.keys() - taken:
-        catalog.drop_table(spark, f"{database}.{name}")
-    return version
+def _new_batch() -> str:
+    return f"b{uuid.uuid4().hex}"
 
 
 def _table_name(folder: str, taken: Container[str]) -> str:
@@ -201,7 +211,7 @@ def merge_folder(
         rewritten = _read_parts(spark, table_folder, stale, rows.schema)
         rows = rows.unionByName(lookup_join(rewritten, due.select("file_path"), "file_path", "left_anti"))
 
-    batch = f"{_BATCH}=b{uuid.uuid4().hex}"
+    batch = f"{_BATCH}={_new_batch()}"
     with store.new_version(spark, table_folder) as version:
         rows.write.partitionBy("landed_on").parquet(f"{table_folder}/data/{batch}")
         parts += [f"{batch}/{name}" for name in files.list_names(spark, f"{table_folder}/data/{batch}") if "=" in name]

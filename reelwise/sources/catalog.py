@@ -94,7 +94,7 @@ def declare_table(
 def declare_daily_table(
     spark: SparkSession,
     days: Mapping[datetime.date, str],
-    schema: StructType,
+    types: Mapping[str, str],
     day_column: str,
     database: str,
     table: str,
@@ -102,12 +102,13 @@ def declare_daily_table(
 ) -> DataFrame:
     """Declare a table with one partition per day, each a folder of Parquet files, in place of any earlier one.
 
-    A column that a day's files lack reads as null. ``labels`` finds the table by its ``label``, a single word.
+    ``types`` gives the other columns, and one that a day's files lack reads as null. ``labels`` finds the table by its
+    ``label``, a single word.
     """
     name = f"{database}.{table}"
     declare_database(spark, database)
     drop_table(spark, name)
-    columns = "".join(f"`{column.name.replace('`', '``')}` {column.dataType.simpleString()}, " for column in schema)
+    columns = "".join(f"`{column.replace('`', '``')}` {data_type}, " for column, data_type in types.items())
     day, home = _checked(day_column), workspace.new_folder(spark, "table")
     files.make_folder(spark, home)
     spark.sql(
