@@ -81,11 +81,7 @@ def search(tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Hi
     """
     squares = _squared_lengths(queries)
     are_small = squares.max() * tree.squared_length < 2.0**104
-    offsets = squares + tree.squared_length
-    slack = _ROUNDING * np.sqrt(offsets)
-    reach = np.full(len(queries), np.inf)
-    best_scores, best_ids = np.full((2, len(queries), k), _LONG.min)
-    is_filled, n_computed = np.zeros((len(queries), k), bool), 0
+    best, n_computed = _Best(query_ids, squares + tree.squared_length, k), 0
 
     # A waiting page has its queries, with their distances to its routing vector, and its radius. The root has neither.
     waiting = [(0.0, len(tree.pages) - 1, np.arange(len(queries)), None, None)]
@@ -94,49 +90,63 @@ def search(tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Hi
         page = tree.pages[number]
         entries = np.arange(len(page.targets))
         if to_parent is not None:
-            is_near = to_parent - radius <= reach[active]
+            is_near = to_parent - radius <= best.reach[active]
             active, to_parent = active[is_near], to_parent[is_near]
             # By the triangle inequality, the stored distances rule entries out before any product is computed.
-            is_possible = np.abs(to_parent[:, None] - page.parent_distances) - page.radii <= reach[active, None]
+            is_possible = np.abs(to_parent[:, None] - page.parent_distances) - page.radii <= best.reach[active, None]
             active, entries = active[is_possible.any(axis=1)], entries[is_possible.any(axis=0)]
         if not len(active):
             continue
         scores = _products(queries[active], page.vectors[entries], are_small)
         n_computed += scores.size
-
-        if not page.is_leaf:
-            for entry, to_entry in zip(entries, _distances(offsets[active, None], scores).T):
-                bounds = to_entry - page.radii[entry]
-                if (is_near := bounds <= reach[active]).any():
-                    child = page.targets[entry], active[is_near], to_entry[is_near], page.radii[entry]
-                    heapq.heappush(waiting, (bounds[is_near].min(), *child))
+        if page.is_leaf:
+            best.offer(active, page.targets[entries], scores)
             continue
-
-        ids = page.targets[entries]
-        rows, columns = np.nonzero((scores >= best_scores[active, -1:]) & (ids != query_ids[active, None]))
-        improved = active[np.unique(rows)]
-        held_rows, held_places = np.nonzero(is_filled[improved])
+        for entry, to_entry in zip(entries, best.distances(active, scores).T):
+            bounds = to_entry - page.radii[entry]
+            if (is_near := bounds <= best.reach[active]).any():
+                child = page.targets[entry], active[is_near], to_entry[is_near], page.radii[entry]
+                heapq.heappush(waiting, (bounds[is_near].min(), *child))
+    return Hits(np.nonzero(best.is_filled)[0], best.ids[best.is_filled], best.scores[best.is_filled], n_computed)
+
+
+class _Best:
+    """Every query's best k hits so far, and its ``reach``: the distance within which a better one would have to lie."""
+
+    def __init__(self, query_ids: np.ndarray, squared_length_sums: np.ndarray, k: int):
+        self._query_ids, self._sums, self._k = query_ids, squared_length_sums, k
+        self.scores, self.ids = np.full((2, len(query_ids), k), _LONG.min)
+        self.is_filled = np.zeros((len(query_ids), k), bool)
+        self.reach = np.full(len(query_ids), np.inf)
+
+    def distances(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """The distances that products stand for, given a row of these for each of some queries."""
+        return np.sqrt((self._sums[queries, None] - 2.0 * scores).clip(0))
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the products of some queries (rows) with the vectors of some ids (columns)."""
+        rows, columns = np.nonzero((scores >= self.scores[queries, -1:]) & (ids != self._query_ids[queries, None]))
+        improved = queries[np.unique(rows)]
+        held_rows, held_places = np.nonzero(self.is_filled[improved])
         held = improved[held_rows], held_places
-        owners, hit_ids = np.r_[held[0], active[rows]], np.r_[best_ids[held], ids[columns]]
-        hit_scores = np.r_[best_scores[held], scores[rows, columns]]
-        order = np.lexsort((hit_ids, ~hit_scores, owners))
+        owners = np.r_[improved[held_rows], queries[rows]]
+        ids, scores = np.r_[self.ids[held], ids[columns]], np.r_[self.scores[held], scores[rows, columns]]
+
+        order = np.lexsort((ids, ~scores, owners))
         places = arrays.positions_in_runs(owners[order])
-        order, places = order[places < k], places[places < k]
-        cells = owners[order], places
-        best_scores[cells], best_ids[cells], is_filled[cells] = hit_scores[order], hit_ids[order], True
-        full = improved[is_filled[improved, -1] & (best_scores[improved, -1] > _LONG.min)]
-        reach[full] = _distances(offsets[full], best_scores[full, -1]) + slack[full]
-    return Hits(np.nonzero(is_filled)[0], best_ids[is_filled], best_scores[is_filled], n_computed)
+        winners = order[places < self._k]
+        cells = owners[winners], places[places < self._k]
+        self.scores[cells], self.ids[cells], self.is_filled[cells] = scores[winners], ids[winners], True
+
+        # A product that has stopped at the end of the range stands for no particular distance.
+        full = improved[self.scores[improved, -1] > _LONG.min]
+        self.reach[full] = self.distances(full, self.scores[full, -1:])[:, 0] + _ROUNDING * np.sqrt(self._sums[full])
 
 
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors, dtype=float)
 
 
-def _distances(offsets: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    return np.sqrt((offsets - 2.0 * scores).clip(0))
-
-
 def _products(queries: np.ndarray, vectors: np.ndarray, are_small: bool) -> np.ndarray:
     """Exact inner products, which stop at the ends of the 64-bit range. Doubles are exact below 2 ** 53."""
     if are_small:

@@ -74,15 +74,14 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark):
 
 
 def test_the_corpus_notices_are_all_found_without_a_shuffle(spark, corpus_dir):
-    names = {"Apache-2.0": "Apache L", "CC-BY-NC-4.0": "CC BY-NC", "GPL-3.0": "GNU G"}
-    names |= {"LicenseRef-All-Rights-Reserved": "All rights reserved", "MIT": "MIT L"}
+    names = {"Apache-2.0": "Apache License", "CC-BY-NC-4.0": "CC BY-NC", "GPL-3.0": "GNU General"}
+    names |= {"LicenseRef-All-Rights-Reserved": "All rights reserved", "MIT": "MIT License"}
     expected = [
         (row["doc_id"], " ".join(licence for licence, name in names.items() if name in row["text"]))
         for row in read(corpus_dir, "documents")
-        if "MIT L" not in row["text"].replace("MIT License", "")
     ]
     result = queries.scan_licences(spark, corpus_dir)
-    assert set(expected) <= set(rows(result.select("doc_id", "all_licences"))) and any(found for _, found in expected)
+    assert bag(result.select("doc_id", "all_licences")) == Counter(expected) and any(found for _, found in expected)
     assert "Exchange" not in final_plan(result)
 
 
