@@ -65,10 +65,17 @@ def find_groups(
 def deduplicate(
     documents: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
-    """One row of each group of ``find_groups``, with all its columns: that with the least doc_id, once."""
-    kept = _grouped(documents, similarity, block_shingles).where(F.col("vertex") == F.col("root"))
-    rows = documents.select(frames.row_key("text").alias("vertex"), frames.whole_row()).dropDuplicates(["vertex"])
-    return rows.join(kept.select("vertex").distinct(), "vertex").select("row.*")
+    """One row of each group of ``find_groups``, with all its columns: that with the least doc_id, once.
+
+    Only the rows that may have to go are shuffled.
+    """
+    keys = _grouped(documents, similarity, block_shingles).groupBy("vertex", "root").count()
+    is_copy = F.col("vertex") != F.col("root")
+    affected = materialize(keys.where(is_copy | (F.col("count") > 1)), "affected")
+    rows = documents.select(frames.row_key("text").alias("vertex"), frames.whole_row())
+    in_doubt = may_be_in(affected, "vertex")
+    cleared = rows.where(in_doubt).dropDuplicates(["vertex"]).join(affected.where(is_copy), "vertex", "left_anti")
+    return rows.where(~in_doubt).unionByName(cleared).select("row.*")
 
 
 def _grouped(documents: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
