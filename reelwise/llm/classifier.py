@@ -55,14 +55,16 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
     example at all, the model scores every text 0.5. Other columns are ignored, and partitioning does not matter.
     """
     lot = F.xxhash64(F.lit(settings.seed), "doc_id").alias("lot")
-    chosen = (
+    labelled = (
         labels.where(F.col("label").isin(0, 1))
         .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))
-        .orderBy(lot)
-        .limit(settings.most_examples)
     )
+    labelled = materialize(labelled, "labelled")
+    # Thinning the ids first keeps the limit from gathering that many of them from every partition.
+    share = (2 * settings.most_examples + 100) / max(labelled.count(), 1)
+    chosen = labelled.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(settings.most_examples)
     examples = (
         documents.select("doc_id", frames.text_or_empty().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
