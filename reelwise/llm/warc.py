@@ -5,7 +5,7 @@ task leaves no partial file. That writer names the archives ``part-*.txt.gz``. T
 whatever its name, and shuffles only the segments of long records, which may lie in any files.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from reelwise.llm import batches, frames, warc_format
 from reelwise.llm.frames import bind
+from reelwise.llm.warc_format import CONTINUATION, HTTP_TYPE, RESPONSE, REVISIT, Record
 from reelwise.sources.workspace import cleaning_up, materialize
 
-RESPONSE, REVISIT, CONTINUATION = "response", "revisit", "continuation"
-
 _LINE_END = "\r\n"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
-_HTTP_TYPE = "application/http"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _WRITER_OPTIONS = {"lineSep": 2 * _LINE_END, "zlib.compress.level": "BEST_SPEED"}
 
@@ -89,32 +87,18 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "content")
     # Reading the files twice costs less than storing or shuffling the many records that are whole.
     whole, segments = (files.mapInArrow(partial(_parse, segmented), _PARSED) for segmented in (False, True))
-
-    @F.arrow_udf("binary")
-    def http_payload(messages: pa.Array) -> pa.Array:
-        return pa.array([warc_format.http_payload(message or b"") for message in messages.to_pylist()], pa.binary())
-
-    record_type, block = _field("warc-type"), F.col("block")
-    has_payload = F.col("error").isNull() & ~record_type.eqNullSafe(REVISIT)
-    is_http = F.lower(_field("content-type")).startswith(_HTTP_TYPE)
-    decoded = whole.unionByName(_reassembled(segments)).withColumn(
-        "payload", F.when(has_payload, F.when(is_http, http_payload(block)).otherwise(block))
-    )
+    decoded = whole.unionByName(_reassembled(segments).mapInArrow(_decode, _PARSED))
     stated_digest = F.regexp_extract(_field("warc-payload-digest"), r"(?i)\Asha256:([0-9a-f]{64})\z", 1)
-    error = F.coalesce(
-        "error",
-        F.when(has_payload & F.col("payload").isNull(), "malformed HTTP message"),
-        F.when((stated_digest != "") & (F.lower(stated_digest) != F.sha2("payload", 256)), "wrong payload digest"),
-    )
-    return decoded.withColumn("error", error).select(
+    is_forged = (stated_digest != "") & (F.lower(stated_digest) != F.sha2("block", 256))
+    return decoded.withColumn("error", F.coalesce("error", F.when(is_forged, "wrong payload digest"))).select(
         "file",
         _field("warc-record-id").alias("record_id"),
-        record_type.alias("record_type"),
+        _field("warc-type").alias("record_type"),
         _field("page-id").try_cast("long").alias("page_id"),
         _field("warc-target-uri").alias("url"),
         _field("warc-refers-to").alias("refers_to"),
         "fields",
-        F.when(F.col("error").isNull(), F.col("payload")).alias("payload"),
+        F.when(F.col("error").isNull(), F.col("block")).alias("payload"),
         "error",
     )
 
@@ -190,7 +174,7 @@ def _serialised(date: str) -> Column:
         "WARC-Segment-Number": number,
         "WARC-Segment-Origin-ID": F.when(~is_first, record_id),
         "WARC-Segment-Total-Length": F.col("total_length"),
-        "Content-Type": F.when(is_first, f"{_HTTP_TYPE};msgtype=response"),
+        "Content-Type": F.when(is_first, f"{HTTP_TYPE};msgtype=response"),
         "Content-Length": F.octet_length("block"),
     }
     return F.concat_ws(_LINE_END, F.lit("WARC/1.1"), *_header_lines(fields), F.lit(""), "block")
@@ -205,17 +189,32 @@ def _field(name: str) -> Column:
 
 
 def _parse(segmented: bool, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records of the files that are segments, or those that are not."""
+    """The files' segments as they stand, or their other records with the payload as their block."""
+    return _in_batches(
+        (path, record if segmented else warc_format.with_payload(record))
+        for batch in files
+        for path, content in zip(batch["path"].to_pylist(), batch["content"])
+        for record in warc_format.records(content.as_py())
+        if segmented == ("warc-segment-number" in record.fields and record.error is None)
+    )
+
+
+def _decode(reassembled: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reassembled records with the payload as their block."""
+    rows = (row.as_py() for batch in reassembled for row in batch.to_struct_array())
+    return _in_batches(
+        (row["file"], warc_format.with_payload(Record(dict(row["fields"]), row["block"], row["error"]))) for row in rows
+    )
+
+
+def _in_batches(records: Iterable[tuple[str, Record]]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in files:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for record in warc_format.records(content.as_py()):
-                if segmented == ("warc-segment-number" in record.fields and record.error is None):
-                    rows.append({"file": path, **record._asdict()})
-                    size += len(record.block or b"") + sum(map(len, record.fields.values())) + len(path)
-                if size >= batches.PIECE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _ARROW_PARSED)
-                    rows, size = [], 0
+    for path, record in records:
+        rows.append({"file": path, **record._asdict()})
+        size += len(record.block or b"") + sum(map(len, record.fields.values())) + len(path)
+        if size >= batches.PIECE_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, _ARROW_PARSED)
+            rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _ARROW_PARSED)
 
 

@@ -7,6 +7,9 @@ import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
+RESPONSE, REVISIT, CONTINUATION = "response", "revisit", "continuation"
+HTTP_TYPE = "application/http"
+
 _GZIP_MAGIC = b"\x1f\x8b"
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
@@ -60,6 +63,16 @@ def _record(stream: BinaryIO) -> Record:
     return Record(fields, None, "truncated block") if missing else Record(fields, b"".join(parts))
 
 
+def with_payload(record: Record) -> Record:
+    """A whole record with its payload in place of its block. A revisit or a damaged record has none."""
+    if record.error or record.fields.get("warc-type") == REVISIT:
+        return record._replace(block=None)
+    if not record.fields.get("content-type", "").lower().startswith(HTTP_TYPE):
+        return record
+    payload = http_payload(record.block)
+    return Record(record.fields, payload, "malformed HTTP message" if payload is None else None)
+
+
 def http_payload(message: bytes) -> bytes | None:
     """The body of an HTTP message without its chunked framing, or None if the message is malformed."""
     head = _END_OF_HEAD.search(message)
