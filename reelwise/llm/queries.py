@@ -133,7 +133,8 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
     )
-    records = workspace.materialize(records, "records")
+    # These rows are so narrow that they would otherwise make a tiny file for every archive.
+    records = workspace.materialize(records.hint("rebalance"), "records")
     resolved = warc.resolve_revisits(records, "page_id", "payload_bytes", "payload_digest")
     return resolved.select(
         "page_id",
