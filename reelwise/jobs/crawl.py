@@ -8,6 +8,7 @@ import datetime
 import re
 import uuid
 from collections.abc import Callable, Container, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from reelwise.operators.joins import lookup_join, sized
 from reelwise.operators.parsing import ORIGIN
 from reelwise.sources import catalog, files, lines, store, tables
 from reelwise.sources.workspace import cleaning_up, materialize
+from reelwise.threads import side_by_side
 
 DATABASE = "landing"
 
@@ -119,19 +121,26 @@ def declare_tables(
     earlier = store.latest(spark, output)
     labels = catalog.labels(spark, database)
     taken = {name for name, label in labels.items() if label != CRAWLED}
+    crawled_folders, names = _folders(crawled), {}
+    for folder in crawled_folders:
+        names[folder] = _table_name(folder, taken)
+        taken.add(names[folder])
+
+    def convert(folder: str) -> tuple[str, dict]:
+        columns, sources = crawled_folders[folder]
+        stored = earlier.notes.get(folder, {}).get("days", {}) if earlier else {}
+        days = {day: part for day, part in stored.items() if part["source"] == sources.get(day)}
+        if due := sorted(sources.keys() - days.keys()):
+            is_due = (landing.folder() == folder) & landing.landed_on().cast("string").isin(due)
+            due_lines = area.lines_of(crawled.read("files").where(is_due))
+            rows = landing.align(due_lines, landing.layouts(due_lines), columns).drop(*ORIGIN)
+            location = f"{output}/data/{_new_batch()}"
+            rows.write.partitionBy("landed_on").parquet(location)
+            days |= {day: {"source": sources[day], "folder": f"{location}/landed_on={day}"} for day in due}
+        return folder, {"table": names[folder], "columns": columns, "days": days}
+
     with store.new_version(spark, output) as version:
-        for folder, (columns, sources) in _folders(crawled).items():
-            taken.add(table := _table_name(folder, taken))
-            stored = earlier.notes.get(folder, {}).get("days", {}) if earlier else {}
-            days = {day: part for day, part in stored.items() if part["source"] == sources.get(day)}
-            if due := sorted(sources.keys() - days.keys()):
-                is_due = (landing.folder() == folder) & landing.landed_on().cast("string").isin(due)
-                due_lines = area.lines_of(crawled.read("files").where(is_due))
-                rows = landing.align(due_lines, landing.layouts(due_lines), columns).drop(*ORIGIN)
-                location = f"{output}/data/{_new_batch()}"
-                rows.write.partitionBy("landed_on").parquet(location)
-                days |= {day: {"source": sources[day], "folder": f"{location}/landed_on={day}"} for day in due}
-            version.notes[folder] = {"table": table, "columns": columns, "days": days}
+        version.notes.update(side_by_side(spark, (partial(convert, folder) for folder in crawled_folders)))
 
     for entry in version.notes.values():
         folders = {datetime.date.fromisoformat(day): part["folder"] for day, part in entry["days"].items()}
