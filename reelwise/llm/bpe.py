@@ -20,12 +20,7 @@ from reelwise.llm import batches, pre_tokens
 
 _NO_MERGE = np.iinfo(np.int32).max
 _IDS_AT_ONCE = batches.PIECE_BYTES // 4
-
-# The byte-level alphabet: printable Latin-1 bytes stand for themselves, and the others take the letters from U+0100.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
-    chr(letter): byte for letter, byte in enumerate(sorted({*range(0x100)} - {*_PRINTABLE}), start=0x100)
-}
+_BYTE_OF = {letter: byte for byte, letter in enumerate(pre_tokens.ALPHABET)}
 
 
 class MergeTable(NamedTuple):

@@ -8,8 +8,10 @@ import json
 import os
 import re
 from collections.abc import Iterable
+from functools import lru_cache, partial
 from operator import itemgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,25 @@ from reelwise.llm.batches import Units
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 SPECIAL_MARK = " "
 
-_PROBE = "It's a  probe,\n\n of 1234 \t words\u00a0 : café 'til ΟΔΟΣ \n"
+# The byte-level alphabet: printable Latin-1 bytes stand for themselves, and the others take the letters from U+0100.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+ALPHABET = [chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(0x100)]
+
+# The Latin, Greek and Cyrillic letters, of one or two bytes each, and what commonly follows a word.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
+_CLOSING_MARKS = '\n!"),.:;?'
+
+_PROBE = "It's a  probe,\n\n of 1234 \t words\u00a0 : café 'til ΟΔΟΣ \nEnd.\nÉté" + "so".join(_CLOSING_MARKS)
+
+
+class _PlainWords(NamedTuple):
+    """The words that a tokenizer leaves whole, and what it does to their case and to a space before them."""
+
+    pattern: str
+    lowers: bool
+    keeps_space: bool
+    is_letter: np.ndarray  # by the last two bytes up to a character's end
+    is_mark: np.ndarray  # by byte: the closing marks that are part of no special token
 
 
 def path_of(file_name: str, folder: str | None = None) -> str:
@@ -49,31 +69,72 @@ def load(path: str) -> Tokenizer:
 def split(tokenizer: Tokenizer, texts: pa.Array) -> Units:
     """The pre-tokens of whole texts. A null text has none.
 
-    The tokenizer's own normalizer and pattern do the work, but see each distinct word of the batch only once, and a
-    plain one not at all: a space and the letters a to z make one pre-token, which starts as that of " a" does.
+    The tokenizer's own normalizer and pattern do the work, but see each distinct stretch of the batch only once, and a
+    plain word not at all: it makes one pre-token, and all of these are spelled at once.
     """
-    stretches = _stretches(texts)
-    is_plain = pc.match_substring_regex(stretches.distinct, r"\A [a-z]+\z").to_numpy(False)
-    lead = _split_each(tokenizer, [" a"])[0][0].removesuffix("a")
-    plain = pc.utf8_replace_slice(stretches.distinct.filter(is_plain), 0, 1, lead)
+    plain = _plain_words(tokenizer)
+    stretches = _stretches(texts, plain)
+    is_plain = pc.match_substring_regex(stretches.distinct, plain.pattern).to_numpy(False)
+    words = _as_pre_tokens(stretches.distinct.filter(is_plain), plain.lowers, plain.keeps_space)
     others, counts = _split_each(tokenizer, stretches.distinct.filter(~is_plain).to_numpy(False))
-    encoded = pa.concat_arrays([plain, pa.array(others, pa.string())]).dictionary_encode()
+    encoded = pa.concat_arrays([words, pa.array(others, pa.string())]).dictionary_encode()
 
-    places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+    places = np.where(is_plain, np.cumsum(is_plain), len(words) + np.cumsum(~is_plain)) - 1
     plain_first = stretches._replace(codes=places[stretches.codes])
-    counts = np.r_[np.ones(len(plain), np.int64), counts]
+    counts = np.r_[np.ones(len(words), np.int64), counts]
     return Units(encoded.dictionary, *batches.expand(plain_first, encoded.indices.to_numpy(), counts))
 
 
-def _stretches(texts: pa.Array) -> Units:
-    """The texts cut before every space that follows a visible character, where a pre-token always ends."""
+@lru_cache(maxsize=2)
+def _plain_words(tokenizer: Tokenizer) -> _PlainWords:
+    """Try the tokenizer on every letter, and keep those that it treats as ``_as_pre_tokens`` does."""
+    sample = "".join(_split_each(tokenizer, [" A"])[0])
+    lowers, keeps_space = sample.endswith("a"), len(sample) > 1
+    trials = [word for letter in _LETTERS for word in (f"{letter}a{letter}", f" {letter}a{letter}")]
+    expected = _as_pre_tokens(pa.array(trials), lowers, keeps_space).to_pylist()
+    failed = {trial[-1] for trial, unit in zip(trials, expected) if _split_each(tokenizer, [trial])[0] != [unit]}
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    letters = sorted({*_LETTERS} - failed - {content[0] for content in special})
+
+    is_letter, is_mark = np.zeros((0x100, 0x100), bool), np.zeros(0x100, bool)
+    for letter in letters:
+        *lead, last = letter.encode()
+        is_letter[lead or slice(None), last] = True
+    is_mark[[ord(mark) for mark in _CLOSING_MARKS if mark not in "".join(special)]] = True
+    pattern = rf"\A ?[{''.join(letters)}]+\z" if letters else r"\A\z"
+    return _PlainWords(pattern, lowers, keeps_space, is_letter, is_mark)
+
+
+def _as_pre_tokens(words: pa.Array, lowers: bool, keeps_space: bool) -> pa.Array:
+    words = pc.utf8_lower(words) if lowers else words
+    content, offsets = batches.raw_bytes(words if keeps_space else pc.ascii_ltrim(words, " "))
+    spelled, starts = batches.raw_bytes(pa.array(ALPHABET).take(content))
+    return batches.from_raw_bytes(spelled, starts[offsets]).cast(pa.string())
+
+
+def _stretches(texts: pa.Array, plain: _PlainWords) -> Units:
+    """The texts cut where a pre-token always ends.
+
+    That is before a space that follows a visible character, between a letter and a closing mark, and between a lone
+    line break and a letter.
+    """
     content, offsets = batches.raw_bytes(texts)
-    spaces = np.flatnonzero(content == 0x20)
-    one, two, three = (content.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    # In UTF-8, white space beyond ASCII is two bytes that start with C2, or three that start with E1 to E3.
-    after_visible = (one > 0x20) & (two != 0xC2) & ((three < 0xE1) | (three > 0xE3))
+    byte_at = partial(content.take, mode="clip")
+
+    def after_visible(places: np.ndarray) -> np.ndarray:
+        one, two, three = (byte_at(places - back) for back in (1, 2, 3))
+        # In UTF-8, white space beyond ASCII is two bytes that start with C2, or three that start with E1 to E3.
+        return places[(one > 0x20) & (two != 0xC2) & ((three < 0xE1) | (three > 0xE3))]
+
+    def ends_letter(places: np.ndarray) -> np.ndarray:
+        return plain.is_letter[byte_at(places - 1), byte_at(places)]
+
+    marks = np.flatnonzero(plain.is_mark[content])
+    line_starts = after_visible(marks[content[marks] == 0x0A]) + 1
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[offsets] = is_cut[spaces[after_visible]] = True
+    is_cut[offsets] = is_cut[after_visible(np.flatnonzero(content == 0x20))] = True
+    is_cut[marks[ends_letter(marks - 1)]] = True
+    is_cut[line_starts[ends_letter(line_starts + (byte_at(line_starts) >= 0x80))]] = True
     bounds = np.flatnonzero(is_cut)
     encoded = batches.from_raw_bytes(content, bounds).dictionary_encode()
     lengths = np.diff(np.searchsorted(bounds, offsets))

@@ -4,6 +4,7 @@ import hashlib
 import json
 import struct
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from reelwise.llm import batches, bpe, pre_tokens, queries, token_counts
 from reelwise.sources import tables
@@ -23,7 +24,7 @@ LIBRARY = {path: Tokenizer.from_file(path) for path in (BYTES, WORDS)}
 MERGES = {path: bpe.merge_table(tokenizer) for path, tokenizer in LIBRARY.items()}
 
 FRAGMENTS = [*"  \n\t\r'aaeEsß1.!\u00a0\u0085\u2003\u3000\u1680\u0301é日", "'ll", "the"]
-FRAGMENTS += ["<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", ".\n", *'İΣЖÄ×µ,")']
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs"]), max_size=30).map("".join)
 
 
@@ -41,6 +42,31 @@ def test_any_batch_encodes_as_the_library_does(path, texts):
     assert found == [ids_of(path, text) for text in texts]
 
 
+@pytest.mark.parametrize("path", LIBRARY)
+def test_every_short_run_of_fragments_and_every_letter_is_cut_as_the_library_does(path):
+    texts = list(map("".join, product([*" \n'sÉ.1\u00a0\u0301×", "<|endoftext|>"], repeat=4)))
+    texts += [f"{c}. {c}{c},\n{c}A{c}\n\n{c} a{c}\n{c}" for c in map(chr, range(0x600))]
+    units = pre_tokens.split(LIBRARY[path], pa.array(texts))
+    ids, _ = batches.expand(units, *bpe.encode_words(MERGES[path], units.distinct))
+    assert ids.tolist() == [number for text in texts for number in ids_of(path, text)]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFKD()),
+        lambda tokenizer: setattr(tokenizer.pre_tokenizer, "add_prefix_space", True),
+        lambda tokenizer: tokenizer.add_special_tokens(["[turn:end]", "STOP"]),
+    ],
+)
+def test_words_that_a_tokenizer_alters_are_left_to_it(change):
+    tokenizer, text = Tokenizer.from_file(BYTES), "Café, ĳs.\nNext[turn:end] nonSTOPping: words!\nÉté"
+    change(tokenizer)
+    units = pre_tokens.split(tokenizer, pa.array([text]))
+    ids, _ = batches.expand(units, *bpe.encode_words(bpe.merge_table(tokenizer), units.distinct))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("path, n_common", [(WORDS, 0), (WORDS, 20), (BYTES, 1_000_000)])
 def test_odd_rows_are_counted_alike_whichever_pre_tokens_are_broadcast(spark, no_broadcast, path, n_common):
     documents = with_clashing_columns(texts_of(spark, odd_rows()))
