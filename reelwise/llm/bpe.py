@@ -1,8 +1,9 @@
 """Byte-pair encoding and decoding of documents, a batch at a time.
 
 The distinct pre-tokens of a batch lie in one flat array of symbols. Each pass over it finds every word's
-lowest-ranked pair, by binary search in the sorted pair keys, and merges these pairs in all words at once. Nothing is
-shuffled, and only the tokenizer file's tables are broadcast.
+lowest-ranked pair, by binary search in the sorted pair keys, and merges these pairs in all words at once. A word is
+first cut between any two letters that no merge joins, so that a very long one does not take thousands of passes.
+Nothing is shuffled, and only the tokenizer file's tables are broadcast.
 """
 
 import json
@@ -11,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,6 +29,7 @@ class MergeTable(NamedTuple):
     """A tokenizer's vocabulary as arrays."""
 
     letter_ids: np.ndarray  # by code point: the symbol inside a word, and at its end
+    can_join: np.ndarray  # by the code points of two letters: whether any merge brings them together
     pair_keys: np.ndarray  # sorted, with an end mark that no pair reaches
     pair_ranks: np.ndarray
     merged_ids: np.ndarray  # by rank
@@ -88,6 +91,9 @@ def merge_table(tokenizer: Tokenizer) -> MergeTable:
     letter_ids = np.zeros((ord(max(_BYTE_OF)) + 1, 2), np.int32)
     for letter in _BYTE_OF:
         letter_ids[ord(letter)] = [vocabulary[letter + ending] for ending in endings]
+    can_join = np.zeros((len(letter_ids), len(letter_ids)), bool)
+    for left, right in model["merges"]:
+        can_join[ord(left[-1]), ord(right[0])] = True
 
     merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in model["merges"]]
     left, right, merged = np.array(merges, np.int64).reshape(-1, 3).T
@@ -100,6 +106,7 @@ def merge_table(tokenizer: Tokenizer) -> MergeTable:
     order = np.argsort(keys)
     return MergeTable(
         letter_ids,
+        can_join,
         np.r_[keys[order], np.iinfo(np.int64).max],
         np.r_[order, _NO_MERGE].astype(np.int32),
         merged.astype(np.int32),
@@ -109,7 +116,7 @@ def merge_table(tokenizer: Tokenizer) -> MergeTable:
 
 def encode_words(table: MergeTable, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all pre-tokens end to end, and the number that each has."""
-    symbols, owners = _symbols(table, words.to_pylist())
+    symbols, owners, word_of = _symbols(table, words)
     ranks = _ranks_at(table, symbols, owners, np.arange(len(symbols)))
     done = [(symbols[:0], owners[:0])]
     while len(symbols):
@@ -130,18 +137,27 @@ def encode_words(table: MergeTable, words: pa.Array) -> tuple[np.ndarray, np.nda
         changed = np.r_[merged, merged[merged > 0] - 1]
         ranks[changed] = _ranks_at(table, symbols, owners, changed)
     symbols, owners = map(np.concatenate, zip(*done))
-    return symbols[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words))
+    return symbols[np.argsort(owners, kind="stable")], np.bincount(word_of[owners], minlength=len(words))
 
 
-def _symbols(table: MergeTable, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The unmerged symbols of all words, and the word of each. A special token is one symbol."""
-    special = np.array([table.special_ids.get(word, -1) for word in words], np.int32)
-    spelled = [word[0] if word in table.special_ids else word for word in words]
-    lengths = np.array([len(word) for word in spelled], np.int64)
-    letters, last = np.frombuffer("".join(spelled).encode("utf-32-le"), "<u4"), np.cumsum(lengths) - 1
+def _symbols(table: MergeTable, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The unmerged symbols of all words, the part of a word that owns each, and the word of each part.
+
+    No merge reaches from one part into the next. A special token is one symbol.
+    """
+    special = pc.index_in(words, value_set=pa.array(table.special_ids.keys(), pa.string()))
+    spelled = pc.if_else(special.is_valid(), pre_tokens.SPECIAL_MARK, words)
+    letters = np.frombuffer(batches.raw_bytes(spelled)[0].tobytes().decode().encode("utf-16-le"), "<u2")
+    lengths = pc.utf8_length(spelled).to_numpy()
+    last = np.cumsum(lengths) - 1
     symbols = table.letter_ids[letters, 0]
-    symbols[last] = np.where(special < 0, table.letter_ids[letters[last], 1], special)
-    return symbols, np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    symbols[last] = table.letter_ids[letters[last], 1]
+    special_ids = pa.array(table.special_ids.values(), pa.int32())
+    symbols[last[special.is_valid().to_numpy(False)]] = special_ids.take(special.drop_null()).to_numpy()
+
+    starts_part = ~table.can_join[np.roll(letters, 1), letters]
+    starts_part[last - lengths + 1] = True
+    return symbols, np.cumsum(starts_part, dtype=np.int32) - 1, np.repeat(np.arange(len(words)), lengths)[starts_part]
 
 
 def _ranks_at(table: MergeTable, symbols: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -67,6 +67,14 @@ def test_words_that_a_tokenizer_alters_are_left_to_it(change):
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_very_long_word_costs_little_more_than_its_letters(monkeypatch):
+    word, sizes, ranks_at = prose(1, 40_000).replace(" ", ""), [], bpe._ranks_at
+    monkeypatch.setattr(bpe, "_ranks_at", lambda *given: sizes.append(len(given[1])) or ranks_at(*given))
+    ids, _ = bpe.encode_words(MERGES[BYTES], pa.array([word]))
+    assert ids.tolist() == ids_of(BYTES, word)
+    assert sum(sizes) < 30 * len(word)
+
+
 @pytest.mark.parametrize("path, n_common", [(WORDS, 0), (WORDS, 20), (BYTES, 1_000_000)])
 def test_odd_rows_are_counted_alike_whichever_pre_tokens_are_broadcast(spark, no_broadcast, path, n_common):
     documents = with_clashing_columns(texts_of(spark, odd_rows()))
