@@ -22,6 +22,7 @@ from reelwise.llm import batches, pre_tokens
 
 _NO_MERGE = np.iinfo(np.int32).max
 _IDS_AT_ONCE = batches.PIECE_BYTES // 4
+_LEXICON_BYTES = 8 << 20
 _BYTE_OF = {letter: byte for byte, letter in enumerate(pre_tokens.ALPHABET)}
 
 
@@ -36,6 +37,25 @@ class MergeTable(NamedTuple):
     special_ids: dict[str, int]
 
 
+class Lexicon:
+    """``encode_words`` with a bounded memory of the first words that a task meets, which include the frequent ones."""
+
+    def __init__(self, table: MergeTable, most_bytes: int = _LEXICON_BYTES):
+        self._table, self._most_bytes = table, most_bytes
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pre-tokens end to end, and the number that each has."""
+        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, arrays.to_lists(*encode_words(self._table, new))])
+        if self._words.nbytes + new.nbytes + ids.nbytes <= self._most_bytes:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        found = ids.take(places)
+        return arrays.flat_values(found), arrays.list_lengths(found)
+
+
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """(doc_id, ids) for every row of (doc_id, text), by the tokenizer in a JSON file.
 
@@ -48,9 +68,10 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode_rows(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, *table = shared.value
+        lexicon = Lexicon(MergeTable(*table))
         for piece in batches.text_pieces(rows):
             units = pre_tokens.split(tokenizer, piece["text"])
-            ids, lengths = batches.expand(units, *encode_words(MergeTable(*table), units.distinct))
+            ids, lengths = batches.expand(units, *lexicon.encode(units.distinct))
             yield pa.record_batch({"doc_id": piece["doc_id"], "ids": arrays.to_lists(ids, lengths)})
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
@@ -161,12 +182,14 @@ def _symbols(table: MergeTable, words: pa.Array) -> tuple[np.ndarray, np.ndarray
 
 
 def _ranks_at(table: MergeTable, symbols: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The merge rank of the pair that starts at each place."""
+    """The merge rank of the pair that starts at each place. Each distinct pair is searched for once."""
     following = np.minimum(places + 1, len(symbols) - 1)
-    keys = symbols[places].astype(np.int64) << 32 | symbols[following]
+    pairs = pa.array(symbols[places].astype(np.int64) << 32 | symbols[following]).dictionary_encode()
+    keys = pairs.dictionary.to_numpy()
     found = np.searchsorted(table.pair_keys, keys)
-    is_pair = (following > places) & (owners[following] == owners[places]) & (table.pair_keys[found] == keys)
-    return np.where(is_pair, table.pair_ranks[found], _NO_MERGE)
+    ranks = np.where(table.pair_keys[found] == keys, table.pair_ranks[found], _NO_MERGE)
+    is_pair = (following > places) & (owners[following] == owners[places])
+    return np.where(is_pair, ranks[pairs.indices.to_numpy()], _NO_MERGE)
 
 
 def _spellings(tokenizer: Tokenizer) -> pa.LargeBinaryArray:

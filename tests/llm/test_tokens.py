@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
+from reelwise.functions import arrays
 from reelwise.llm import batches, bpe, pre_tokens, queries, token_counts
 from reelwise.sources import tables
 from tests.llm.support import odd_rows, prose, read, texts_of, with_clashing_columns
@@ -75,6 +76,17 @@ def test_a_very_long_word_costs_little_more_than_its_letters(monkeypatch):
     assert sum(sizes) < 30 * len(word)
 
 
+@pytest.mark.parametrize("most_bytes, n_merged", [(0, 250), (2000, 150), (9000, 100)])
+def test_remembered_words_are_not_merged_again(monkeypatch, most_bytes, n_merged):
+    words, lexicon = prose(1, 100).split(), bpe.Lexicon(MERGES[BYTES], most_bytes)
+    sizes, encode_words = [], bpe.encode_words
+    monkeypatch.setattr(bpe, "encode_words", lambda table, new: sizes.append(len(new)) or encode_words(table, new))
+    for batch in (words[::2], words, [], words[::-1]):
+        ids, lengths = lexicon.encode(pa.array(batch, pa.string()))
+        assert arrays.to_lists(ids, lengths).to_pylist() == [ids_of(BYTES, word) for word in batch]
+    assert sum(sizes) == n_merged
+
+
 @pytest.mark.parametrize("path, n_common", [(WORDS, 0), (WORDS, 20), (BYTES, 1_000_000)])
 def test_odd_rows_are_counted_alike_whichever_pre_tokens_are_broadcast(spark, no_broadcast, path, n_common):
     documents = with_clashing_columns(texts_of(spark, odd_rows()))
