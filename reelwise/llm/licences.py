@@ -3,20 +3,23 @@
 A passage P matches a template T if 2 |P ∩ T| / (|P| + |T|) reaches the threshold t. That takes |P| between
 |T| t / (2 - t) and |T| (2 - t) / t, and as many shared bigrams as the lower bound. Built-in functions apply the lower
 bound to each whole text, which leaves no template for most. Only the other texts go to Python, which scores those
-runs of sentences and lines whose size is within the bounds. Nothing is shuffled.
+runs of sentences and lines whose size is within the bounds, in time and memory that are linear in the text. Nothing is
+shuffled.
 """
 
+import heapq
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm import frames
+from reelwise.llm import batches, frames
 from reelwise.llm.frames import bind
 from reelwise.llm.licence_templates import TEMPLATES
 from reelwise.sources import tables
@@ -37,6 +40,16 @@ class _Template(NamedTuple):
     most: int
 
 
+class _Match(NamedTuple):
+    """A run of sentences that matches a template. Matches sort best first."""
+
+    cost: int
+    licence: str
+    first: int
+    minus_last: int
+    dice: float
+
+
 def scan(documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, percent: int = 80) -> DataFrame:
     """(doc_id, licence, dice, matches) for every row of (doc_id, text), given (licence, wording) templates.
 
@@ -112,39 +125,73 @@ def _candidates(bigrams: Column, templates: Sequence[_Template]) -> Column:
 
 
 def _matches(lines: list[list[list[str]]], templates: list[_Template], percent: int) -> list[dict]:
-    """The best matches that do not overlap, given the words of each sentence of each line."""
+    """The best matches that do not overlap, given the words of each sentence of each line.
+
+    Only the best match from each sentence waits its turn. If a better one has taken its end by then, the best of what
+    is left takes its place.
+    """
     sentences, line_numbers = zip(*((words, at) for at, line in enumerate(lines, start=1) for words in line if words))
-    within = [{f"{first} {second}" for first, second in pairwise(words)} for words in sentences]
-    between = [f"{before[-1]} {after[0]}" for before, after in pairwise(sentences)]
-    passages = sorted(
-        (sizes - 3 * shared, template.licence, first, -last, last, 2 * shared / sizes)
-        for template in templates
-        for first, last, shared, sizes in _passages(within, between, template)
-        if 200 * shared >= percent * sizes
-    )
-    matches, taken = [], set()
-    for _, licence, first, _, last, dice in passages:
-        if taken.isdisjoint(range(first, last + 1)):
-            taken.update(range(first, last + 1))
+    passages = _Passages(sentences, templates, percent)
+    waiting = sorted(filter(None, (passages.best(first, len(sentences)) for first in passages.openings())))
+    matches, is_taken = [], np.zeros(len(sentences), bool)
+    while waiting:
+        _, licence, first, minus_last, dice = heapq.heappop(waiting)
+        last = -minus_last
+        span = is_taken[first : last + 1]
+        if not span.any():
+            span[:] = True
             matches.append(
                 {"licence": licence, "dice": dice, "first_line": line_numbers[first], "last_line": line_numbers[last]}
             )
+        elif not span[0] and (shorter := passages.best(first, first + span.argmax())):
+            heapq.heappush(waiting, shorter)
     return matches
 
 
-def _passages(within: list[set[str]], between: list[str], template: _Template) -> Iterator[tuple[int, int, int, int]]:
-    """(first, last, shared bigrams, sum of both sizes) of the runs of sentences that may match the template."""
-    # A matching passage has no more foreign bigrams than one of the largest size that holds the whole template.
-    most_foreign = template.most - len(template.bigrams)
-    for first in range(len(within)):
-        if template.bigrams.isdisjoint(within[first].union(between[first : first + 1])):
-            continue
-        passage = set()
+class _Passages:
+    """A text as one row of bigrams, in which all runs from a sentence are scored at once, by running counts."""
+
+    def __init__(self, sentences: Sequence[list[str]], templates: list[_Template], percent: int):
+        self._licences, self._percent = [template.licence for template in templates], percent
+        self._sizes, self._most = np.array([(len(template.bigrams), template.most) for template in templates]).T
+        self._starts = batches.offsets_of([len(words) for words in sentences])
+
+        bigrams = list(map(" ".join, pairwise(chain.from_iterable(sentences))))
+        known = frozenset().union(*(template.bigrams for template in templates)).intersection(bigrams)
+        # The bigrams of no template share the code 0.
+        code_of = {bigram: code for code, bigram in enumerate(known, start=1)}
+        self._codes = np.array([code_of.get(bigram, 0) for bigram in bigrams], int)
+        self._holds = np.array([[False, *(bigram in template.bigrams for bigram in known)] for template in templates])
+        # A bigram is new to a passage if it last stood before the passage's start.
+        self._last_stood, latest = np.empty(len(bigrams), int), {}
+        for at, bigram in enumerate(bigrams):
+            self._last_stood[at], latest[bigram] = latest.get(bigram, -1), at
+
+    def openings(self) -> list[int]:
+        """The sentences in which a bigram of some template starts. A match gains nothing by starting with another."""
+        return np.unique(np.searchsorted(self._starts, np.flatnonzero(self._codes), "right") - 1).tolist()
+
+    def best(self, first: int, stop: int) -> _Match | None:
+        """The best match that starts with one of the ``openings`` and ends before the sentence ``stop``."""
+        start = self._starts[first]
+        templates = np.flatnonzero(self._holds[:, self._codes[start : self._starts[first + 1]]].any(axis=1))
+        most = self._most[templates].max()
         # A run of more sentences than a match may have bigrams only repeats itself.
-        for last in range(first, min(first + template.most + 1, len(within))):
-            passage.update(within[last], between[max(first, last - 1) : last])
-            shared = len(passage & template.bigrams)
-            if len(passage) - shared > most_foreign:
-                break
-            if len(passage) >= template.least:
-                yield first, last, shared, len(passage) + len(template.bigrams)
+        ends = self._starts[first + 1 : min(stop, first + most + 1) + 1] - 1
+        new = start + np.flatnonzero(self._last_stood[start : ends[-1]] < start)
+        sizes = np.searchsorted(new, ends)
+        sizes = sizes[sizes <= most]
+
+        shared = self._holds[templates[:, None], np.append(0, self._codes[new[:most]])].cumsum(axis=1)[:, sizes]
+        totals = sizes + self._sizes[templates, None]
+        is_short = np.arange(len(sizes)) <= self._most[templates, None]
+        rows, lengths = np.nonzero(is_short & (200 * shared >= self._percent * totals))
+        if not len(rows):
+            return None
+        shared, totals = shared[rows, lengths], totals[rows, lengths]
+        costs, dice = totals - 3 * shared, 2 * shared / totals
+        matches = (
+            _Match(int(costs[at]), self._licences[templates[rows[at]]], first, -first - int(lengths[at]), dice[at])
+            for at in np.flatnonzero(costs == costs.min())
+        )
+        return min(matches)

@@ -67,6 +67,18 @@ def test_ties_go_to_the_lesser_name_and_a_repeated_notice_is_found_each_time(spa
     assert found == [[("A", 1.0, 1, 1), ("A", 1.0, 3, 3)]]
 
 
+def test_a_match_whose_end_a_better_one_takes_is_shortened(spark):
+    one, shared, other = prose(1, 20), prose(2, 4), prose(3, 40)
+    templates = [("A", f"{one} {shared}"), ("B", f"{shared} {other}")]
+    assert scan(spark, [f"{one}\n{shared}\n{other}"], templates) == [[("B", 1.0, 2, 3), ("A", 2 * 19 / 42, 1, 1)]]
+
+
+def test_a_file_of_many_licences_with_a_word_on_each_line_is_scanned_whole(spark):
+    names = ["BSD-3-Clause", "MIT", "BSD-2-Clause", "Apache-2.0"] * 20
+    [found] = scan(spark, ["\n".join(word for name in names for word in TEXTS[name].split())])
+    assert [match[:2] for match in sorted(found, key=lambda match: match[2])] == [(name, 1.0) for name in names]
+
+
 def test_odd_rows_and_the_end_of_a_very_long_text(spark):
     given = [*odd_rows(), (200, f"{prose(3, 100_000)}. Licensed under CC BY-SA 4.0")]
     found = licences.scan(with_clashing_columns(texts_of(spark, given))).select("doc_id", "licence")
