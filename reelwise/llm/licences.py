@@ -152,7 +152,8 @@ class _Passages:
     """A text as one row of bigrams, in which all runs from a sentence are scored at once, by running counts."""
 
     def __init__(self, sentences: Sequence[list[str]], templates: list[_Template], percent: int):
-        self._licences, self._percent = [template.licence for template in templates], percent
+        self._percent = percent
+        self._names, self._name_ranks = np.unique([template.licence for template in templates], return_inverse=True)
         self._sizes, self._most = np.array([(len(template.bigrams), template.most) for template in templates]).T
         self._starts = batches.offsets_of([len(words) for words in sentences])
 
@@ -189,9 +190,7 @@ class _Passages:
         if not len(rows):
             return None
         shared, totals = shared[rows, lengths], totals[rows, lengths]
-        costs, dice = totals - 3 * shared, 2 * shared / totals
-        matches = (
-            _Match(int(costs[at]), self._licences[templates[rows[at]]], first, -first - int(lengths[at]), dice[at])
-            for at in np.flatnonzero(costs == costs.min())
-        )
-        return min(matches)
+        fields = totals - 3 * shared, self._name_ranks[templates[rows]], -first - lengths, 2 * shared / totals
+        best = np.lexsort(fields[::-1])[0]
+        cost, name, minus_last, dice = (field[best].item() for field in fields)
+        return _Match(cost, str(self._names[name]), first, minus_last, dice)
