@@ -81,8 +81,8 @@ def supported_movies(movies: DataFrame, ratings: DataFrame, min_ratings: int = d
 
 
 def users_in(user_factors: DataFrame, rows: DataFrame) -> DataFrame:
-    """The vectors of the users that the rows name."""
-    return user_factors.join(rows.select("user_id").distinct(), "user_id", "left_semi")
+    """The vectors of the users that the rows name, in a table whose size the search can go by."""
+    return sized(user_factors.join(rows.select("user_id").distinct(), "user_id", "left_semi"), "named-users")
 
 
 def index_movies(eligible: DataFrame, rank: int, effort: float | None = None) -> VectorIndex:
