@@ -83,3 +83,9 @@ def test_packing_keeps_extreme_ids_and_totals():
     ids = np.array([-(2**63), -1, 0, 300, 2**63 - 1])
     assert arrays.from_gaps(arrays.to_gaps(ids)).tolist() == ids.tolist()
     assert arrays.narrowed(np.array([0.5, 0.1, 1e300])).tolist() == [0.5, 0.1, 1e300]
+
+
+def test_large_trials_are_fitted_in_turn_and_leave_no_vectors_in_the_shuffle(ratings, large_fits, no_broadcast):
+    selection.tune(*split.train_test(ratings), [40], [0.1, 0.2], als.Settings(iterations=1))
+    assert [running for running, _ in large_fits] == [1, 1]
+    assert max(left for _, left in large_fits) < 4000 * 40 * 4
