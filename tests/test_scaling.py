@@ -89,3 +89,12 @@ def test_large_trials_are_fitted_in_turn_and_leave_no_vectors_in_the_shuffle(rat
     selection.tune(*split.train_test(ratings), [40], [0.1, 0.2], als.Settings(iterations=1))
     assert [running for running, _ in large_fits] == [1, 1]
     assert max(left for _, left in large_fits) < 4000 * 40 * 4
+
+
+def factors(spark, key: str, n: int, rank: int = 20):
+    return spark.range(n).select(F.col("id").alias(key), seeded("id", rank, len(key)).alias("features"))
+
+
+def test_retraining_leaves_no_vectors_in_the_shuffle(spark, ratings, out, shuffle_bytes_left):
+    training.retrain(ratings, factors(spark, "movie_id", 499), out, iterations=2)
+    assert shuffle_bytes_left() < 4000 * 20 * 8
