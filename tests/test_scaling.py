@@ -103,3 +103,15 @@ def test_retraining_leaves_no_vectors_in_the_shuffle(spark, ratings, out, shuffl
 def test_the_training_curve_leaves_no_vectors_in_the_shuffle(spark, ratings, shuffle_bytes_left, no_broadcast):
     selection.training_curve(*split.train_test(ratings), factors(spark, "movie_id", 499), 20, iterations=1)
     assert shuffle_bytes_left() < 4000 * 20 * 8
+
+
+def test_more_slices_mean_no_more_copies_of_a_vector_and_the_same_model(ratings, monkeypatch):
+    found = []
+    for slice_pairs in (20_000, 2500):
+        monkeypatch.setattr(blocks, "SLICE_PAIRS", slice_pairs)
+        with blocks.RatingBlocks(ratings, 2) as prepared:
+            sides = prepared.both_sides()
+            model = sorted(rows(als.fit(*sides, als.Settings(rank=4, iterations=1)).as_table()))
+            found.append((sides[0].blocks.count(), sides[0].wanted.count(), model))
+    assert [figures[:2] for figures in found] == [(2, 2 * 499), (8, 2 * 499)]
+    assert found[0][2] == found[1][2]
