@@ -115,3 +115,16 @@ def test_more_slices_mean_no_more_copies_of_a_vector_and_the_same_model(ratings,
             found.append((sides[0].blocks.count(), sides[0].wanted.count(), model))
     assert [figures[:2] for figures in found] == [(2, 2 * 499), (8, 2 * 499)]
     assert found[0][2] == found[1][2]
+
+
+def test_solving_a_popular_movie_does_not_copy_its_raters_vectors():
+    random, n = np.random.default_rng(0), 200_000
+    partners, counts = random.normal(size=(n, 20)).astype(np.float32), random.integers(1, 3, n)
+    totals = counts * random.integers(1, 6, n).astype(float)
+    tracemalloc.start()
+    solved, _ = least_squares.solve_ids(partners, np.arange(n), counts, totals, np.array([0]), np.array([n]), 0.1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    gram = partners.T @ (partners * counts[:, None]) + 0.1 * counts.sum() * np.eye(20)
+    assert solved[0] == pytest.approx(np.linalg.solve(gram, totals @ partners), rel=1e-9)
+    assert peak < partners.nbytes / 2
