@@ -1,8 +1,9 @@
 """Joining a large table to lookup tables when one key may hold a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.sources import tables
@@ -14,6 +15,9 @@ _PROBE_FRACTION = 0.01
 # The most copies of one row that a task makes in one go.
 _CHUNK_ROWS = 100_000
 
+# The most rows of a lookup table that a task of a grid join holds, in a hash table.
+SHARD_ROWS = 500_000
+
 Keys = tuple[str, ...]
 
 
@@ -55,15 +59,55 @@ def lookup_joins(
     spreads = {}
     if large and not fits_broadcast(facts):
         facts = materialize(facts, "facts") if costly else facts
-        spreads = _hot_key_spreads(facts, large)
+        _, spreads = probe_keys(facts, large)
+    return _join_in_turn(facts, steps, how, spreads)
+
+
+def grid_join(
+    facts: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner", shard_rows: int = SHARD_ROWS
+) -> DataFrame:
+    """The rows of ``lookup_joins`` on two keys, without shuffling a wide lookup row with every fact.
+
+    Each lookup is cut into shards by its key, and there is a task for every two shards. The facts are shuffled once,
+    to the task that has both their partners, and are never sorted. A lookup row is copied once per shard of the other
+    lookup. Where those copies would outnumber the facts, the joins are done one after the other.
+    """
+    # A broadcast lookup comes last, so that its columns cross no shuffle.
+    lookups = dict(sorted(lookups.items(), key=lambda step: fits_broadcast(step[1])))
+    if any(map(fits_broadcast, [facts, *lookups.values()])):
+        return lookup_joins(facts, lookups, how)
+    n_facts, spreads = probe_keys(facts, [(key,) for key in lookups])
+    sizes = {key: lookup.count() for key, lookup in lookups.items()}
+    shards = {key: max(1, math.ceil(size / shard_rows)) for key, size in sizes.items()}
+    while (n_tiles := math.prod(shards.values())) < facts.sparkSession.sparkContext.defaultParallelism:
+        shards[max(shards, key=lambda key: sizes[key] / shards[key])] += 1
+    if sum(sizes[key] * (n_tiles // shards[key] - 1) for key in lookups) > n_facts:
+        return _join_in_turn(facts, [((key,), lookup) for key, lookup in lookups.items()], how, spreads)
+
+    first, second = lookups
+    tile = (F.col(f"_{first}_shard") * shards[second] + F.col(f"_{second}_shard")).cast("int")
+
+    def in_tiles(rows: DataFrame) -> DataFrame:
+        tiled = rows.withColumn("_tile", tile).drop(f"_{first}_shard", f"_{second}_shard")
+        return tiled.repartitionById(n_tiles, "_tile")
+
+    def with_shard(rows: DataFrame, key: str, salt: Column) -> DataFrame:
+        shard = F.pmod(F.xxhash64(F.lit(key), F.col(key).try_cast(facts.schema[key].dataType)), F.lit(shards[key]))
+        if (key,) in spreads:
+            spread = F.least(F.coalesce("_spread", F.lit(1)), F.lit(shards[key]))
+            rows = rows.join(spreads[key,], key, "left").withColumn("_spread", spread).withColumn("_salt", salt)
+            shard = (shard + F.col("_salt")) % shards[key]
+        return rows.withColumn(f"_{key}_shard", shard).drop("_spread", "_salt")
 
     joined = facts
-    for keys, lookup in steps:
-        if keys in spreads:
-            joined = _salted_join(joined, lookup, list(keys), how, spreads[keys], facts.columns)
-        else:
-            joined = joined.join(lookup if keys in large else F.broadcast(lookup), list(keys), how)
-    return joined
+    for key in lookups:
+        joined = with_shard(joined, key, _one_salt([key, *facts.columns]))
+    joined = in_tiles(joined)
+    for key, other in ((first, second), (second, first)):
+        each_shard = F.explode(F.sequence(F.lit(0), F.lit(shards[other] - 1)))
+        copies = with_shard(lookups[key], key, _each_salt()).withColumn(f"_{other}_shard", each_shard)
+        joined = joined.join(in_tiles(copies).hint("shuffle_hash"), ["_tile", key], how)
+    return joined.drop("_tile")
 
 
 def join_with_repeats(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -83,29 +127,48 @@ def join_with_repeats(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
 
 
 @cleaning_up()
-def _hot_key_spreads(facts: DataFrame, joins: list[Keys]) -> dict[Keys, DataFrame]:
-    """For each join that has hot keys, a table of these and of the number of pieces to cut each into.
+def probe_keys(facts: DataFrame, joins: list[Keys]) -> tuple[int, dict[Keys, DataFrame]]:
+    """About how many facts there are, and for each join that has hot keys, a table of these and of their ``_spread``.
 
-    A key is hot if it would fill over a quarter of a shuffle partition. So there are at most four per partition,
-    however large the table is.
+    That is the number of pieces to cut a key into. A key is hot if it would fill over a quarter of a shuffle
+    partition. So there are at most four per partition, however large the table is.
     """
     spark = facts.sparkSession
     probe = materialize(facts.select(*sorted(set().union(*joins))).sample(_PROBE_FRACTION, seed=0), "probe")
-    piece_rows = max(1.0, probe.count() / (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    n_probed = probe.count()
+    piece_rows = max(1.0, n_probed / (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
     spreads = {}
     for keys in joins:
         pieces = probe.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).cast("int").alias("_spread"))
         if hot := pieces.where(F.col("_spread") > 1).collect():
             spreads[keys] = F.broadcast(tables.literal(spark, hot, pieces.schema))
-    return spreads
+    return round(n_probed / _PROBE_FRACTION), spreads
+
+
+def _join_in_turn(
+    facts: DataFrame, steps: list[tuple[Keys, DataFrame]], how: str, spreads: dict[Keys, DataFrame]
+) -> DataFrame:
+    joined = facts
+    for keys, lookup in steps:
+        if keys in spreads:
+            joined = _salted_join(joined, lookup, list(keys), how, spreads[keys], facts.columns)
+        else:
+            joined = joined.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, list(keys), how)
+    return joined
+
+
+def _one_salt(salt_from: list[str]) -> Column:
+    # The input partition tells even identical rows apart, and is the same when a lost task is run again.
+    return F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *salt_from), F.col("_spread")), F.lit(0))
+
+
+def _each_salt() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce("_spread", F.lit(1)) - 1))
 
 
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, spreads: DataFrame, salt_from: list[str]
 ) -> DataFrame:
-    # The input partition tells even identical rows apart, and is the same when a lost task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *salt_from), F.col("_spread"))
-    each_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_spread", F.lit(1)) - 1))
-    salted = facts.join(spreads, keys, "left").withColumn("_salt", F.coalesce(salt, F.lit(0)))
-    copied = lookup.join(spreads, keys, "left").withColumn("_salt", each_salt)
+    salted = facts.join(spreads, keys, "left").withColumn("_salt", _one_salt(salt_from))
+    copied = lookup.join(spreads, keys, "left").withColumn("_salt", _each_salt())
     return salted.drop("_spread").join(copied.drop("_spread"), [*keys, "_salt"], how).drop("_salt")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise import defaults
 from reelwise.functions import vectors
-from reelwise.operators.joins import lookup_joins
+from reelwise.operators.joins import SHARD_ROWS, grid_join
 
 
 def rank_of(factors: DataFrame) -> int:
@@ -36,8 +36,8 @@ class FactorModel:
         how = "left" if keep_cold else "inner"
         users = self.users.select("user_id", F.col("features").alias("_user_vector"))
         movies = self.movies.select("movie_id", F.col("features").alias("_movie_vector"))
-        # Users come first: theirs is the table too large to broadcast, and the rows are still narrow.
-        joined = lookup_joins(pairs, {"user_id": users, "movie_id": movies}, how)
+        shard_rows = SHARD_ROWS * defaults.RANK // max(self.rank, defaults.RANK)
+        joined = grid_join(pairs, {"user_id": users, "movie_id": movies}, how, shard_rows)
         prediction = vectors.dot("_user_vector", "_movie_vector", self.rank)
         return joined.select(*pairs.columns, prediction.alias("prediction"))
 

@@ -128,3 +128,10 @@ def test_solving_a_popular_movie_does_not_copy_its_raters_vectors():
     gram = partners.T @ (partners * counts[:, None]) + 0.1 * counts.sum() * np.eye(20)
     assert solved[0] == pytest.approx(np.linalg.solve(gram, totals @ partners), rel=1e-9)
     assert peak < partners.nbytes / 2
+
+
+def test_scoring_shuffles_the_ratings_once_and_never_sorts_them(spark, ratings, no_broadcast):
+    model = FactorModel(factors(spark, "user_id", 3000), factors(spark, "movie_id", 400), 20)
+    plan = final_plan(model.predict(ratings, keep_cold=True))
+    assert "Sort" not in plan and plan.count("ShuffledHashJoin") == 2
+    assert "Exchange" not in plan[: plan.rindex("ShuffledHashJoin")]
