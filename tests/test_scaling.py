@@ -149,3 +149,25 @@ def test_a_catalog_that_fits_a_task_is_searched_in_one_visit(spark, working_tabl
     last_scores = np.sort(queries @ items.T)[:, -25]
     assert sum(score >= last_scores[query] - 1e-9 for query, _, _, score in found) >= 0.9 * 25 * len(queries)
     assert not [table for table in working_tables if "hits" in table.columns]
+
+
+@pytest.fixture
+def skewed(spark):
+    """Ratings of which a third are copies of one, with a bulk account, a blockbuster and null ids."""
+    return spark.range(0, 30_000, 1, 8).selectExpr(
+        "CASE WHEN id % 3 = 0 OR id % 7 = 0 THEN 1 WHEN id % 11 > 0 THEN id % 1100 END AS user_id",
+        "CASE WHEN id % 3 = 0 OR id % 5 = 0 THEN 7 WHEN id % 13 > 0 THEN id % 350 END AS movie_id",
+        "IF(id % 3 = 0, 3D, id % 4) AS rating",
+    )
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_grid_join_equals_the_plain_ones_and_spreads_a_repeated_row(spark, skewed, no_broadcast, how):
+    users = spark.range(1200).selectExpr("int(id % 1000) AS user_id", "id AS of_user")
+    movies = spark.range(300).selectExpr("id AS movie_id", "-id AS of_movie")
+    plain = skewed.join(users, "user_id", how).join(movies, "movie_id", how)
+    joined = joins.grid_join(skewed, {"user_id": users, "movie_id": movies}, how, shard_rows=200)
+    assert "_tile" in final_plan(joined)
+    assert bag(joined.select(*plain.columns)) == bag(plain)
+    repeated = joined.withColumn("task", F.spark_partition_id()).where("user_id = 1 AND movie_id = 7 AND rating = 3")
+    assert repeated.select("task").distinct().count() >= 4
