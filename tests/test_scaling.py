@@ -171,3 +171,20 @@ def test_a_grid_join_equals_the_plain_ones_and_spreads_a_repeated_row(spark, ske
     assert bag(joined.select(*plain.columns)) == bag(plain)
     repeated = joined.withColumn("task", F.spark_partition_id()).where("user_id = 1 AND movie_id = 7 AND rating = 3")
     assert repeated.select("task").distinct().count() >= 4
+
+
+@pytest.mark.parametrize("scale", [1e-60, 1.0, 1e60])
+def test_screening_spares_most_full_scores_and_loses_no_near_tie(monkeypatch, scale):
+    random, scored, offer = np.random.default_rng(2), [], top_scores._Shortlist.offer
+    directions = random.normal(size=(10_000, 20))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    # Lengths prune nothing here, and single precision cannot tell the five versions of a vector apart.
+    items = scale * (np.tile(directions, (5, 1)) + random.normal(0, 1e-10, (50_000, 20)))
+    queries = np.vstack([random.normal(size=(39, 20)), np.zeros(20)])
+    monkeypatch.setattr(top_scores._Shortlist, "offer", lambda *given: scored.append(given[1].size) or offer(*given))
+
+    shelf = top_scores.shelve(np.arange(50_000), items, 256, by_direction=False)
+    no_limits, nothing_seen = np.full((2, 40), -np.inf), (np.zeros(40, int), np.zeros(0, int))
+    _, slots, _ = top_scores.best_items(shelf, queries, *no_limits, *nothing_seen, Goal(7))
+    assert shelf.ids[slots].tolist() == np.argsort(-queries @ items.T, kind="stable")[:, :7].ravel().tolist()
+    assert sum(scored) < 40 * 50_000 / 4
