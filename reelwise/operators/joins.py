@@ -110,6 +110,11 @@ def grid_join(
     return joined.drop("_tile")
 
 
+def hash_join(facts: DataFrame, lookup: DataFrame, key: str, spreads: dict[Keys, DataFrame]) -> DataFrame:
+    """An inner ``lookup_join`` to narrow rows, given ``probe_keys``. A task holds its part of these, but no facts."""
+    return _join_in_turn(facts, [((key,), lookup)], "inner", spreads, hashed=True)
+
+
 def join_with_repeats(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The inner join of two tables that may both hold very many copies of a row.
 
@@ -146,14 +151,20 @@ def probe_keys(facts: DataFrame, joins: list[Keys]) -> tuple[int, dict[Keys, Dat
 
 
 def _join_in_turn(
-    facts: DataFrame, steps: list[tuple[Keys, DataFrame]], how: str, spreads: dict[Keys, DataFrame]
+    facts: DataFrame,
+    steps: list[tuple[Keys, DataFrame]],
+    how: str,
+    spreads: dict[Keys, DataFrame],
+    hashed: bool = False,
 ) -> DataFrame:
     joined = facts
     for keys, lookup in steps:
-        if keys in spreads:
-            joined = _salted_join(joined, lookup, list(keys), how, spreads[keys], facts.columns)
+        if fits_broadcast(lookup):
+            joined = joined.join(F.broadcast(lookup), list(keys), how)
+        elif keys in spreads:
+            joined = _salted_join(joined, lookup, list(keys), how, spreads[keys], facts.columns, hashed)
         else:
-            joined = joined.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, list(keys), how)
+            joined = joined.join(lookup.hint("shuffle_hash") if hashed else lookup, list(keys), how)
     return joined
 
 
@@ -167,8 +178,15 @@ def _each_salt() -> Column:
 
 
 def _salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, spreads: DataFrame, salt_from: list[str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    spreads: DataFrame,
+    salt_from: list[str],
+    hashed: bool,
 ) -> DataFrame:
     salted = facts.join(spreads, keys, "left").withColumn("_salt", _one_salt(salt_from))
-    copied = lookup.join(spreads, keys, "left").withColumn("_salt", _each_salt())
-    return salted.drop("_spread").join(copied.drop("_spread"), [*keys, "_salt"], how).drop("_salt")
+    copied = lookup.join(spreads, keys, "left").withColumn("_salt", _each_salt()).drop("_spread")
+    copied = copied.hint("shuffle_hash") if hashed else copied
+    return salted.drop("_spread").join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -4,6 +4,8 @@ Wherever a figure adds up, ratings are first reduced to one row per movie. A blo
 shuffle as one row per task, and the catalog is joined to totals instead of to ratings.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,16 @@ from reelwise import defaults
 from reelwise.functions.movies import genre_list, has_genre, year_list
 from reelwise.functions.ratings import is_supported
 from reelwise.operators import titles
-from reelwise.operators.joins import lookup_join, sized
+from reelwise.operators.joins import hash_join, lookup_join, probe_keys, sized
 from reelwise.operators.ranking import top_k, top_k_per_group
 from reelwise.operators.split import PAIR, complete
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per group.
 _SKETCH_BITS = 14
 
+# Ratings per task where the task has to remember every distinct pair.
+_TASK_RATINGS = 500_000
+
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
     """Every movie's support, ``n_ratings``: its rows, including repeats and incomplete ones."""
@@ -125,16 +130,20 @@ def user_summaries(ratings: DataFrame) -> DataFrame:
     """Every user's activity and mean rating, beside the mean that everyone gave to the same movies."""
     rows = complete(ratings)
     means = sized(movie_means(rows).select("movie_id", F.col("avg_rating").alias("movie_mean")), "movie-means")
-    return (
-        lookup_join(rows, means, "movie_id")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.count_distinct("movie_id").alias("n_movies"),
-            F.avg("rating").alias("avg_rating"),
-            F.avg("movie_mean").alias("avg_movie_rating"),
-        )
-    )
+    n_rows, spreads = probe_keys(rows, [("user_id",), ("movie_id",)])
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _TASK_RATINGS))
+    figures = [
+        F.count("*").alias("n_ratings"),
+        F.count_distinct("movie_id").alias("n_movies"),
+        F.avg("rating").alias("avg_rating"),
+        F.avg("movie_mean").alias("avg_movie_rating"),
+    ]
+    # Ordinary users are dealt whole to tasks of bounded size. Spark spreads the few bulk accounts by their movies.
+    bulk_users = [row.user_id for row in spreads["user_id",].collect()] if ("user_id",) in spreads else []
+    is_bulk = F.col("user_id").isin(bulk_users)
+    ordinary, bulk = (hash_join(rows.where(part), means, "movie_id", spreads) for part in (~is_bulk, is_bulk))
+    summaries = ordinary.repartition(n_tasks, "user_id").groupBy("user_id").agg(*figures)
+    return summaries.unionByName(bulk.groupBy("user_id").agg(*figures))
 
 
 def like_minded_users(

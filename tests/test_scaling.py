@@ -188,3 +188,12 @@ def test_screening_spares_most_full_scores_and_loses_no_near_tie(monkeypatch, sc
     _, slots, _ = top_scores.best_items(shelf, queries, *no_limits, *nothing_seen, Goal(7))
     assert shelf.ids[slots].tolist() == np.argsort(-queries @ items.T, kind="stable")[:, :7].ravel().tolist()
     assert sum(scored) < 40 * 50_000 / 4
+
+
+def test_user_summaries_take_more_tasks_for_more_ratings_and_sort_none(skewed, no_broadcast, monkeypatch):
+    monkeypatch.setattr(statistics, "_TASK_RATINGS", 1500, raising=False)
+    summaries, given = statistics.user_summaries(skewed), split.complete(skewed)
+    means = given.groupBy("movie_id").agg(F.avg("rating").alias("mean"))
+    figures = F.count("*"), F.count_distinct("movie_id"), F.avg("rating"), F.avg("mean")
+    assert_same_rows(rows(summaries), rows(given.join(means, "movie_id").groupBy("user_id").agg(*figures)))
+    assert "Sort" not in final_plan(summaries) and summaries.rdd.getNumPartitions() > 12
