@@ -17,7 +17,7 @@ from reelwise.operators import als, blocks, joins, selection, split, statistics
 from reelwise.operators.model import FactorModel
 from reelwise.operators.recommend import EFFORT
 from reelwise.operators.search import VectorIndex
-from reelwise.sources import tables, workspace
+from reelwise.sources import store, tables, workspace
 from tests.support import assert_same_rows, bag, final_plan, rows
 
 
@@ -197,3 +197,19 @@ def test_user_summaries_take_more_tasks_for_more_ratings_and_sort_none(skewed, n
     figures = F.count("*"), F.count_distinct("movie_id"), F.avg("rating"), F.avg("mean")
     assert_same_rows(rows(summaries), rows(given.join(means, "movie_id").groupBy("user_id").agg(*figures)))
     assert "Sort" not in final_plan(summaries) and summaries.rdd.getNumPartitions() > 12
+
+
+def test_retraining_keeps_one_finished_iteration_on_disk(spark, ratings, out):
+    training.retrain(ratings, factors(spark, "movie_id", 499, rank=2), out, iterations=3)
+    (progress,) = glob.glob(f"{out}/progress/*")
+    assert [version.notes["iteration"] for version in store.history(spark, progress)] == [2]
+    assert store.superseded(spark, progress) == []
+
+
+def test_the_merged_pairs_go_once_both_sides_are_laid_out(spark, ratings):
+    pattern = f"{os.path.dirname(workspace.new_folder(spark, 'unused'))}/pairs-*"
+    before = set(glob.glob(pattern))
+    with blocks.RatingBlocks(ratings, 2) as prepared:
+        prepared.both_sides()
+        assert set(glob.glob(pattern)) == before
+        assert prepared.user_side().wanted.count() == 2 * 499
