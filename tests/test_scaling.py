@@ -247,3 +247,23 @@ def test_sums_give_the_brute_force_vectors(spark, blockbusters, monkeypatch, pie
     for column, solved in enumerate([rows(state.users), rows(state.movies)]):
         brute_force.assert_close_vectors(brute_force.vectors(solved), expected[column])
         assert sorted(row[:2] for row in solved) == sorted(Counter(row[column] for row in given).items())
+
+
+def random_pairs(n: int, n_slices: int) -> pa.RecordBatch:
+    """Pairs of ``n / 20`` users and 1,000 movies, as they go into the layout."""
+    random = np.random.default_rng(3)
+    users, movies = np.divmod(random.choice(50 * n, n, replace=False), 1000)
+    columns = {"id": users, "partner": movies, "count": np.ones(n, int), "total": random.integers(1, 11, n) / 2}
+    places = {"slice": (users % n_slices).astype(np.int32), "partner_block": (movies % 4).astype(np.int32)}
+    return pa.record_batch(columns | places | dict.fromkeys(("split", "summed"), np.zeros(n, bool)))
+
+
+def test_a_pair_crosses_the_shuffle_of_the_layout_in_a_few_bytes():
+    assert sum(bundles.nbytes for bundles in blocks._bundle_pairs([random_pairs(40_000, 4)])) < 40_000 * 6
+
+
+@pytest.mark.parametrize("n", [0, 1, 5000])
+@pytest.mark.parametrize("dtype", ["float32", "float64", "int64", "i8,f8,?"])
+def test_compression_keeps_every_bit(n, dtype):
+    content = np.random.default_rng(4).bytes(n * np.dtype(dtype).itemsize)
+    assert arrays.decompress(arrays.compress(np.frombuffer(content, dtype)), dtype).tobytes() == content
