@@ -267,3 +267,9 @@ def test_a_pair_crosses_the_shuffle_of_the_layout_in_a_few_bytes():
 def test_compression_keeps_every_bit(n, dtype):
     content = np.random.default_rng(4).bytes(n * np.dtype(dtype).itemsize)
     assert arrays.decompress(arrays.compress(np.frombuffer(content, dtype)), dtype).tobytes() == content
+
+
+def test_a_message_with_its_ids_is_smaller_than_the_bare_vectors(spark):
+    sent = factors(spark, "id", 20_000).withColumn("needed_by", F.array(F.lit(0), F.lit(1)))
+    inbox = blocks.send(sent, blocks.Solver(20, 0.1, "float32"))
+    assert inbox.agg(F.sum(F.length("ids") + F.length("vectors"))).first()[0] < 0.9 * 2 * 20_000 * 20 * 4
