@@ -273,3 +273,8 @@ def test_a_message_with_its_ids_is_smaller_than_the_bare_vectors(spark):
     sent = factors(spark, "id", 20_000).withColumn("needed_by", F.array(F.lit(0), F.lit(1)))
     inbox = blocks.send(sent, blocks.Solver(20, 0.1, "float32"))
     assert inbox.agg(F.sum(F.length("ids") + F.length("vectors"))).first()[0] < 0.9 * 2 * 20_000 * 20 * 4
+
+
+def test_a_stored_slice_takes_a_few_bytes_per_pair():
+    bundles = pa.Table.from_batches(blocks._bundle_pairs([random_pairs(40_000, 1)]))
+    assert blocks._pack_slice(bundles).nbytes < 40_000 * 3.5
