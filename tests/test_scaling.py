@@ -278,3 +278,19 @@ def test_a_message_with_its_ids_is_smaller_than_the_bare_vectors(spark):
 def test_a_stored_slice_takes_a_few_bytes_per_pair():
     bundles = pa.Table.from_batches(blocks._bundle_pairs([random_pairs(40_000, 1)]))
     assert blocks._pack_slice(bundles).nbytes < 40_000 * 3.5
+
+
+def test_a_bulk_account_does_not_make_every_iteration_store_all_users(spark, blockbusters, monkeypatch):
+    monkeypatch.setattr(blocks, "_PIECE_PAIRS", 40)
+    solver, stored = blocks.Solver(4, 0.1), set()
+
+    class Watching(workspace.Scratch):
+        def materialize(self, table, name):
+            written = super().materialize(table, name)
+            stored.update(user for (user,) in rows(written.select("id").dropna()))
+            return written
+
+    with blocks.RatingBlocks(blockbusters, 3) as prepared:
+        side = prepared.user_side()
+        side.relay(blocks.send(side.wanted.withColumn("features", seeded("id", 4, 0)), solver), solver, Watching(spark))
+    assert stored == set(range(20))
