@@ -294,3 +294,19 @@ def test_a_bulk_account_does_not_make_every_iteration_store_all_users(spark, blo
         side = prepared.user_side()
         side.relay(blocks.send(side.wanted.withColumn("features", seeded("id", 4, 0)), solver), solver, Watching(spark))
     assert stored == set(range(20))
+
+
+def test_a_task_unpacks_one_slice_at_a_time():
+    bundles = pa.Table.from_batches(blocks._bundle_pairs([random_pairs(20_000, 1)]))
+    content, solver = blocks._pack_slice(bundles)["content"][0].as_py(), blocks.Solver(2, 0.1)
+    partners = {"id": range(1000), "features": [[1.0, 2.0]] * 1000, "needed_by": [[0]] * 1000, "sums": [None] * 1000}
+    (message,) = next(blocks._address(pa.table(partners), solver)).to_pylist()
+    peaks = []
+    for n_slices in (2, 2, 22):
+        slices = [{"slice": number, "content": content} for number in range(n_slices)]
+        block = pa.RecordBatch.from_pylist([message | {"slice": None, "content": None}, *slices])
+        tracemalloc.start()
+        assert sum(map(len, blocks._solve_block([block], solver))) == 1000 * n_slices
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[2] - peaks[1] < 20 * 20_000 * 3.5
