@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from reelwise.sources import tables
 from reelwise.sources.workspace import cleaning_up, materialize
@@ -18,6 +19,9 @@ _CHUNK_ROWS = 100_000
 # The most rows of a lookup table that a task of a grid join holds, in a hash table.
 SHARD_ROWS = 500_000
 
+# Beyond this many copies of lookup rows per fact, a second shuffle of the facts is smaller than a grid.
+_MOST_COPIES_PER_FACT = 0.5
+
 Keys = tuple[str, ...]
 
 
@@ -70,7 +74,10 @@ def grid_join(
 
     Each lookup is cut into shards by its key, and there is a task for every two shards. The facts are shuffled once,
     to the task that has both their partners, and are never sorted. A lookup row is copied once per shard of the other
-    lookup. Where those copies would outnumber the facts, the joins are done one after the other.
+    lookup, so the copies grow faster than the tables.
+
+    Where they would be too many, the facts meet the smaller lookup first, sorted by its key. They then go to the shards
+    of the larger one with equal lookup rows in runs, which the shuffle compresses, and are not sorted again.
     """
     # A broadcast lookup comes last, so that its columns cross no shuffle.
     lookups = dict(sorted(lookups.items(), key=lambda step: fits_broadcast(step[1])))
@@ -79,10 +86,20 @@ def grid_join(
     n_facts, spreads = probe_keys(facts, [(key,) for key in lookups])
     sizes = {key: lookup.count() for key, lookup in lookups.items()}
     shards = {key: max(1, math.ceil(size / shard_rows)) for key, size in sizes.items()}
-    while (n_tiles := math.prod(shards.values())) < facts.sparkSession.sparkContext.defaultParallelism:
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    while (n_tiles := math.prod(shards.values())) < cores:
         shards[max(shards, key=lambda key: sizes[key] / shards[key])] += 1
-    if sum(sizes[key] * (n_tiles // shards[key] - 1) for key in lookups) > n_facts:
-        return _join_in_turn(facts, [((key,), lookup) for key, lookup in lookups.items()], how, spreads)
+    if sum(sizes[key] * (n_tiles // shards[key] - 1) for key in lookups) > _MOST_COPIES_PER_FACT * n_facts:
+        smaller, larger = sorted(lookups, key=sizes.get)
+        n_shards, shard = max(shards[larger], cores), f"_{larger}_shard"
+        # Shards are chosen before the first shuffle, while the input partition still tells identical rows apart.
+        sharded, copies = (
+            _with_shard(rows, facts.schema[larger], n_shards, spreads, salt)
+            for rows, salt in ((facts, _one_salt([larger, *facts.columns])), (lookups[larger], _each_salt()))
+        )
+        joined = _join_in_turn(sharded, [((smaller,), lookups[smaller].hint("merge"))], how, spreads)
+        left, right = (rows.repartitionById(n_shards, shard) for rows in (joined, copies))
+        return left.join(right.hint("shuffle_hash"), [shard, larger], how).drop(shard)
 
     first, second = lookups
     tile = (F.col(f"_{first}_shard") * shards[second] + F.col(f"_{second}_shard")).cast("int")
@@ -92,12 +109,7 @@ def grid_join(
         return tiled.repartitionById(n_tiles, "_tile")
 
     def with_shard(rows: DataFrame, key: str, salt: Column) -> DataFrame:
-        shard = F.pmod(F.xxhash64(F.lit(key), F.col(key).try_cast(facts.schema[key].dataType)), F.lit(shards[key]))
-        if (key,) in spreads:
-            spread = F.least(F.coalesce("_spread", F.lit(1)), F.lit(shards[key]))
-            rows = rows.join(spreads[key,], key, "left").withColumn("_spread", spread).withColumn("_salt", salt)
-            shard = (shard + F.col("_salt")) % shards[key]
-        return rows.withColumn(f"_{key}_shard", shard).drop("_spread", "_salt")
+        return _with_shard(rows, facts.schema[key], shards[key], spreads, salt)
 
     joined = facts
     for key in lookups:
@@ -168,6 +180,19 @@ def _join_in_turn(
     return joined
 
 
+def _with_shard(
+    rows: DataFrame, field: StructField, n_shards: int, spreads: dict[Keys, DataFrame], salt: Column
+) -> DataFrame:
+    """Add the shard of the facts' key ``field``. A hot key has several, among which ``salt`` chooses."""
+    key = field.name
+    shard = F.pmod(F.xxhash64(F.lit(key), F.col(key).try_cast(field.dataType)), F.lit(n_shards))
+    if (key,) in spreads:
+        spread = F.least(F.coalesce("_spread", F.lit(1)), F.lit(n_shards))
+        rows = rows.join(spreads[key,], key, "left").withColumn("_spread", spread).withColumn("_salt", salt)
+        shard = (shard + F.col("_salt")) % n_shards
+    return rows.withColumn(f"_{key}_shard", shard.cast("int")).drop("_spread", "_salt")
+
+
 def _one_salt(salt_from: list[str]) -> Column:
     # The input partition tells even identical rows apart, and is the same when a lost task is run again.
     return F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *salt_from), F.col("_spread")), F.lit(0))

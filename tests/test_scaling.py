@@ -310,3 +310,17 @@ def test_a_task_unpacks_one_slice_at_a_time():
         peaks.append(tracemalloc.get_traced_memory()[1])
         tracemalloc.stop()
     assert peaks[2] - peaks[1] < 20 * 20_000 * 3.5
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_large_lookups_are_not_copied_and_the_facts_are_sorted_only_while_narrow(spark, skewed, no_broadcast, how):
+    users = spark.range(1200).selectExpr("int(id % 1000) AS user_id", "id AS of_user")
+    movies = spark.range(5, 20_000).selectExpr("id AS movie_id", "-id AS of_movie")
+    plain = skewed.join(users, "user_id", how).join(movies, "movie_id", how)
+    joined = joins.grid_join(skewed, {"user_id": users, "movie_id": movies}, how, shard_rows=1000)
+    plan = final_plan(joined)
+    assert "_tile" not in plan and plan.count("SortMergeJoin") == 1
+    assert plan.index("ShuffledHashJoin") < plan.index("Sort")
+    assert bag(joined.select(*plain.columns)) == bag(plain)
+    repeated = joined.withColumn("task", F.spark_partition_id()).where("user_id = 1 AND movie_id = 7 AND rating = 3")
+    assert repeated.select("task").distinct().count() >= 3
